@@ -283,14 +283,15 @@ def _fold_charges(rows: DataFrame) -> DataFrame:
 
 def daily_billing_run(
     subs: DataFrame, tariffs: DataFrame, accounts: DataFrame, groups: DataFrame, as_of: dt.datetime
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> DataFrame:
     """Charge every due daily-tariff subscription one day's discounted price.
 
     Due: active, unpaused, on a daily tariff, not charged in the last 24 hours.
     The price is the daily price less the account group's one-day period
     discount. Per wallet, due subscriptions are visited by id and charged while
     the remaining balance covers the price; the rest are suspended. Returns
-    (report, {ledger_rows, balances, subscriptions}).
+    the per-subscription report; `billing_outputs` derives the ledger rows,
+    balances and next subscriptions from it.
 
     When all of a wallet's due subscriptions cost the same (one daily tariff,
     one group: the usual case, and the case of a reseller wallet holding a
@@ -335,6 +336,11 @@ def daily_billing_run(
         F.when(F.col("charged"), "active").otherwise("disabled").alias("new_status"),
         (F.col("balance") - F.col("spent")).alias("balance_after"),
     )
+    return report
+
+
+def billing_outputs(report: DataFrame, subs: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Ledger rows, new balances and the next subscriptions snapshot from a billing report."""
     ledger_rows = report.filter(F.col("action") == "charged").select(
         F.col("user_id"), F.lit(settings.SUBPAY).alias("type"), (-F.col("charge_kopeks")).alias("amount_kopeks"),
         F.lit("Daily charge").alias("description"), F.lit("balance").alias("payment_method"),
@@ -347,7 +353,7 @@ def daily_billing_run(
         "status": F.coalesce("new_status", "status"),
         "last_daily_charge_at": F.when(F.col("action") == "charged", lit_ts(as_of)).otherwise(F.col("last_daily_charge_at")),
     }).select(*subs.columns)
-    return report, {"ledger_rows": ledger_rows, "balances": balances, "subscriptions": next_subs}
+    return {"ledger_rows": ledger_rows, "balances": balances, "subscriptions": next_subs}
 
 
 DAILY_BILLING_RUN_SQL = """

@@ -69,11 +69,14 @@ def erase_users(spark: SparkSession, root: str) -> DataFrame:
 def daily_billing_run(spark: SparkSession, root: str) -> DataFrame:
     """Charge due daily-tariff subscriptions; writes ledger rows, balances and subscriptions."""
     t = Tables(spark, root)
-    report, nxt = maintenance.daily_billing_run(
+    report = maintenance.daily_billing_run(
         t.subscriptions, t.dimension("tariffs"), t.accounts, t.dimension("promo_groups"), DEFAULT_AS_OF
     )
-    write_snapshot(nxt, run_folder(spark, "daily_billing_run"))
-    return report
+    folder = run_folder(spark, "daily_billing_run")
+    report.write.mode("error").parquet(f"{folder}/report")
+    stored = spark.read.parquet(f"{folder}/report")
+    write_snapshot(maintenance.billing_outputs(stored, t.subscriptions, DEFAULT_AS_OF), f"{folder}/snapshot")
+    return stored
 
 
 def expire_entitlements(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Folding control-plane webhook events into subscription state.
 
 Events are keyed by subscription and applied in (occurred_at, event_id)
-order by an Arrow-batched pandas state function. Events newer than the
-watermark stay buffered in state, so an event that arrives late (within the
-watermark delay) is still applied in its event-time place; each trigger emits
-the subscription's state with the buffered events applied provisionally, and
-the sink keeps the newest row per subscription.
+order. The batch form hash-partitions events by subscription into a fixed
+number of tasks, sorts within each task, and folds every subscription in one
+pass of an Arrow-batched `mapInPandas` (many subscriptions per batch, none
+gathered whole anywhere but its own task). The streaming form keeps, per
+subscription, the state as of the watermark plus the events after it, so an
+event that arrives late (within the watermark delay) is still applied in its
+event-time place; each trigger emits the state with those buffered events
+applied, and the sink keeps the newest row per subscription.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,10 +25,12 @@ from pyspark.sql import types as T
 from tallyline.functions.exprs import json_long
 from tallyline.sources.feeds import is_json_object
 
-GIB = float(1 << 30)
+GIB = 1 << 30
 GUARD_US = 60 * 1_000_000
 # Control-plane events that change a subscription.
 STATE_EVENTS = ("user.modified", "user.expired", "user.disabled", "user.enabled", "user.limited", "user.traffic_reset")
+EVENT_COLS = ["event_id", "event_type", "t_us", "p_status", "p_expire_us", "p_limit", "p_used"]
+BASE_COLS = ["s_status", "s_end_us", "s_limit", "s_used", "s_hook_us", "running_daily"]
 
 SUB_STATE = T.StructType([
     T.StructField("id", T.LongType()),
@@ -60,78 +66,118 @@ def event_rows(events: DataFrame, subs: DataFrame, tariffs: DataFrame) -> DataFr
     return parsed.join(base, "id")
 
 
-def apply_event(row: dict, e) -> dict:
-    """One event applied to a subscription state (a dict of plain values)."""
-    kind, t = e.event_type, int(e.t_us)
-    status = row["status"]
+def _opt_int(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v)
+
+
+def _opt_float(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+
+
+def initial_state(base: tuple) -> list:
+    """[status, end_us, limit, used, hook_us, running_daily] from the subscription columns."""
+    status, end_us, limit, used, hook_us, daily = base
+    return [status, _opt_int(end_us), _opt_int(limit), _opt_float(used), _opt_int(hook_us), bool(daily)]
+
+
+def apply_event(row: list, e: tuple) -> list:
+    """One event (event_id, type, t_us, status, expire_us, limit, used) applied to a state."""
+    _, kind, t, p_status, p_expire, p_limit, p_used = e
+    t = int(t)
+    status, end_us, _, _, hook_us, running_daily = row
     applied = False
-    if kind in ("user.expired", "user.disabled"):
-        skip = row["running_daily"]
-        if kind == "user.disabled" and status == "active" and row["hook_us"] is not None:
-            skip = skip or (0 <= t - row["hook_us"] < GUARD_US)
+    if kind == "user.expired" or kind == "user.disabled":
+        skip = running_daily
+        if kind == "user.disabled" and status == "active" and hook_us is not None:
+            skip = skip or (0 <= t - hook_us < GUARD_US)
         if not skip:
-            row["status"] = "expired" if kind == "user.expired" else "disabled"
+            row[0] = "expired" if kind == "user.expired" else "disabled"
             applied = True
     elif kind == "user.limited":
         if status in ("active", "trial"):
-            row["status"] = "limited"
+            row[0] = "limited"
             applied = True
-    elif kind in ("user.enabled", "user.traffic_reset"):
-        if status in ("disabled", "limited") and row["end_us"] is not None and row["end_us"] > t:
-            row["status"] = "active"
+    elif kind == "user.enabled" or kind == "user.traffic_reset":
+        if status in ("disabled", "limited") and end_us is not None and end_us > t:
+            row[0] = "active"
             if kind == "user.traffic_reset":
-                row["used"] = 0.0
+                row[3] = 0.0
             applied = True
     elif kind == "user.modified":
-        if not pd.isna(e.p_expire_us):
-            row["end_us"] = int(e.p_expire_us)
-        if not pd.isna(e.p_limit):
-            row["limit"] = int(int(e.p_limit) // (1 << 30))
-        if not pd.isna(e.p_used):
-            row["used"] = int(e.p_used) / GIB
-        if isinstance(e.p_status, str):
-            row["status"] = e.p_status
+        expire, limit, used = _opt_int(p_expire), _opt_int(p_limit), _opt_int(p_used)
+        if expire is not None:
+            row[1] = expire
+        if limit is not None:
+            row[2] = limit // GIB
+        if used is not None:
+            row[3] = used / GIB
+        if isinstance(p_status, str):
+            row[0] = p_status
         applied = True
     if applied:
-        row["hook_us"] = t
+        row[4] = t
     return row
 
 
-def _initial(first) -> dict:
-    def opt_int(v):
-        return None if pd.isna(v) else int(v)
-
-    return {
-        "status": first.s_status, "end_us": opt_int(first.s_end_us), "limit": opt_int(first.s_limit),
-        "used": None if pd.isna(first.s_used) else float(first.s_used), "hook_us": opt_int(first.s_hook_us),
-        "running_daily": bool(first.running_daily),
-    }
-
-
-def fold_events(row: dict, events: pd.DataFrame) -> dict:
-    for e in events.sort_values(["t_us", "event_id"], kind="stable").itertuples(index=False):
+def fold_events(row: list, events: list[tuple]) -> list:
+    """Apply events in (occurred_at, event_id) order; repeated event ids count once."""
+    seen = set()
+    for e in sorted(events, key=lambda x: (int(x[2]), int(x[0]))):
+        if e[0] in seen:
+            continue
+        seen.add(e[0])
         row = apply_event(row, e)
     return row
 
 
-def _to_output(sub_id: int, row: dict) -> pd.DataFrame:
-    def ts(us):
-        return None if us is None else pd.Timestamp(us, unit="us", tz="UTC")
+def _tuples(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    return list(zip(*[pdf[c].tolist() for c in cols]))
+
+
+def _output(ids: list[int], rows: list[list]) -> pd.DataFrame:
+    def ts(values):
+        return pd.to_datetime(pd.Series([None if v is None else v for v in values], dtype="float64"), unit="us")
 
     return pd.DataFrame({
-        "id": [sub_id], "status": [row["status"]], "end_date": [ts(row["end_us"])],
-        "traffic_limit_gb": pd.array([row["limit"]], dtype="Int32"), "traffic_used_gb": [row["used"]],
-        "last_webhook_update_at": [ts(row["hook_us"])],
+        "id": pd.Series(ids, dtype="int64"),
+        "status": pd.Series([r[0] for r in rows], dtype="object"),
+        "end_date": ts([r[1] for r in rows]),
+        "traffic_limit_gb": pd.array([r[2] for r in rows], dtype="Int32"),
+        "traffic_used_gb": pd.Series([r[3] for r in rows], dtype="float64"),
+        "last_webhook_update_at": ts([r[4] for r in rows]),
     })
 
 
-def apply_panel_events_batch(rows: DataFrame) -> DataFrame:
-    """Batch form: every subscription's events folded in event-time order."""
-    def per_sub(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("event_id")
-        return _to_output(int(pdf["id"].iloc[0]), fold_events(_initial(pdf.iloc[0]), pdf))
+def apply_panel_events_batch(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Batch form: every subscription's events folded in event-time order.
 
-    return rows.groupBy("id").applyInPandas(per_sub, SUB_STATE)
+    Rows are hash-partitioned by subscription into `partitions` tasks (the
+    session's shuffle partitions by default) and sorted within each task; the
+    fold walks each task's rows once, one subscription after another.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = ["id", *EVENT_COLS, *BASE_COLS]
+    ordered = rows.select(*cols).repartition(n, "id").sortWithinPartitions("id", "t_us", "event_id")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur_id, cur_base, cur_events = None, None, []
+        done_ids, done_rows = [], []
+        for pdf in batches:
+            for r in _tuples(pdf, cols):
+                sub_id = r[0]
+                if sub_id != cur_id:
+                    if cur_id is not None:
+                        done_ids.append(cur_id)
+                        done_rows.append(fold_events(initial_state(cur_base), cur_events))
+                    cur_id, cur_base, cur_events = sub_id, r[8:], []
+                cur_events.append(r[1:8])
+            if done_ids:
+                yield _output(done_ids, done_rows)
+                done_ids, done_rows = [], []
+        if cur_id is not None:
+            yield _output([cur_id], [fold_events(initial_state(cur_base), cur_events)])
+
+    return ordered.mapInPandas(run, SUB_STATE)
 
 
 def apply_panel_events_stream(rows: DataFrame) -> DataFrame:
@@ -140,29 +186,31 @@ def apply_panel_events_stream(rows: DataFrame) -> DataFrame:
     State holds the subscription as of the watermark (`committed`) and the
     events after it (`pending`), both as JSON text.
     """
-    cols = ["event_id", "event_type", "t_us", "p_status", "p_expire_us", "p_limit", "p_used"]
-
     def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [p for p in pdfs if len(p)]
+        new, base = [], None
+        for pdf in pdfs:
+            if len(pdf):
+                new.extend(_tuples(pdf, EVENT_COLS))
+                if base is None:
+                    base = _tuples(pdf.head(1), BASE_COLS)[0]
         if state.exists:
             committed_json, pending_json = state.get
             committed = json.loads(committed_json)
-            pending = pd.DataFrame(json.loads(pending_json), columns=cols)
-        elif frames:
-            committed = _initial(frames[0].iloc[0])
-            pending = pd.DataFrame(columns=cols)
+            pending = [tuple(e) for e in json.loads(pending_json)]
+        elif base is not None:
+            committed, pending = initial_state(base), []
         else:
             return
-        new = [f[cols] for f in frames]
-        events = pd.concat([pending, *new], ignore_index=True).drop_duplicates("event_id")
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = events[events["t_us"] <= watermark_us]
-        later = events[events["t_us"] > watermark_us]
+        events = pending + [tuple(_opt_int(v) if i in (0, 2) else v for i, v in enumerate(e)) for e in new]
+        ready = [e for e in events if int(e[2]) <= watermark_us]
+        later = [e for e in events if int(e[2]) > watermark_us]
         committed = fold_events(committed, ready)
-        provisional = fold_events(dict(committed), later)
-        state.update((json.dumps(committed), later.to_json(orient="records")))
-        if len(later):
-            state.setTimeoutTimestamp(int(later["t_us"].max()) // 1000 + 1)
-        yield _to_output(int(key[0]), provisional)
+        provisional = fold_events(list(committed), later)
+        clean = [[None if isinstance(v, float) and math.isnan(v) else v for v in e] for e in later]
+        state.update((json.dumps(committed), json.dumps(clean)))
+        if later:
+            state.setTimeoutTimestamp(max(int(e[2]) for e in later) // 1000 + 1)
+        yield _output([int(key[0])], [provisional])
 
     return rows.groupBy("id").applyInPandasWithState(fold, SUB_STATE, FOLD_STATE, "update", "EventTimeTimeout")

@@ -53,8 +53,9 @@ SPIKE_STATE = T.StructType([
 ])
 
 
-def spike_fold(polls: pd.DataFrame, state: tuple | None, spike_bytes: int = SPIKE_BYTES) -> tuple[list[tuple], tuple | None]:
-    """Fold one user's polls (sorted by time) into alerts and the new state.
+def spike_fold(polls: list[tuple], state: tuple | None, spike_bytes: int = SPIKE_BYTES) -> tuple[list[tuple], tuple]:
+    """Fold one user's polls, (polled_at, polled_us, counter, node) sorted by
+    time, into alerts and the new state.
 
     State is (last counter value, its poll time, last emitted alert time), in
     epoch microseconds. The first poll, a poll more than 24 h after the
@@ -63,31 +64,32 @@ def spike_fold(polls: pd.DataFrame, state: tuple | None, spike_bytes: int = SPIK
     """
     last_value, last_us, last_alert = state if state is not None else (None, None, None)
     alerts = []
-    for row in polls.itertuples(index=False):
-        value = int(row.used_traffic_bytes)
-        t_us = int(row.polled_us)
+    for polled_at, t_us, value, node in polls:
+        t_us, value = int(t_us), int(value)
         if last_us is not None and t_us < last_us:
             continue
         if last_value is not None and t_us - last_us <= BASELINE_TTL_US:
             delta = value - last_value
             if delta >= spike_bytes and (last_alert is None or t_us - last_alert > COOLDOWN_US):
-                alerts.append((row.polled_at, delta, row.last_node_uuid))
+                alerts.append((polled_at, delta, node))
                 last_alert = t_us
         last_value, last_us = value, t_us
     return alerts, (last_value, last_us, last_alert)
 
 
+POLL_COLS = ["polled_at", "polled_us", "used_traffic_bytes", "last_node_uuid"]
+
+
 def _prepare(polls: DataFrame) -> DataFrame:
     return polls.filter(F.col("used_traffic_bytes").isNotNull()).select(
-        "uuid", "polled_at", "used_traffic_bytes", "last_node_uuid",
-        F.unix_micros("polled_at").alias("polled_us"),
+        "uuid", "polled_at", F.unix_micros("polled_at").alias("polled_us"), "used_traffic_bytes", "last_node_uuid",
     )
 
 
-def _to_frame(uuid: str, alerts: list[tuple]) -> pd.DataFrame:
+def _to_frame(uuids: list[str], alerts: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "uuid": pd.Series([uuid] * len(alerts), dtype="object"),
+            "uuid": pd.Series(uuids, dtype="object"),
             "polled_at": pd.Series([a[0] for a in alerts], dtype="datetime64[us]"),
             "delta_bytes": pd.Series([a[1] for a in alerts], dtype="int64"),
             "last_node_uuid": pd.Series([a[2] for a in alerts], dtype="object"),
@@ -95,16 +97,34 @@ def _to_frame(uuid: str, alerts: list[tuple]) -> pd.DataFrame:
     )
 
 
-def usage_spike_alerts_batch(polls: DataFrame) -> DataFrame:
-    """Spike alerts over a whole poll table (batch form, one group per user)."""
+def _columns(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    return list(zip(*[pdf[c].tolist() for c in cols]))
+
+
+def usage_spike_alerts_batch(polls: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spike alerts over a whole poll table (batch form).
+
+    Polls are hash-partitioned by user into `partitions` tasks and sorted by
+    (user, time) within each; one pass per task folds user after user.
+    """
+    n = partitions or int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _prepare(polls.dropDuplicates(["uuid", "polled_at"]))
+    ordered = rows.repartition(n, "uuid").sortWithinPartitions("uuid", "polled_us")
+    cols = ["uuid", *POLL_COLS]
 
-    def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("polled_us", kind="stable")
-        alerts, _ = spike_fold(pdf, None)
-        return _to_frame(pdf["uuid"].iloc[0], alerts)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, state = None, None
+        for pdf in batches:
+            out_uuids, out_alerts = [], []
+            for r in _columns(pdf, cols):
+                if r[0] != cur:
+                    cur, state = r[0], None
+                alerts, state = spike_fold([r[1:]], state)
+                out_uuids.extend([cur] * len(alerts))
+                out_alerts.extend(alerts)
+            yield _to_frame(out_uuids, out_alerts)
 
-    return rows.groupBy("uuid").applyInPandas(per_user, SPIKE_OUTPUT)
+    return ordered.mapInPandas(run, SPIKE_OUTPUT)
 
 
 def usage_spike_stream(polls: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -122,14 +142,16 @@ def usage_spike_stream(polls: DataFrame, delay: str = "10 minutes") -> DataFrame
         if state.hasTimedOut:
             state.remove()
             return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
+        polls_ = []
+        for pdf in pdfs:
+            polls_.extend(_columns(pdf, POLL_COLS))
+        if not polls_:
             return
-        pdf = pd.concat(frames).sort_values("polled_us", kind="stable")
-        alerts, new_state = spike_fold(pdf, state.get if state.exists else None)
+        polls_.sort(key=lambda r: int(r[1]))
+        alerts, new_state = spike_fold(polls_, state.get if state.exists else None)
         state.update(new_state)
         state.setTimeoutTimestamp((new_state[1] + BASELINE_TTL_US) // 1000)
-        yield _to_frame(key[0], alerts)
+        yield _to_frame([key[0]] * len(alerts), alerts)
 
     return rows.groupBy("uuid").applyInPandasWithState(fold, SPIKE_OUTPUT, SPIKE_STATE, "append", "EventTimeTimeout")
 

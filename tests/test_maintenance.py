@@ -45,7 +45,7 @@ def test_billing_fold_mixed_prices(spark):
     groups = spark.createDataFrame([(1, None, 0, 0, 0, False, True)], "id long, period_discounts map<string,long>, "
                                    "server_discount_percent int, traffic_discount_percent int, "
                                    "device_discount_percent int, apply_discounts_to_addons boolean, is_default boolean")
-    report, _ = ops.daily_billing_run(subs, tariffs, accounts, groups, AS_OF)
+    report = ops.daily_billing_run(subs, tariffs, accounts, groups, AS_OF)
     got = {r["id"]: (r["action"], r["balance_after"]) for r in report.collect()}
     assert got == {1: ("charged", 100), 2: ("suspended", 100), 3: ("charged", 100), 4: ("suspended", -5)}
 

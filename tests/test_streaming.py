@@ -57,14 +57,10 @@ def test_spike_fold_rules():
     # reset, +6 GiB after the hour (fires), then a 25-hour gap with +9 GiB (never fires).
     minutes = [0, 10, 20, 30, 80, 80 + 25 * 60]
     values = [10, 16, 22, 1, 7, 16]
-    pdf = pd.DataFrame({
-        "polled_at": [t0 + pd.Timedelta(minutes=m) for m in minutes],
-        "polled_us": [int((t0 + pd.Timedelta(minutes=m)).value // 1000) for m in minutes],
-        "used_traffic_bytes": [v * gib for v in values],
-        "last_node_uuid": ["n"] * len(minutes),
-    })
-    alerts, _ = usage.spike_fold(pdf, None)
-    assert [(a[0], a[1]) for a in alerts] == [(pdf.polled_at[1], 6 * gib), (pdf.polled_at[4], 6 * gib)]
+    times = [t0 + pd.Timedelta(minutes=m) for m in minutes]
+    polls = [(t, t.value // 1000, v * gib, "n") for t, v in zip(times, values)]
+    alerts, _ = usage.spike_fold(polls, None)
+    assert [(a[0], a[1]) for a in alerts] == [(times[1], 6 * gib), (times[4], 6 * gib)]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -136,21 +132,18 @@ def test_panel_event_stream_late_events_over_files(spark, sf001):
 def test_panel_fold_rules():
     t0 = int(pd.Timestamp("2026-06-01", tz="UTC").value // 1000)
     day = 86_400_000_000
-
-    def ev(i, kind, t, **p):
-        return dict(event_id=i, event_type=kind, t_us=t, p_status=p.get("status"), p_expire_us=p.get("expire"),
-                    p_limit=p.get("limit"), p_used=p.get("used"))
-
-    row = {"status": "active", "end_us": t0 + 10 * day, "limit": 100, "used": 5.0, "hook_us": None, "running_daily": False}
+    gib = 1 << 30
+    row = ["active", t0 + 10 * day, 100, 5.0, None, False]
     # Made-up event sequence: a disabled event 30 s after a stamped modification is skipped;
-    # an enable of a row that is not disabled changes nothing.
-    events = pd.DataFrame([
-        ev(1, "user.modified", t0, status="ACTIVE".lower(), expire=t0 + 20 * day, limit=50 * (1 << 30), used=1 << 30),
-        ev(2, "user.disabled", t0 + 30_000_000),
-        ev(3, "user.limited", t0 + day),
-        ev(4, "user.traffic_reset", t0 + 2 * day),
-        ev(5, "user.enabled", t0 + 3 * day),
-    ])
-    out = panel.fold_events(dict(row), events)
-    assert out["status"] == "active" and out["limit"] == 50 and out["used"] == 0.0
-    assert out["end_us"] == t0 + 20 * day and out["hook_us"] == t0 + 2 * day
+    # limited, then a traffic reset reactivates and zeroes usage; enabling an active row changes nothing.
+    events = [
+        (1, "user.modified", t0, "active", t0 + 20 * day, 50 * gib, gib),
+        (2, "user.disabled", t0 + 30_000_000, None, None, None, None),
+        (3, "user.limited", t0 + day, None, None, None, None),
+        (4, "user.traffic_reset", t0 + 2 * day, None, None, None, None),
+        (5, "user.enabled", t0 + 3 * day, None, None, None, None),
+        (1, "user.modified", t0, "active", t0 + 20 * day, 50 * gib, gib),
+    ]
+    out = panel.fold_events(list(row), events)
+    assert out[0] == "active" and out[2] == 50 and out[3] == 0.0
+    assert out[1] == t0 + 20 * day and out[4] == t0 + 2 * day
