@@ -537,3 +537,125 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
         "accounts": next_accounts, "subscriptions": subs, "ledger": ledger,
         "campaign_signups": signups, "referral_earnings": earnings,
     }
+
+
+SUBSCRIPTION_ACTIONS = ("cancel", "activate", "change_tariff", "add_traffic", "set_devices", "delete")
+ACCOUNT_ACTIONS = ("add_balance", "assign_group", "grant")
+GRANT_DAYS = 30
+
+
+def apply_adjustments(
+    subs: DataFrame,
+    accounts: DataFrame,
+    tariffs: DataFrame,
+    groups: DataFrame,
+    actions: DataFrame,
+    as_of: dt.datetime,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Apply a table of admin actions with a per-row outcome that doubles as a dry run.
+
+    `actions` holds (action_id, action, target_id, value). Subscription
+    actions: cancel (ends now), activate (30 more days from now if ended),
+    change_tariff (value: tariff id; takes its traffic and device limits and
+    servers, clears purchased traffic), add_traffic (value: GB; not on
+    unlimited), set_devices (value: devices, at least 1), delete. Account
+    actions: add_balance (value: kopeks), assign_group (value: group id), grant
+    (value: tariff id; a new 30-day subscription). One action per target: the
+    lowest action_id wins and the rest are skipped. Returns (outcomes, next
+    snapshots of subscriptions and accounts); writing the snapshots is the
+    caller's choice, so the outcomes alone are the dry run.
+    """
+    first = Window.partitionBy(F.col("action").isin(*ACCOUNT_ACTIONS), "target_id").orderBy("action_id")
+    ranked = actions.withColumn("_rn", F.row_number().over(first))
+    dup = ranked.filter(F.col("_rn") > 1).select(
+        "action_id", "action", "target_id", F.lit("skipped").alias("outcome"), F.lit("another action on this target").alias("reason")
+    )
+    acts = ranked.filter(F.col("_rn") == 1).drop("_rn")
+    unknown = acts.filter(~F.col("action").isin(*SUBSCRIPTION_ACTIONS, *ACCOUNT_ACTIONS)).select(
+        "action_id", "action", "target_id", F.lit("skipped").alias("outcome"), F.lit("unknown action").alias("reason")
+    )
+    t = tariffs.select(
+        F.col("id").alias("value"), F.col("traffic_limit_gb").alias("t_traffic"), F.col("device_limit").alias("t_devices"),
+        F.col("allowed_squads").alias("t_squads"), F.lit(True).alias("t_known"),
+    )
+    sub_acts = acts.filter(F.col("action").isin(*SUBSCRIPTION_ACTIONS)).join(F.broadcast(t), "value", "left")
+    s = subs.join(sub_acts.withColumnRenamed("target_id", "id"), "id", "left")
+    ended = (F.col("end_date") <= lit_ts(as_of)) | F.col("status").isin("expired", "disabled")
+    live = F.col("status").isin(*settings.LIVE_STATUSES) & (F.col("end_date") > lit_ts(as_of))
+    a = F.col("action")
+    reason = (
+        F.when((a == "cancel") & ~live, F.lit("not live"))
+        .when((a == "activate") & ~ended, F.lit("not ended"))
+        .when((a == "change_tariff") & F.col("t_known").isNull(), F.lit("unknown tariff"))
+        .when((a == "add_traffic") & ((F.col("traffic_limit_gb") == 0) | (F.col("value") <= 0)), F.lit("unlimited or no traffic"))
+        .when((a == "set_devices") & (F.col("value") < 1), F.lit("at least one device"))
+    )
+    s = s.withColumn("_reason", reason).withColumn("_apply", a.isNotNull() & F.col("_reason").isNull())
+
+    def on(name: str):
+        return F.col("_apply") & (a == name)
+
+    s = s.withColumns({
+        "status": F.when(on("cancel"), F.lit("expired")).when(on("activate"), F.lit("active")).otherwise(F.col("status")),
+        "end_date": F.when(on("cancel"), lit_ts(as_of)).when(on("activate"), lit_ts(as_of + GRANT_DAYS * DAY)).otherwise(
+            F.col("end_date")
+        ),
+        "traffic_limit_gb": F.when(on("change_tariff"), F.col("t_traffic")).when(
+            on("add_traffic"), F.col("traffic_limit_gb") + F.col("value").cast("int")
+        ).otherwise(F.col("traffic_limit_gb")),
+        "purchased_traffic_gb": F.when(on("change_tariff"), F.lit(0)).when(
+            on("add_traffic"), F.col("purchased_traffic_gb") + F.col("value").cast("int")
+        ).otherwise(F.col("purchased_traffic_gb")),
+        "device_limit": F.when(on("change_tariff"), F.col("t_devices")).when(
+            on("set_devices"), F.col("value").cast("int")
+        ).otherwise(F.col("device_limit")),
+        "connected_squads": F.when(on("change_tariff"), F.col("t_squads")).otherwise(F.col("connected_squads")),
+        "tariff_id": F.when(on("change_tariff"), F.col("value")).otherwise(F.col("tariff_id")),
+    })
+    sub_out = s.filter(a.isNotNull()).select(
+        "action_id", "action", F.col("id").alias("target_id"),
+        F.when(F.col("_apply"), F.lit("applied")).otherwise(F.lit("skipped")).alias("outcome"), F.col("_reason").alias("reason"),
+    )
+    missing_subs = sub_acts.join(subs.select(F.col("id").alias("target_id")), "target_id", "left_anti").select(
+        "action_id", "action", "target_id", F.lit("skipped").alias("outcome"), F.lit("no such subscription").alias("reason")
+    )
+    next_subs = s.filter(~on("delete")).select(*subs.columns)
+
+    g = groups.select(F.col("id").alias("value"), F.lit(True).alias("g_known"))
+    acc_acts = acts.filter(F.col("action").isin(*ACCOUNT_ACTIONS)).join(F.broadcast(t), "value", "left").join(
+        F.broadcast(g), "value", "left"
+    )
+    ac = accounts.join(acc_acts.withColumnRenamed("target_id", "id"), "id", "left")
+    acc_reason = (
+        F.when((a == "assign_group") & F.col("g_known").isNull(), F.lit("unknown group"))
+        .when((a == "grant") & F.col("t_known").isNull(), F.lit("unknown tariff"))
+        .when((a == "grant") & (F.col("status") != "active"), F.lit("account not active"))
+    )
+    ac = ac.withColumn("_reason", acc_reason).withColumn("_apply", a.isNotNull() & F.col("_reason").isNull())
+    next_accounts = ac.withColumns({
+        "balance_kopeks": F.when(on("add_balance"), F.col("balance_kopeks") + F.col("value")).otherwise(F.col("balance_kopeks")),
+        "promo_group_id": F.when(on("assign_group"), F.col("value")).otherwise(F.col("promo_group_id")),
+    })
+    acc_out = ac.filter(a.isNotNull()).select(
+        "action_id", "action", F.col("id").alias("target_id"),
+        F.when(F.col("_apply"), F.lit("applied")).otherwise(F.lit("skipped")).alias("outcome"), F.col("_reason").alias("reason"),
+    )
+    missing_acc = acc_acts.join(accounts.select(F.col("id").alias("target_id")), "target_id", "left_anti").select(
+        "action_id", "action", "target_id", F.lit("skipped").alias("outcome"), F.lit("no such account").alias("reason")
+    )
+    next_id = subs.agg(F.max("id")).scalar()
+    grants = ac.filter(on("grant")).select(
+        (next_id + F.col("action_id")).alias("id"), F.col("id").alias("user_id"), F.col("value").alias("tariff_id"),
+        F.lit("active").alias("status"), F.lit(False).alias("is_trial"), lit_ts(as_of).alias("start_date"),
+        lit_ts(as_of + GRANT_DAYS * DAY).alias("end_date"), F.col("t_traffic").alias("traffic_limit_gb"),
+        F.lit(0.0).alias("traffic_used_gb"), F.lit(0).alias("purchased_traffic_gb"), F.col("t_devices").alias("device_limit"),
+        F.col("t_squads").alias("connected_squads"), F.lit(False).alias("autopay_enabled"), F.lit(3).alias("autopay_days_before"),
+        F.lit(False).alias("is_daily_paused"), F.lit(None).cast("timestamp").alias("last_daily_charge_at"),
+        F.lit(None).cast("timestamp").alias("last_webhook_update_at"), F.lit(None).cast("string").alias("panel_uuid"),
+        lit_ts(as_of).alias("created_at"), lit_ts(as_of).alias("updated_at"),
+    )
+    outcomes = sub_out.unionByName(missing_subs).unionByName(acc_out).unionByName(missing_acc).unionByName(dup).unionByName(unknown)
+    return outcomes, {
+        "subscriptions": next_subs.unionByName(grants.select(*subs.columns)),
+        "accounts": next_accounts.select(*accounts.columns),
+    }
