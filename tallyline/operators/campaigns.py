@@ -341,3 +341,60 @@ SELECT k.id AS campaign_id, CAST(COALESCE(registrants, 0) AS BIGINT) AS registra
   top_referrer_id
 FROM campaigns k LEFT JOIN a ON a.campaign_id = k.id
 """
+
+
+# Purchase statuses that count as successful on a landing page.
+LANDING_SUCCESS = ("paid", "delivered", "pending_activation")
+
+
+def landing_funnel(purchases: DataFrame, tariffs: DataFrame, first_day: dt.date, days: int = 31) -> DataFrame:
+    """Per landing page: purchases created and successful, gifts, revenue, floored
+    mean, conversion; a zero-filled daily series on created and paid dates;
+    and breakdowns by tariff and by status.
+
+    `purchases` holds (id, landing_id, tariff_id, status, is_gift,
+    amount_kopeks, created_at, paid_at). Output rows carry a `section`:
+    'landing', 'day', 'tariff' or 'status', a `key` within it, and counts.
+    """
+    ok = F.col("status").isin(*LANDING_SUCCESS)
+    per = purchases.groupBy("landing_id").agg(
+        F.count(F.lit(1)).alias("created"), F.count_if(ok).alias("successful"),
+        F.count_if(ok & F.col("is_gift")).alias("gifts"),
+        F.sum(F.when(ok, F.col("amount_kopeks")).otherwise(0)).alias("revenue_kopeks"),
+    )
+    landing = per.select(
+        F.lit("landing").alias("section"), "landing_id", F.lit(None).cast("string").alias("key"), "created", "successful",
+        "gifts", F.col("revenue_kopeks").cast("long").alias("revenue_kopeks"),
+        floor_div(F.col("revenue_kopeks"), F.col("successful")).alias("avg_kopeks"),
+        ratio_half_even(F.col("successful"), F.col("created"), 2).alias("conversion"),
+    )
+    last_day = first_day + dt.timedelta(days=days - 1)
+    spine = per.select("landing_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    made = purchases.groupBy("landing_id", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("created"))
+    paid = purchases.filter(ok & F.col("paid_at").isNotNull()).groupBy("landing_id", F.to_date("paid_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("successful"), F.sum("amount_kopeks").alias("revenue_kopeks")
+    )
+    daily = spine.join(made, ["landing_id", "day"], "left").join(paid, ["landing_id", "day"], "left").select(
+        F.lit("day").alias("section"), "landing_id", F.col("day").cast("string").alias("key"),
+        F.coalesce("created", F.lit(0)).alias("created"), F.coalesce("successful", F.lit(0)).alias("successful"),
+        F.lit(None).cast("long").alias("gifts"), F.coalesce("revenue_kopeks", F.lit(0)).cast("long").alias("revenue_kopeks"),
+        F.lit(None).cast("long").alias("avg_kopeks"), F.lit(None).cast("double").alias("conversion"),
+    )
+    names = tariffs.select(F.col("id").alias("tariff_id"), "name")
+    by_tariff = purchases.join(names, "tariff_id", "left").groupBy("landing_id", F.coalesce("name", F.lit("Unknown")).alias("key")).agg(
+        F.count(F.lit(1)).alias("created"), F.count_if(ok).alias("successful"),
+        F.sum(F.when(ok, F.col("amount_kopeks")).otherwise(0)).alias("revenue_kopeks"),
+    )
+    by_status = purchases.groupBy("landing_id", F.col("status").alias("key")).agg(
+        F.count(F.lit(1)).alias("created"), F.count_if(ok).alias("successful"),
+        F.sum(F.when(ok, F.col("amount_kopeks")).otherwise(0)).alias("revenue_kopeks"),
+    )
+
+    def breakdown(df: DataFrame, section: str) -> DataFrame:
+        return df.select(
+            F.lit(section).alias("section"), "landing_id", "key", "created", "successful",
+            F.lit(None).cast("long").alias("gifts"), F.col("revenue_kopeks").cast("long").alias("revenue_kopeks"),
+            F.lit(None).cast("long").alias("avg_kopeks"), F.lit(None).cast("double").alias("conversion"),
+        )
+
+    return landing.unionByName(daily).unionByName(breakdown(by_tariff, "tariff")).unionByName(breakdown(by_status, "status"))
