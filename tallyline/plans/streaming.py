@@ -93,7 +93,7 @@ def run_apply_panel_events(
 ) -> DataFrame:
     events = io.read_stream(spark, source, PANEL_EVENTS, max_files_per_trigger).withWatermark("occurred_at", delay)
     events = events.dropDuplicatesWithinWatermark(["event_id"])
-    folded = panel.apply_panel_events_stream(panel.event_rows(events, subs, tariffs))
+    folded = panel.apply_panel_events_stream(panel.event_rows(events, subs, tariffs), io.interval_micros(spark, delay))
     writer = folded.writeStream.outputMode("update").foreachBatch(io.versioned_upsert(f"{folder}/states"))
     io.run_available(writer, f"{folder}/checkpoint")
     return io.read_latest(spark, f"{folder}/states", ["id"])

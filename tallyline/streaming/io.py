@@ -91,3 +91,10 @@ def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from `checkpoint`)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def interval_micros(spark: SparkSession, interval: str) -> int:
+    """Length of a Spark interval literal such as '2 days', in microseconds."""
+    row = spark.sql(f"SELECT unix_micros(timestamp'2000-01-01 00:00:00' + interval {interval}) - "
+                    "unix_micros(timestamp'2000-01-01 00:00:00')").first()
+    return int(row[0])

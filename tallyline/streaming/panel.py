@@ -5,10 +5,11 @@ order. The batch form hash-partitions events by subscription into a fixed
 number of tasks, sorts within each task, and folds every subscription in one
 pass of an Arrow-batched `mapInPandas` (many subscriptions per batch, none
 gathered whole anywhere but its own task). The streaming form keeps, per
-subscription, the state as of the watermark plus the events after it, so an
-event that arrives late (within the watermark delay) is still applied in its
-event-time place; each trigger emits the state with those buffered events
-applied, and the sink keeps the newest row per subscription.
+subscription, the state as of its own horizon (its newest event less the
+delay) plus the events after it, so an event that arrives late (within the
+delay) is still applied in its event-time place; each trigger emits the state
+with those buffered events applied, and the sink keeps the newest row per
+subscription.
 """
 
 from __future__ import annotations
@@ -180,11 +181,15 @@ def apply_panel_events_batch(rows: DataFrame, partitions: int | None = None) ->
     return ordered.mapInPandas(run, SUB_STATE)
 
 
-def apply_panel_events_stream(rows: DataFrame) -> DataFrame:
+def apply_panel_events_stream(rows: DataFrame, delay_us: int = 2 * 86_400 * 1_000_000) -> DataFrame:
     """Streaming form (update mode), for event rows that carry a watermark.
 
-    State holds the subscription as of the watermark (`committed`) and the
-    events after it (`pending`), both as JSON text.
+    State holds the subscription as of its own horizon (`committed`: events at
+    least `delay_us` older than its newest event) and the events after it
+    (`pending`), both as JSON text. Each trigger folds the pending events in
+    event-time order on top of the committed state and emits the result, so
+    an event that arrives late but within the delay lands in its place. An
+    event older than the committed horizon is applied on arrival.
     """
     def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         new, base = [], None
@@ -201,16 +206,14 @@ def apply_panel_events_stream(rows: DataFrame) -> DataFrame:
             committed, pending = initial_state(base), []
         else:
             return
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         events = pending + [tuple(_opt_int(v) if i in (0, 2) else v for i, v in enumerate(e)) for e in new]
-        ready = [e for e in events if int(e[2]) <= watermark_us]
-        later = [e for e in events if int(e[2]) > watermark_us]
+        horizon = max(int(e[2]) for e in events) - delay_us if events else None
+        ready = [e for e in events if int(e[2]) <= horizon]
+        later = [e for e in events if int(e[2]) > horizon]
         committed = fold_events(committed, ready)
         provisional = fold_events(list(committed), later)
         clean = [[None if isinstance(v, float) and math.isnan(v) else v for v in e] for e in later]
         state.update((json.dumps(committed), json.dumps(clean)))
-        if later:
-            state.setTimeoutTimestamp(max(int(e[2]) for e in later) // 1000 + 1)
         yield _output([int(key[0])], [provisional])
 
-    return rows.groupBy("id").applyInPandasWithState(fold, SUB_STATE, FOLD_STATE, "update", "EventTimeTimeout")
+    return rows.groupBy("id").applyInPandasWithState(fold, SUB_STATE, FOLD_STATE, "update", "NoTimeout")
