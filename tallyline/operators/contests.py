@@ -39,33 +39,60 @@ def window_end(end: F.Column) -> F.Column:
     return F.when(at_midnight, end + F.expr("interval 1 day") - F.expr("interval 1 microsecond")).otherwise(end)
 
 
-def contest_entries(contests: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One entry per contest and referral who signed up inside the window.
-
-    The sign-up fixes the entry's time; the amount is that of the referral's
-    latest non-zero payment (deposit or subscription payment) inside the
-    window, 0 when none.
-    """
+def contest_events(contests: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Contest events: (referral_id, event_time, pay_id, amount) rows of linked
+    referrals, matched to each contest whose window holds both the referral's
+    sign-up and the event. Sign-ups are events with no payment."""
     c = bounded_broadcast(contests.select("contest_id", "start_at", window_end(F.col("end_at")).alias("end_at")))
     inv = linked_invitees(accounts).select(
         F.col("id").alias("referral_id"), "referrer_id", F.col("created_at").alias("signed_up_at")
     )
-    entries = inv.join(c, (F.col("signed_up_at") >= F.col("start_at")) & (F.col("signed_up_at") <= F.col("end_at")))
-    pays = ledger.filter(
-        F.col("is_completed") & F.col("type").isin(settings.DEPOSIT, settings.SUBPAY) & (F.col("amount_kopeks") != 0)
-    ).select(F.col("user_id").alias("referral_id"), "created_at", "id", money().alias("amt"))
-    in_window = pays.join(entries.select("contest_id", "referral_id", "start_at", "end_at"), "referral_id").filter(
-        F.col("created_at").between(F.col("start_at"), F.col("end_at"))
+    t = events.join(inv, "referral_id").join(
+        c,
+        F.col("signed_up_at").between(F.col("start_at"), F.col("end_at"))
+        & F.col("event_time").between(F.col("start_at"), F.col("end_at")),
     )
-    last_pay = in_window.groupBy("contest_id", "referral_id").agg(
-        F.max(F.struct("created_at", "id", "amt")).getField("amt").alias("amount_kopeks")
+    return t.select("contest_id", "referrer_id", "referral_id", "event_time", "pay_id", "amount")
+
+
+def signup_events(accounts: DataFrame) -> DataFrame:
+    return accounts.select(
+        F.col("id").alias("referral_id"), F.col("created_at").alias("event_time"),
+        F.lit(None).cast("long").alias("pay_id"), F.lit(None).cast("long").alias("amount"),
     )
-    return entries.join(last_pay, ["contest_id", "referral_id"], "left").select(
-        "contest_id", "referrer_id", "referral_id", F.col("signed_up_at").alias("occurred_at"),
-        F.coalesce("amount_kopeks", F.lit(0)).cast("long").alias("amount_kopeks"),
+
+
+def payment_events(ledger: DataFrame) -> DataFrame:
+    """Completed deposits and subscription payments with a non-zero amount."""
+    return ledger.filter(
+        F.col("is_completed") & F.col("type").isin(settings.DEPOSIT, settings.SUBPAY) & (F.col("amount_kopeks") != 0)
+    ).select(F.col("user_id").alias("referral_id"), F.col("created_at").alias("event_time"),
+             F.col("id").alias("pay_id"), money().alias("amount"))
+
+
+def entries_from_events(events: DataFrame) -> DataFrame:
+    """One entry per (contest, referral): the first event fixes the time, the
+    latest payment the amount (0 without payments). Works on a stream too."""
+    last_pay = F.max(F.when(F.col("pay_id").isNotNull(), F.struct("event_time", "pay_id", "amount")))
+    return events.groupBy("contest_id", "referrer_id", "referral_id").agg(
+        F.min("event_time").alias("occurred_at"), last_pay.alias("last_pay")
+    ).select(
+        "contest_id", "referrer_id", "referral_id", "occurred_at",
+        F.coalesce(F.col("last_pay.amount"), F.lit(0)).cast("long").alias("amount_kopeks"),
     )
 
 
+def contest_entries(contests: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One entry per contest and referral who signed up inside the window.
+
+    Events are the sign-up and the referral's non-zero payments inside the
+    window: the first event fixes the entry's time and the latest payment its
+    amount (0 when none).
+    """
+    events = signup_events(accounts).unionByName(payment_events(ledger))
+    return entries_from_events(contest_events(contests, accounts, events))
+
+
 def contest_leaderboard(entries: DataFrame, k: int = 10, seeded: DataFrame | None = None) -> DataFrame:
     """Per contest, the top `k` referrers by entries, then amount, then id.
 

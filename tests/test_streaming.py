@@ -147,3 +147,21 @@ def test_panel_fold_rules():
     out = panel.fold_events(list(row), events)
     assert out[0] == "active" and out[2] == 50 and out[3] == 0.0
     assert out[1] == t0 + 20 * day and out[4] == t0 + 2 * day
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_contest_entries_stream_equals_batch(spark, request, which):
+    from tallyline.operators import contests
+    from tallyline.plans import contests as contest_plans
+    from tallyline.settings import DEFAULT_AS_OF
+
+    root = request.getfixturevalue(which)
+    t = Tables(spark, root)
+    batch = contests.contest_entries(contests.monthly_contests(t.accounts, DEFAULT_AS_OF), t.accounts, t.ledger)
+    work = tempfile.mkdtemp(prefix="contest-")
+    split_into_files(t.ledger, f"{work}/ledger", "created_at")
+    got = contest_plans.run_contest_entries(
+        spark, table_path(root, "accounts"), f"{work}/ledger", t.accounts, f"{work}/job", max_files_per_trigger=1
+    )
+    same(batch, got)
+    assert got.count() == got.select("contest_id", "referral_id").distinct().count()
