@@ -21,7 +21,11 @@ from tallyline.operators.referrals import linked_invitees
 from tallyline.sources.tables import bounded_broadcast
 
 def monthly_contests(accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One referral contest per calendar month, from the month of the first sign-up to `as_of`."""
+    """One referral contest per calendar month, from the month of the first sign-up to `as_of`.
+
+    A contest ends at midnight of the month's last day, which the window rule
+    extends to the end of that day.
+    """
     first = accounts.agg(F.min("created_at").alias("first")).select(F.date_trunc("month", "first").alias("m"))
     months = first.select(
         F.explode(F.sequence(F.col("m").cast("date"), F.lit(as_of.date()), F.expr("interval 1 month"))).alias("month")
@@ -29,7 +33,7 @@ def monthly_contests(accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
     return months.select(
         F.date_format("month", "yyyyMM").cast("long").alias("contest_id"),
         F.col("month").cast("timestamp").alias("start_at"),
-        F.add_months("month", 1).cast("timestamp").alias("end_at"),
+        F.date_sub(F.add_months("month", 1), 1).cast("timestamp").alias("end_at"),
     )
 
 
@@ -156,3 +160,38 @@ def recompute_contests(
     )
     return out, totals
 
+
+
+_MONTHLY_CONTESTS_SQL = """
+WITH c AS (
+  SELECT CAST(strftime(m, '%Y%m') AS BIGINT) AS contest_id, CAST(m AS TIMESTAMP) AS s,
+    CAST(m AS TIMESTAMP) + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND AS e
+  FROM (SELECT UNNEST(generate_series(CAST(date_trunc('month', MIN(created_at AT TIME ZONE 'UTC')) AS DATE),
+                                      DATE '2026-07-01', INTERVAL 1 MONTH)) AS m FROM accounts)
+), inv AS (
+  SELECT a.id AS rid, a.referred_by_id AS referrer_id, a.created_at AT TIME ZONE 'UTC' AS su
+  FROM accounts a JOIN accounts r ON r.id = a.referred_by_id WHERE a.referred_by_id <> a.id
+), ev AS (
+  SELECT id AS rid, created_at AT TIME ZONE 'UTC' AS t, NULL::BIGINT AS pay_id, NULL::BIGINT AS amt FROM accounts
+  UNION ALL
+  SELECT user_id, created_at AT TIME ZONE 'UTC', id, ABS(amount_kopeks) FROM ledger
+  WHERE is_completed AND type IN ('deposit', 'subscription_payment') AND amount_kopeks <> 0
+), m AS (
+  SELECT c.contest_id, inv.referrer_id, inv.rid, ev.t, ev.pay_id, ev.amt
+  FROM inv JOIN c ON inv.su BETWEEN c.s AND c.e JOIN ev ON ev.rid = inv.rid AND ev.t BETWEEN c.s AND c.e
+), entries AS (
+  SELECT contest_id, referrer_id, rid AS referral_id, MIN(t) AS occurred_at,
+    CAST(COALESCE(arg_max(amt, (t, pay_id)) FILTER (WHERE pay_id IS NOT NULL), 0) AS BIGINT) AS amount_kopeks
+  FROM m GROUP BY 1, 2, 3
+)
+"""
+
+CONTEST_ENTRIES_SQL = _MONTHLY_CONTESTS_SQL + "SELECT * FROM entries"
+
+CONTEST_LEADERBOARD_SQL = _MONTHLY_CONTESTS_SQL + """
+SELECT contest_id, rank, referrer_id, referrals, amount_kopeks, false AS is_virtual FROM (
+  SELECT contest_id, referrer_id, COUNT(*) AS referrals, CAST(SUM(amount_kopeks) AS BIGINT) AS amount_kopeks,
+    CAST(ROW_NUMBER() OVER (PARTITION BY contest_id ORDER BY COUNT(*) DESC, SUM(amount_kopeks) DESC, referrer_id) AS INTEGER) AS rank
+  FROM entries GROUP BY 1, 2
+) WHERE rank <= 10
+"""

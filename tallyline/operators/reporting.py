@@ -89,3 +89,39 @@ def period_report(
     for part in (sub, conv, led):
         out = out.unionByName(metrics(part))
     return out.unionByName(top_rows)
+
+
+def _period_sql(kind: str, start: str, end: str) -> str:
+    w = f"created_at >= TIMESTAMPTZ '{start}' AND created_at < TIMESTAMPTZ '{end}'"
+    return f"""
+SELECT '{kind}' AS kind, 'metric' AS section, name, CAST(value AS BIGINT) AS value FROM (
+  SELECT 'signups' AS name, (SELECT COUNT(*) FROM accounts WHERE {w}) AS value
+  UNION ALL SELECT 'trials', (SELECT COUNT(*) FROM subscriptions WHERE {w} AND is_trial)
+  UNION ALL SELECT 'paid', (SELECT COUNT(*) FROM subscriptions WHERE {w} AND NOT is_trial)
+  UNION ALL SELECT 'no_servers', (SELECT COUNT(*) FROM subscriptions WHERE status IN ('active','trial')
+      AND end_date > TIMESTAMPTZ '{end}' AND COALESCE(len(connected_squads) = 0, true))
+  UNION ALL SELECT 'conversions', (SELECT COUNT(*) FROM (
+      SELECT MIN(created_at) FILTER (WHERE NOT is_trial) AS fp, MIN(created_at) FILTER (WHERE is_trial) AS ft
+      FROM subscriptions GROUP BY user_id) WHERE fp >= TIMESTAMPTZ '{start}' AND fp < TIMESTAMPTZ '{end}' AND ft < fp)
+  UNION ALL SELECT 'payments', (SELECT COUNT(*) FROM ledger WHERE is_completed AND {w} AND type = 'subscription_payment')
+  UNION ALL SELECT 'payments_kopeks', (SELECT COALESCE(SUM(ABS(amount_kopeks)), 0) FROM ledger
+      WHERE is_completed AND {w} AND type = 'subscription_payment')
+  UNION ALL SELECT 'real_deposits_kopeks', (SELECT COALESCE(SUM(ABS(amount_kopeks)), 0) FROM ledger
+      WHERE is_completed AND {w} AND type = 'deposit' AND payment_method IN ({SQL_REAL})
+      AND NOT (lower(description) LIKE '%реферал%'))
+  UNION ALL SELECT 'active_payers', (SELECT COUNT(DISTINCT user_id) FROM ledger
+      WHERE is_completed AND {w} AND type IN ('deposit', 'subscription_payment'))
+)
+UNION ALL
+SELECT '{kind}', 'top_inviter', CAST(rn AS VARCHAR) || ':' || CAST(referred_by_id AS VARCHAR), CAST(n AS BIGINT) FROM (
+  SELECT referred_by_id, COUNT(*) AS n, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, referred_by_id) AS rn
+  FROM accounts WHERE {w} AND referred_by_id IS NOT NULL AND referred_by_id <> id GROUP BY referred_by_id
+) WHERE rn <= 5
+"""
+
+
+SQL_REAL = ", ".join(f"'{m}'" for m in settings.REAL_METHODS)
+PERIOD_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_period_sql(k, *(b.strftime('%Y-%m-%d %H:%M:%S+00') for b in report_bounds(settings.DEFAULT_AS_OF, k)))})"
+    for k in KIND_DAYS
+)
