@@ -214,3 +214,56 @@ WHERE user_id IS NOT NULL AND amount > 0
   AND NOT (external_id IS NOT NULL AND EXISTS (
     SELECT 1 FROM ledger l WHERE l.external_id = f.external_id AND l.payment_method = f.provider))
 """
+
+
+def payment_ledger_gaps(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Provider payments against the ledger, per (external_id, provider).
+
+    Issues: 'missing_in_ledger' (paid at the provider, no ledger row with that
+    external id and method), 'not_paid_at_provider' (a completed ledger row
+    from a provider whose payment is not paid there, or unknown to it), and
+    'amount_mismatch' (both present, amounts differ). One full outer join of
+    two tables reduced to one row per key.
+    """
+    providers = payments.select("provider").distinct()
+    paid = payments.filter((F.col("status_class") == "paid") & F.col("external_id").isNotNull()).groupBy(
+        "external_id", "provider"
+    ).agg(F.min("local_id").alias("local_id"), F.max("amount_kopeks").alias("provider_amount"))
+    booked = (
+        ledger.filter(F.col("is_completed") & F.col("external_id").isNotNull())
+        .join(providers.withColumnRenamed("provider", "payment_method"), "payment_method", "left_semi")
+        .groupBy("external_id", F.col("payment_method").alias("provider"))
+        .agg(F.min("id").alias("ledger_id"), F.sum(F.abs("amount_kopeks")).alias("ledger_amount"))
+    )
+    t = paid.join(booked, ["external_id", "provider"], "full_outer")
+    issue = (
+        F.when(F.col("ledger_id").isNull(), F.lit("missing_in_ledger"))
+        .when(F.col("local_id").isNull(), F.lit("not_paid_at_provider"))
+        .when(~F.col("provider_amount").eqNullSafe(F.col("ledger_amount")), F.lit("amount_mismatch"))
+    )
+    return t.select(
+        "provider", "external_id", "local_id", "ledger_id", issue.alias("issue"), "provider_amount",
+        F.col("ledger_amount").cast("long").alias("ledger_amount"),
+    ).filter(F.col("issue").isNotNull())
+
+
+PAYMENT_LEDGER_GAPS_SQL = _PAYMENTS_SQL + """
+, paid AS (
+  SELECT external_id, provider, MIN(local_id) AS local_id, MAX(amount_kopeks) AS provider_amount FROM u
+  WHERE status_class = 'paid' AND external_id IS NOT NULL GROUP BY 1, 2
+), booked AS (
+  SELECT external_id, payment_method AS provider, MIN(id) AS ledger_id, SUM(ABS(amount_kopeks)) AS ledger_amount FROM ledger
+  WHERE is_completed AND external_id IS NOT NULL AND payment_method IN (SELECT DISTINCT provider FROM payment_callbacks)
+  GROUP BY 1, 2
+), t AS (
+  SELECT COALESCE(p.provider, b.provider) AS provider, COALESCE(p.external_id, b.external_id) AS external_id,
+    p.local_id, b.ledger_id, p.provider_amount, CAST(b.ledger_amount AS BIGINT) AS ledger_amount
+  FROM paid p FULL OUTER JOIN booked b ON p.external_id = b.external_id AND p.provider = b.provider
+)
+SELECT provider, external_id, local_id, ledger_id,
+  CASE WHEN ledger_id IS NULL THEN 'missing_in_ledger' WHEN local_id IS NULL THEN 'not_paid_at_provider'
+       WHEN provider_amount IS DISTINCT FROM ledger_amount THEN 'amount_mismatch' END AS issue,
+  provider_amount, ledger_amount
+FROM t
+WHERE ledger_id IS NULL OR local_id IS NULL OR provider_amount IS DISTINCT FROM ledger_amount
+"""

@@ -23,3 +23,9 @@ def payment_verification_queue(spark: SparkSession, root: str) -> DataFrame:
     """Pending payments of the last 24 hours."""
     unified = payments.unified_payments(Tables(spark, root).payment_callbacks)
     return payments.payment_verification_queue(unified, DEFAULT_AS_OF, 24)
+
+
+def payment_ledger_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Provider payments and ledger rows that disagree."""
+    t = Tables(spark, root)
+    return payments.payment_ledger_gaps(payments.unified_payments(t.payment_callbacks), t.ledger)

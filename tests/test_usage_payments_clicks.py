@@ -20,6 +20,7 @@ CASES = [
     (payments.unified_payments, pops.UNIFIED_PAYMENTS_SQL),
     (payments.payment_status_breakdown, pops.PAYMENT_STATUS_BREAKDOWN_SQL),
     (payments.payment_verification_queue, pops.PAYMENT_VERIFICATION_QUEUE_SQL),
+    (payments.payment_ledger_gaps, pops.PAYMENT_LEDGER_GAPS_SQL),
     (engagement.click_stats, eops.CLICK_STATS_SQL),
     (engagement.click_time_histogram, eops.CLICK_TIME_HISTOGRAM_SQL),
     (engagement.top_clickers, eops.TOP_CLICKERS_SQL),
