@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline import settings
 from tallyline.functions.exprs import discount, floor_div, lit_ts
+from tallyline.functions.ranking import rank_within
 from tallyline.operators.lifecycle import running_daily, with_tariff_daily
 
 DAY = dt.timedelta(days=1)
@@ -296,8 +297,9 @@ def daily_billing_run(
     When all of a wallet's due subscriptions cost the same (one daily tariff,
     one group: the usual case, and the case of a reseller wallet holding a
     large share of them), the first `floor(balance / price)` by id are charged;
-    a running count over the wallet, which Spark streams and spills, gives
-    each subscription's rank. Only mixed-price wallets fold a sorted array.
+    each subscription's rank in its wallet comes from a range-partitioned
+    global sort, so even a wallet with a large share of all subscriptions is
+    ranked across many tasks. Only mixed-price wallets fold a sorted array.
     """
     from tallyline.operators.pricing import account_pricing
 
@@ -316,12 +318,11 @@ def daily_billing_run(
     )
     prices = rows.groupBy("user_id").agg(F.count_distinct("price").alias("n_prices"))
     rows = rows.join(prices, "user_id")
-    single = rows.filter(F.col("n_prices") == 1)
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("id"))
+    single = rank_within(rows.filter(F.col("n_prices") == 1), ["user_id"], [F.col("id").asc()], "rank")
     affordable = F.when(F.col("price") <= 0, F.when(F.col("balance") >= 0, F.lit(2 ** 62)).otherwise(F.lit(0))).otherwise(
         F.greatest(F.lit(0), floor_div(F.col("balance"), F.col("price")))
     )
-    single_done = single.withColumn("charged", rank <= affordable).select("id", "charged")
+    single_done = single.withColumn("charged", F.col("rank") <= affordable).select("id", "charged")
     mixed_done = _fold_charges(rows.filter(F.col("n_prices") > 1))
     decided = rows.join(single_done.unionByName(mixed_done), "id")
     charge = F.when(F.col("charged"), F.col("price")).otherwise(F.lit(0)).cast("long")

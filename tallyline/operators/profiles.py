@@ -104,7 +104,7 @@ def search_users(
     )
     rows = hits.join(spent, "id", "left").select(F.col("id").alias("user_id"), "spent_kopeks", "created_at")
     order = [F.col("spent_kopeks").desc_nulls_last(), F.col("created_at").desc(), F.col("user_id").desc()]
-    return global_position(rows, order).select("position", "user_id", "spent_kopeks")
+    return global_position(rows, order).select(F.col("position").cast("int").alias("position"), "user_id", "spent_kopeks")
 
 
 SEARCH_USERS_SQL = """
@@ -138,8 +138,8 @@ def screen_users(
     by_id = blocklist.filter(F.col("telegram_id").isNotNull()).groupBy("telegram_id").agg(
         F.min("reason").alias("id_reason")
     )
-    names = blocklist.filter(F.col("username").isNotNull()).select(
-        F.lower(clean_username(F.col("username"))).alias("uname"), "reason"
+    names = blocklist.select(F.lower(clean_username(F.col("username"))).alias("uname"), "reason").filter(
+        F.col("uname").isNotNull() & (F.col("uname") != "")
     ).groupBy("uname").agg(F.min("reason").alias("name_reason"))
     acc = accounts.select(
         F.col("id").alias("user_id"), "telegram_id",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.exprs import lit_ts, ratio_half_even
+from tallyline.functions.ranking import rank_within
 from tallyline.sources.tables import bounded_broadcast
 
 DAY = dt.timedelta(days=1)
@@ -60,12 +61,11 @@ def audit_promo_redemptions(codes: DataFrame, uses: DataFrame, burst_uses: int =
     """
     c = codes.select(F.col("id").alias("promocode_id"), "code", "max_uses", "valid_from", "valid_until")
     t = uses.join(bounded_broadcast(c), "promocode_id", "left")
-    by_code = Window.partitionBy("promocode_id").orderBy("used_at", "id")
+    t = rank_within(t, ["promocode_id"], [F.col("used_at").asc(), F.col("id").asc()], "n_code")
     by_pair = Window.partitionBy("promocode_id", "user_id").orderBy("used_at", "id")
     secs = F.unix_seconds("used_at")
     burst = Window.partitionBy("user_id").orderBy(secs).rangeBetween(-burst_hours * 3600, -1)
     t = t.withColumns({
-        "n_code": F.row_number().over(by_code),
         "n_pair": F.row_number().over(by_pair),
         "recent": F.count(F.lit(1)).over(burst),
     })
