@@ -217,3 +217,53 @@ def apply_panel_events_stream(rows: DataFrame, delay_us: int = 2 * 86_400 * 1_00
         yield _output([int(key[0])], [provisional])
 
     return rows.groupBy("id").applyInPandasWithState(fold, SUB_STATE, FOLD_STATE, "update", "NoTimeout")
+
+
+# The same fold as a recursive query: each subscription's events in
+# (occurred_at, event_id) order, one step per event.
+APPLY_PANEL_EVENTS_SQL = r"""
+WITH RECURSIVE ev AS (
+  SELECT e.subscription_id AS id, e.event_id, e.event_type AS k, e.occurred_at AS t,
+    lower(json_extract_string(e.payload, '$.data.status')) AS p_status,
+    TRY_CAST(json_extract_string(e.payload, '$.data.expireAt') AS TIMESTAMPTZ) AS p_expire,
+    CASE WHEN regexp_matches(json_extract_string(e.payload, '$.data.trafficLimitBytes'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(e.payload, '$.data.trafficLimitBytes') AS BIGINT) END AS p_limit,
+    CASE WHEN regexp_matches(json_extract_string(e.payload, '$.data.usedTrafficBytes'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(e.payload, '$.data.usedTrafficBytes') AS BIGINT) END AS p_used,
+    ROW_NUMBER() OVER (PARTITION BY e.subscription_id ORDER BY e.occurred_at, e.event_id) AS rn
+  FROM (SELECT DISTINCT ON (event_id) * FROM panel_events) e
+  WHERE e.event_type IN ('user.modified', 'user.expired', 'user.disabled', 'user.enabled', 'user.limited', 'user.traffic_reset')
+    AND (CASE WHEN json_valid(e.payload) THEN json_type(e.payload) = 'OBJECT' ELSE false END)
+    AND e.subscription_id IN (SELECT id FROM subscriptions)
+), base AS (
+  SELECT s.id, s.status, s.end_date, s.traffic_limit_gb AS lim, s.traffic_used_gb AS used, s.last_webhook_update_at AS hook,
+    COALESCE(t.is_daily, false) AND NOT s.is_daily_paused AS daily
+  FROM subscriptions s LEFT JOIN tariffs t ON t.id = s.tariff_id
+  WHERE s.id IN (SELECT id FROM ev)
+), walk(id, rn, status, end_date, lim, used, hook, daily) AS (
+  SELECT id, 0, status, end_date, CAST(lim AS BIGINT), used, hook, daily FROM base
+  UNION ALL
+  SELECT id, rn, CASE WHEN NOT ok THEN status WHEN k = 'user.expired' THEN 'expired' WHEN k = 'user.disabled' THEN 'disabled'
+           WHEN k = 'user.limited' THEN 'limited' WHEN k IN ('user.enabled', 'user.traffic_reset') THEN 'active'
+           ELSE COALESCE(p_status, status) END,
+    CASE WHEN ok AND k = 'user.modified' THEN COALESCE(p_expire, end_date) ELSE end_date END,
+    CASE WHEN ok AND k = 'user.modified' THEN COALESCE(CAST(FLOOR(p_limit / 1073741824.0) AS BIGINT), lim) ELSE lim END,
+    CASE WHEN ok AND k = 'user.traffic_reset' THEN 0.0
+         WHEN ok AND k = 'user.modified' THEN COALESCE(p_used / 1073741824.0, used) ELSE used END,
+    CASE WHEN ok THEN t ELSE hook END,
+    daily
+  FROM (
+    SELECT w.id, e.rn, w.status, w.end_date, w.lim, w.used, w.hook, w.daily, e.k, e.t, e.p_status, e.p_expire, e.p_limit, e.p_used,
+      CASE
+        WHEN e.k IN ('user.expired', 'user.disabled') THEN NOT (w.daily OR (e.k = 'user.disabled' AND w.status = 'active'
+             AND w.hook IS NOT NULL AND e.t >= w.hook AND e.t < w.hook + INTERVAL 60 SECOND))
+        WHEN e.k = 'user.limited' THEN w.status IN ('active', 'trial')
+        WHEN e.k IN ('user.enabled', 'user.traffic_reset') THEN COALESCE(w.status IN ('disabled', 'limited') AND w.end_date > e.t, false)
+        ELSE true
+      END AS ok
+    FROM walk w JOIN ev e ON e.id = w.id AND e.rn = w.rn + 1
+  )
+)
+SELECT id, status, end_date, CAST(lim AS INTEGER) AS traffic_limit_gb, used AS traffic_used_gb, hook AS last_webhook_update_at
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY rn DESC) AS r FROM walk) WHERE r = 1
+"""

@@ -115,6 +115,7 @@ def test_panel_event_stream_equals_batch(spark, request, which):
     batch = panel.apply_panel_events_batch(rows)
     got = plans.apply_panel_events(spark, root)
     same(batch, got)
+    assert_same(got, duck(root), panel.APPLY_PANEL_EVENTS_SQL)
 
 
 def test_panel_event_stream_late_events_over_files(spark, sf001):
