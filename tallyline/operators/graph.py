@@ -320,3 +320,17 @@ SELECT back.d AS user_id, CAST(back.len AS INTEGER) AS cycle_length, LEAST(back.
 FROM back JOIN w ON w.d = back.d AND w.depth <= back.len
 GROUP BY back.d, back.len
 """
+
+
+def proposed_link_cycles(proposed: DataFrame, closure: DataFrame) -> DataFrame:
+    """Proposed referrer changes (user_id, new_referrer_id) with a `creates_cycle`
+    flag: the link would close a cycle when the new referrer is the account
+    itself or one of its descendants (within the closure's depth)."""
+    below = closure.select(
+        F.col("ancestor_id").alias("user_id"), F.col("descendant_id").alias("new_referrer_id"), F.lit(True).alias("_below")
+    )
+    t = proposed.join(below, ["user_id", "new_referrer_id"], "left")
+    return t.select(
+        "user_id", "new_referrer_id",
+        ((F.col("user_id") == F.col("new_referrer_id")) | F.coalesce("_below", F.lit(False))).alias("creates_cycle"),
+    )

@@ -157,3 +157,21 @@ def screen_users(
         F.when(F.col("domain").isin(*domains), F.col("domain")).alias("disposable_domain"),
     )
     return out.filter(F.col("matched_by").isNotNull() | F.col("disposable_domain").isNotNull())
+
+
+def display_names(accounts: DataFrame) -> DataFrame:
+    """A display name per account: full name, else username, else `ID<telegram
+    id>`, else the email's local part, else `User<id>`; angle brackets and
+    ampersands are replaced so the name is safe in markup."""
+    full = F.trim(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
+    user = clean_username(F.col("username"))
+    local = F.substring_index(F.trim("email"), "@", 1)
+    name = F.coalesce(
+        F.nullif(full, F.lit("")),
+        F.nullif(user, F.lit("")),
+        F.when(F.col("telegram_id").isNotNull(), F.concat(F.lit("ID"), F.col("telegram_id").cast("string"))),
+        F.when(F.trim("email").contains("@"), F.nullif(local, F.lit(""))),
+        F.concat(F.lit("User"), F.col("id").cast("string")),
+    )
+    safe = F.translate(name, "<>&", "‹›＆")
+    return accounts.select(F.col("id").alias("user_id"), safe.alias("display_name"))

@@ -56,3 +56,12 @@ def test_scoped_network_covers_partner_descendants(spark, sf001):
     desc = {r["user_id"] for r in plans.partner_descendants(spark, sf001).select("user_id").collect()}
     assert desc <= scoped
     assert scoped <= {r["id"] for r in t.accounts.select("id").collect()}
+
+
+def test_proposed_links(spark):
+    # Made-up chain 1 <- 2 <- 3 (2 referred by 1, 3 by 2).
+    accounts = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, None)], "id long, referred_by_id long")
+    closure = ops.referral_closure(accounts)
+    proposed = spark.createDataFrame([(1, 3), (1, 1), (3, 4), (2, 1)], "user_id long, new_referrer_id long")
+    got = {(r[0], r[1]): r[2] for r in ops.proposed_link_cycles(proposed, closure).collect()}
+    assert got == {(1, 3): True, (1, 1): True, (3, 4): False, (2, 1): False}

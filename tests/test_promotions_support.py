@@ -99,3 +99,16 @@ def test_landing_funnel_totals(spark):
     assert out.filter("section = 'day'").count() == 31
     by_tariff = {r["key"]: r["created"] for r in out.filter("section = 'tariff'").collect()}
     assert by_tariff == {"Start": 2, "Unknown": 1}
+
+
+def test_display_names(spark):
+    from tallyline.operators import profiles
+
+    # Made-up accounts covering each fallback.
+    accounts = spark.createDataFrame(
+        [(1, "Ann", "Lee", "@ann", 5, "a@x.test"), (2, None, None, " @bob ", None, None), (3, None, None, None, 77, None),
+         (4, None, None, None, None, "carl@x.test"), (5, "", " ", None, None, "nomail"), (6, "<b>Tom & Co</b>", None, None, None, None)],
+        "id long, first_name string, last_name string, username string, telegram_id long, email string",
+    )
+    got = {r[0]: r[1] for r in profiles.display_names(accounts).collect()}
+    assert got == {1: "Ann Lee", 2: "bob", 3: "ID77", 4: "carl", 5: "User5", 6: "‹b›Tom ＆ Co‹/b›"}
