@@ -90,20 +90,68 @@ def text_match(query: str) -> Column:
     )
 
 
+SEARCH_SORTS = ("spent", "purchases", "balance", "activity", "traffic")
+
+
 def search_users(
-    accounts: DataFrame, subs: DataFrame, ledger: DataFrame, as_of: dt.datetime, query: str, status: str = "active"
+    accounts: DataFrame,
+    subs: DataFrame,
+    ledger: DataFrame,
+    as_of: dt.datetime,
+    query: str | None,
+    status: str | None = "active",
+    live_only: bool = True,
+    tariff_id: int | None = None,
+    promo_group_id: int | None = None,
+    campaign_id: int | None = None,
+    signups: DataFrame | None = None,
+    referrer_id: int | None = None,
+    sort: str = "spent",
 ) -> DataFrame:
-    """Admin user search: accounts of `status` with a live active subscription whose
-    text matches `query`, ranked by spending (nulls last), then newest, then id."""
-    live = subs.filter((F.col("status") == "active") & (F.col("end_date") > F.lit(as_of))).select(
-        F.col("user_id").alias("id")
-    )
-    hits = accounts.filter((F.col("status") == status) & text_match(query)).join(live, "id", "left_semi")
-    spent = ledger.filter(completed_of(settings.SUBPAY)).groupBy(F.col("user_id").alias("id")).agg(
-        F.sum(money()).alias("spent_kopeks")
+    """Admin user search with filters and a sort, numbered 1.. in order.
+
+    Filters (each optional): account status; holding a live active
+    subscription (on `tariff_id` when given); promo group; a sign-up through
+    `campaign_id` (needs `signups`); referrer; and `query`, found
+    case-insensitively in username, names or email, or equal to the Telegram
+    id when it is all digits. Sort by `spent` (subscription spending),
+    `purchases`, `balance`, `activity` (last activity) or `traffic` (used GB
+    over all subscriptions), descending with nulls last, then newest account,
+    then id.
+    """
+    if sort not in SEARCH_SORTS:
+        raise ValueError(f"sort must be one of {SEARCH_SORTS}")
+    hits = accounts
+    if status is not None:
+        hits = hits.filter(F.col("status") == status)
+    if query:
+        hits = hits.filter(text_match(query))
+    if promo_group_id is not None:
+        hits = hits.filter(F.col("promo_group_id") == promo_group_id)
+    if referrer_id is not None:
+        hits = hits.filter(F.col("referred_by_id") == referrer_id)
+    if live_only or tariff_id is not None:
+        live = subs.filter((F.col("status") == "active") & (F.col("end_date") > F.lit(as_of)))
+        if tariff_id is not None:
+            live = live.filter(F.col("tariff_id") == tariff_id)
+        hits = hits.join(live.select(F.col("user_id").alias("id")), "id", "left_semi")
+    if campaign_id is not None and signups is not None:
+        hits = hits.join(
+            signups.filter(F.col("campaign_id") == campaign_id).select(F.col("user_id").alias("id")), "id", "left_semi"
+        )
+    pays = ledger.filter(completed_of(settings.SUBPAY)).groupBy(F.col("user_id").alias("id")).agg(
+        F.sum(money()).alias("spent_kopeks"), F.count(F.lit(1)).alias("purchases")
     )
-    rows = hits.join(spent, "id", "left").select(F.col("id").alias("user_id"), "spent_kopeks", "created_at")
-    order = [F.col("spent_kopeks").desc_nulls_last(), F.col("created_at").desc(), F.col("user_id").desc()]
+    rows = hits.join(pays, "id", "left")
+    if sort == "traffic":
+        traffic = subs.groupBy(F.col("user_id").alias("id")).agg(F.sum("traffic_used_gb").alias("traffic_gb"))
+        rows = rows.join(traffic, "id", "left")
+    key = {
+        "spent": F.col("spent_kopeks"), "purchases": F.col("purchases"), "balance": F.col("balance_kopeks"),
+        "activity": F.col("last_activity"), "traffic": F.col("traffic_gb"),
+    }[sort]
+    rows = rows.select(F.col("id").alias("user_id"), "spent_kopeks", "created_at", key.alias("_sort"))
+    order = [F.col("_sort").desc_nulls_last(), F.col("created_at").desc(), F.col("user_id").desc()]
     return global_position(rows, order).select(F.col("position").cast("int").alias("position"), "user_id", "spent_kopeks")
 
 

@@ -75,3 +75,25 @@ def test_size_parsing_examples(spark):
     )
     got = [r[0] for r in df.select(uops.parse_size_bytes()).collect()]
     assert got == [1649267441664, 107374182400, 0, 0, 0, 512, 2048]
+
+
+def test_search_filters_and_sorts(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf001)
+    as_of = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    by_balance = props.search_users(t.accounts, t.subscriptions, t.ledger, as_of, None, sort="balance")
+    ids = [r["user_id"] for r in by_balance.orderBy("position").collect()]
+    balances = dict(t.accounts.select("id", "balance_kopeks").collect())
+    assert [balances[i] for i in ids] == sorted((balances[i] for i in ids), reverse=True)
+    on_tariff = props.search_users(t.accounts, t.subscriptions, t.ledger, as_of, None, tariff_id=2, sort="traffic")
+    live2 = t.subscriptions.filter((F.col("tariff_id") == 2) & (F.col("status") == "active") & (F.col("end_date") > F.lit(as_of)))
+    expected = live2.join(t.accounts.filter("status = 'active'").select(F.col("id").alias("user_id")), "user_id").select(
+        "user_id").distinct().count()
+    assert on_tariff.count() == expected
+    camp = props.search_users(t.accounts, t.subscriptions, t.ledger, as_of, None, status=None, live_only=False,
+                              campaign_id=1, signups=t.campaign_signups)
+    assert camp.count() == t.campaign_signups.filter("campaign_id = 1").join(
+        t.accounts.select(F.col("id").alias("user_id")), "user_id").select("user_id").distinct().count()
