@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.exprs import lit_ts
-from tallyline.operators.lifecycle import current_subscription
-from tallyline.operators.usage import dedup_panel_users, parse_expiry
+from tallyline.operators.lifecycle import CURRENT_SUBSCRIPTION_SQL, current_subscription
+from tallyline.operators.usage import DEDUP_PANEL_USERS_SQL, dedup_panel_users, parse_expiry
 
 END_DRIFT_US = 60 * 1_000_000
 USAGE_DRIFT_GB = 0.01
@@ -99,3 +99,52 @@ def reconcile_panel(polls: DataFrame, accounts: DataFrame, subs: DataFrame, as_o
         )
     )
     return decided.unionByName(orphans)
+
+
+def _reconcile_sql() -> str:
+    expiry = (
+        r"CASE WHEN regexp_matches(expire_at, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|\+00:00|\+00:00\+00:00)$') "
+        r"THEN CAST(regexp_extract(expire_at, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)', 1) || '+00' AS TIMESTAMPTZ) END"
+    )
+    return f"""
+WITH chosen AS ({DEDUP_PANEL_USERS_SQL}),
+latest AS (
+  SELECT uuid, arg_max_null(status, polled_at) AS panel_status, arg_max_null(expire_at, polled_at) AS expire_at,
+    arg_max_null(used_traffic_bytes, polled_at) AS used_bytes
+  FROM panel_polls GROUP BY uuid
+), panel AS (
+  SELECT c.telegram_id, c.uuid, l.panel_status, l.used_bytes, {expiry.replace('expire_at', 'l.expire_at')} AS panel_end
+  FROM chosen c JOIN latest l USING (uuid)
+), acc AS (SELECT telegram_id, MIN(id) AS user_id FROM accounts WHERE telegram_id IS NOT NULL GROUP BY 1),
+cur AS ({CURRENT_SUBSCRIPTION_SQL}),
+t AS (
+  SELECT p.*, a.user_id, c.subscription_id, s.status AS sub_status, s.end_date, s.traffic_used_gb, s.last_webhook_update_at,
+    p.used_bytes / 1073741824.0 AS used_gb
+  FROM panel p LEFT JOIN acc a USING (telegram_id) LEFT JOIN cur c ON c.user_id = a.user_id
+  LEFT JOIN subscriptions s ON s.id = c.subscription_id
+), f AS (
+  SELECT *,
+    panel_status = 'ACTIVE' AND panel_end IS NOT NULL AND abs(epoch_us(panel_end) - epoch_us(end_date)) > 60000000 AS end_moves,
+    COALESCE(abs(used_gb - COALESCE(traffic_used_gb, 0)) > 0.01, false) AS usage_moves,
+    panel_status IN ('LIMITED', 'DISABLED') AND sub_status <> lower(panel_status) AS status_moves,
+    COALESCE(last_webhook_update_at > TIMESTAMPTZ '2026-06-30 23:59:00+00' AND last_webhook_update_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00', false) AS stamped
+  FROM t
+), live AS (
+  SELECT DISTINCT user_id FROM subscriptions WHERE status IN ('active', 'trial') AND end_date > TIMESTAMPTZ '2026-07-01 00:00:00+00'
+)
+SELECT uuid, telegram_id, user_id, subscription_id,
+  CASE WHEN user_id IS NULL OR subscription_id IS NULL THEN 'create' WHEN stamped THEN 'keep'
+       WHEN end_moves OR usage_moves OR status_moves THEN 'update' ELSE 'keep' END AS action,
+  CASE WHEN end_moves THEN panel_end ELSE end_date END AS new_end_date,
+  CASE WHEN usage_moves THEN used_gb ELSE traffic_used_gb END AS new_traffic_used_gb,
+  CASE WHEN status_moves THEN lower(panel_status) ELSE sub_status END AS new_status
+FROM f
+UNION ALL
+SELECT NULL, a.telegram_id, a.id, c.subscription_id, 'deactivate', NULL, NULL, 'disabled'
+FROM accounts a LEFT JOIN cur c ON c.user_id = a.id
+WHERE a.panel_uuid IS NULL AND a.id IN (SELECT user_id FROM live)
+  AND (a.telegram_id IS NULL OR a.telegram_id NOT IN (SELECT telegram_id FROM panel))
+"""
+
+
+RECONCILE_PANEL_SQL = _reconcile_sql()

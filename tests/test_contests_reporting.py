@@ -52,3 +52,11 @@ def test_reconcile_actions_cover_panel_users(spark, sf001):
     assert acts <= {"create", "update", "deactivate", "keep"}
     tg = t.panel_polls.filter("telegram_id is not null").select("telegram_id").distinct().count()
     assert out.filter("action != 'deactivate'").count() == tg
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reconcile_matches_sql(spark, request, which):
+    from tallyline.operators import reconcile
+
+    root = request.getfixturevalue(which)
+    assert_same(operations.reconcile_panel(spark, root), duck(root), reconcile.RECONCILE_PANEL_SQL)
