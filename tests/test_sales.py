@@ -16,6 +16,7 @@ CASES = [
     (plans.tariff_stats, ops.TARIFF_STATS_SQL),
     (plans.period_comparison, ops.PERIOD_COMPARISON_SQL),
     (plans.list_ledger_page, ops.LIST_LEDGER_PAGE_SQL),
+    (plans.sales_summary, ops.SALES_SUMMARY_SQL),
 ]
 
 
