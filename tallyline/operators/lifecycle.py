@@ -447,3 +447,77 @@ def audience_segments(
     ).unionByName(
         sizes.select(F.lit("size").alias("section"), "segment", F.lit(None).cast("long").alias("user_id"), "size")
     )
+
+
+def _segments_sql() -> str:
+    now = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+    def ago(days: int) -> str:
+        return f"(TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL {days} DAY)"
+
+    def ahead(days: int) -> str:
+        return f"(TIMESTAMPTZ '2026-07-01 00:00:00+00' + INTERVAL {days} DAY)"
+
+    live = f"(s.status IN ('active','trial') AND s.end_date > {now})"
+    rules = [
+        ("all", "true"),
+        ("active", "COALESCE(paid_live, false)"),
+        ("trial", "COALESCE(trial_live, false)"),
+        ("no", "NOT COALESCE(live, false)"),
+        ("expiring", "COALESCE(ending_3d, false)"),
+        ("expiring_subscribers", "COALESCE(ending_7d, false)"),
+        ("expired", "NOT COALESCE(live, false) AND (COALESCE(any_ended, false) OR (live IS NULL AND has_had_paid_subscription))"),
+        ("active_zero", "COALESCE(paid_zero, false)"),
+        ("trial_zero", "COALESCE(trial_zero, false)"),
+        ("zero", "COALESCE(paid_zero, false) OR COALESCE(trial_zero, false)"),
+        ("canceled_subscribers", "COALESCE(any_disabled, false)"),
+        ("trial_ending", "COALESCE(trial_ending, false)"),
+        ("trial_expired", "NOT COALESCE(live, false) AND COALESCE(trial_ended, false)"),
+        ("traffic_limited_7d", "lim.user_id IS NOT NULL"),
+        ("low_balance", "balance_kopeks > 0 AND balance_kopeks < 10000"),
+        ("inactive_30d", f"last_activity IS NULL OR last_activity < {ago(30)}"),
+        ("inactive_60d", f"last_activity IS NULL OR last_activity < {ago(60)}"),
+        ("inactive_90d", f"last_activity IS NULL OR last_activity < {ago(90)}"),
+        ("signup_today", f"created_at >= {now}"),
+        ("signup_week", f"created_at >= {ago(7)}"),
+        ("signup_month", f"created_at >= {ago(30)}"),
+        ("active_today", f"COALESCE(last_activity >= {now}, false)"),
+        ("inactive_week", f"last_activity IS NULL OR last_activity < {ago(7)}"),
+        ("inactive_month", f"last_activity IS NULL OR last_activity < {ago(30)}"),
+        ("referrals", "referred_by_id IS NOT NULL"),
+        ("direct", "referred_by_id IS NULL"),
+    ]
+    members = "\n  UNION ALL ".join(f"SELECT '{n}' AS segment, user_id FROM t WHERE {c}" for n, c in rules)
+    return f"""
+WITH f AS (
+  SELECT s.user_id,
+    BOOL_OR({live}) AS live,
+    BOOL_OR({live} AND NOT s.is_trial) AS paid_live,
+    BOOL_OR({live} AND s.is_trial) AS trial_live,
+    BOOL_OR({live} AND s.end_date <= {ahead(3)}) AS ending_3d,
+    BOOL_OR({live} AND s.end_date <= {ahead(7)}) AS ending_7d,
+    BOOL_OR(s.status IN ('expired', 'disabled') OR s.end_date <= {now}) AS any_ended,
+    BOOL_OR({live} AND NOT s.is_trial AND COALESCE(s.traffic_used_gb, 0) <= 0) AS paid_zero,
+    BOOL_OR({live} AND s.is_trial AND COALESCE(s.traffic_used_gb, 0) <= 0) AS trial_zero,
+    BOOL_OR(s.status = 'disabled') AS any_disabled,
+    BOOL_OR({live} AND s.is_trial AND s.end_date <= {ahead(3)}) AS trial_ending,
+    BOOL_OR(s.is_trial AND s.end_date <= {now}) AS trial_ended,
+    list_sort(list_distinct(list(s.tariff_id) FILTER (WHERE {live} AND s.tariff_id IS NOT NULL))) AS live_tariffs
+  FROM subscriptions s GROUP BY s.user_id
+), lim AS (
+  SELECT DISTINCT s.user_id FROM panel_events e JOIN subscriptions s ON s.id = e.subscription_id
+  WHERE e.event_type = 'user.limited' AND e.occurred_at >= {ago(7)} AND e.occurred_at < {now}
+), t AS (
+  SELECT a.id AS user_id, a.balance_kopeks, a.has_had_paid_subscription, a.referred_by_id, a.created_at, a.last_activity,
+    f.* EXCLUDE (user_id), lim.user_id IS NOT NULL AS limited
+  FROM accounts a LEFT JOIN f ON f.user_id = a.id LEFT JOIN lim ON lim.user_id = a.id WHERE a.status = 'active'
+), m AS (
+  {members.replace("lim.user_id IS NOT NULL", "limited")}
+  UNION ALL SELECT 'tariff_' || CAST(x AS VARCHAR), user_id FROM (SELECT user_id, UNNEST(live_tariffs) AS x FROM t)
+)
+SELECT 'member' AS section, segment, user_id, NULL::BIGINT AS size FROM m
+UNION ALL SELECT 'size', segment, NULL::BIGINT, COUNT(*) FROM m GROUP BY segment
+"""
+
+
+AUDIENCE_SEGMENTS_SQL = _segments_sql()

@@ -14,6 +14,7 @@ CASES = [
     (plans.inactive_users, ops.INACTIVE_USERS_SQL),
     (plans.expiry_reminders, ops.EXPIRY_REMINDERS_SQL),
     (plans.winback_waves, ops.WINBACK_WAVES_SQL),
+    (plans.audience_segments, ops.AUDIENCE_SEGMENTS_SQL),
 ]
 
 
