@@ -140,3 +140,11 @@ def append_archive(archive: DataFrame | None, rows: DataFrame) -> DataFrame:
                         ["source_db", "source_table", "source_pk"], "left_anti")
     return keep.unionByName(rows)
 
+
+
+# The export's manifest and the restore's report: every row of each exported table.
+EXPORTED_TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in ("accounts", "subscriptions", "ledger", "tariffs", "promo_groups", "campaigns", "campaign_signups",
+              "referral_earnings")
+)
