@@ -350,3 +350,45 @@ def quote_classic_renewals(
     subtotal = F.col("period_part") + F.col("servers_part") + F.col("traffic_part") + F.col("devices_part")
     out = out.withColumn("subtotal", subtotal)
     return out.withColumn("total", discount(F.col("subtotal"), F.col("offer"))).drop("offer")
+
+
+PRIMARY_PROMO_GROUP_SQL = f"""
+WITH tier AS ({ASSIGN_SPEND_TIER_SQL}),
+mem AS (
+  SELECT id AS user_id, promo_group_id AS gid FROM accounts WHERE promo_group_id IS NOT NULL
+  UNION ALL SELECT user_id, group_id FROM tier
+), best AS (
+  SELECT m.user_id, arg_max(g.id, (g.priority, g.id)) AS best FROM mem m JOIN promo_groups g ON g.id = m.gid GROUP BY 1
+)
+SELECT a.id AS user_id, COALESCE(b.best, a.promo_group_id) AS group_id, b.best IS NOT NULL AS from_membership
+FROM accounts a LEFT JOIN best b ON b.user_id = a.id
+"""
+
+QUOTE_CLASSIC_RENEWALS_SQL = f"""
+WITH dg AS (SELECT MIN(id) AS id FROM promo_groups WHERE is_default),
+r AS (
+  SELECT s.id, s.traffic_limit_gb AS lim, s.device_limit AS dev,
+    COALESCE(g.period_discounts['30'], 0) AS gp, g.server_discount_percent AS sp, g.traffic_discount_percent AS tp,
+    g.device_discount_percent AS dp, COALESCE(g.apply_discounts_to_addons, false) AS addons,
+    COALESCE(CASE WHEN a.promo_offer_discount_expires_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' THEN a.promo_offer_discount_percent ELSE 0 END, 0) AS offer
+  FROM subscriptions s LEFT JOIN accounts a ON a.id = s.user_id
+  LEFT JOIN promo_groups g ON g.id = COALESCE(a.promo_group_id, (SELECT id FROM dg))
+  WHERE s.tariff_id IS NULL
+), p AS (
+  SELECT id, offer, {_sql_disc(str(CLASSIC_PERIOD_PRICES[30]), 'gp')} AS period_part,
+    {_sql_disc('0', 'sp')} AS servers_part,
+    CASE WHEN lim = 0 THEN {UNLIMITED_TRAFFIC_PRICE} ELSE {_price_case('lim')} END AS traffic,
+    GREATEST(0, dev - {DEFAULT_DEVICE_LIMIT}) * {PRICE_PER_DEVICE} AS devices, addons, tp, dp
+  FROM r
+), q AS (
+  SELECT id, offer, period_part, servers_part,
+    CASE WHEN addons THEN {_sql_disc('traffic', 'tp')} ELSE traffic END AS traffic_part,
+    CASE WHEN addons THEN {_sql_disc('devices', 'dp')} ELSE devices END AS devices_part
+  FROM p
+)
+SELECT id, CAST(period_part AS BIGINT) AS period_part, CAST(servers_part AS BIGINT) AS servers_part,
+  CAST(traffic_part AS BIGINT) AS traffic_part, CAST(devices_part AS BIGINT) AS devices_part,
+  CAST(period_part + servers_part + traffic_part + devices_part AS BIGINT) AS subtotal,
+  CAST({_sql_disc('(period_part + servers_part + traffic_part + devices_part)', 'offer')} AS BIGINT) AS total
+FROM q
+"""

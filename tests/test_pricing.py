@@ -14,6 +14,8 @@ CASES = [
     (plans.prorate_addons, ops.PRORATE_ADDONS_SQL),
     (plans.assign_spend_tier, ops.ASSIGN_SPEND_TIER_SQL),
     (plans.promo_group_sizes, ops.PROMO_GROUP_SIZES_SQL),
+    (plans.primary_promo_group, ops.PRIMARY_PROMO_GROUP_SQL),
+    (plans.quote_classic_renewals, ops.QUOTE_CLASSIC_RENEWALS_SQL),
 ]
 
 
