@@ -544,3 +544,23 @@ x AS (
 )
 SELECT * FROM x WHERE amount_kopeks <> 0
 """
+
+
+REFERRAL_BALANCE_SQL = """
+WITH e AS (SELECT user_id, SUM(amount_kopeks) AS earned, MIN(created_at) AS first_at FROM referral_earnings GROUP BY 1),
+m AS (
+  SELECT l.user_id,
+    COALESCE(SUM(amount_kopeks) FILTER (WHERE type = 'deposit' AND payment_method IS NOT NULL), 0) AS deposits,
+    ABS(COALESCE(SUM(amount_kopeks) FILTER (WHERE type IN ('subscription_payment', 'withdrawal')), 0)) AS spending,
+    ABS(COALESCE(SUM(amount_kopeks) FILTER (WHERE type IN ('subscription_payment', 'withdrawal') AND l.created_at >= e.first_at), 0)) AS since_first,
+    ABS(COALESCE(SUM(amount_kopeks) FILTER (WHERE type = 'withdrawal'), 0)) AS withdrawn
+  FROM ledger l JOIN e USING (user_id) WHERE l.is_completed GROUP BY 1
+), t AS (
+  SELECT e.user_id, CAST(e.earned AS BIGINT) AS earned_kopeks, CAST(COALESCE(m.deposits, 0) AS BIGINT) AS own_deposits_kopeks,
+    CAST(COALESCE(m.spending, 0) AS BIGINT) AS spending_kopeks, CAST(COALESCE(m.since_first, 0) AS BIGINT) AS spending_since_first_earning_kopeks,
+    CAST(COALESCE(m.withdrawn, 0) AS BIGINT) AS withdrawn_kopeks, CAST(0 AS BIGINT) AS pending_kopeks,
+    CAST(LEAST(COALESCE(a.balance_kopeks, 0), GREATEST(0, e.earned - COALESCE(m.withdrawn, 0))) AS BIGINT) AS available_kopeks
+  FROM e LEFT JOIN m USING (user_id) LEFT JOIN accounts a ON a.id = e.user_id
+)
+SELECT *, available_kopeks >= 100000 AS eligible FROM t
+"""

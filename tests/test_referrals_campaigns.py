@@ -21,6 +21,7 @@ CASES = [
     (rplans.invitee_activity, rops.INVITEE_ACTIVITY_SQL),
     (rplans.missing_referral_bonuses, rops.MISSING_REFERRAL_BONUSES_SQL),
     (rplans.withdrawal_risk, rops.WITHDRAWAL_RISK_SQL),
+    (rplans.referral_balance, rops.REFERRAL_BALANCE_SQL),
 ]
 
 
