@@ -660,3 +660,11 @@ def apply_adjustments(
         "subscriptions": next_subs.unionByName(grants.select(*subs.columns)),
         "accounts": next_accounts.select(*accounts.columns),
     }
+
+
+EXPIRE_ENTITLEMENTS_SQL = """
+SELECT 'personal_discount' AS kind, id AS target_id, CAST(promo_offer_discount_percent AS BIGINT) AS amount,
+  NULL::TIMESTAMPTZ AS next_reset
+FROM accounts
+WHERE promo_offer_discount_percent > 0 AND promo_offer_discount_expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+"""

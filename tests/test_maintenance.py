@@ -16,6 +16,7 @@ CASES = [
     (plans.apply_retention, ops.APPLY_RETENTION_SQL),
     (plans.erase_users, ops.ERASE_USERS_SQL),
     (plans.daily_billing_run, ops.DAILY_BILLING_RUN_SQL),
+    (plans.expire_entitlements, ops.EXPIRE_ENTITLEMENTS_SQL),
 ]
 
 
