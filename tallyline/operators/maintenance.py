@@ -668,3 +668,15 @@ SELECT 'personal_discount' AS kind, id AS target_id, CAST(promo_offer_discount_p
 FROM accounts
 WHERE promo_offer_discount_percent > 0 AND promo_offer_discount_expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
 """
+
+
+MERGE_ACCOUNTS_SQL = """
+WITH k AS (
+  SELECT id, balance_kopeks, lower(regexp_replace(trim(username), '^@', '')) AS k FROM accounts
+  WHERE username IS NOT NULL AND status <> 'deleted'
+), g AS (SELECT k, MIN(id) AS primary_id, SUM(balance_kopeks) AS total FROM k WHERE k <> '' GROUP BY k)
+SELECT g.primary_id, k.id AS secondary_id,
+  CAST(a.balance_kopeks + (g.total - pb.balance_kopeks) AS BIGINT) AS primary_balance
+FROM k JOIN g USING (k) JOIN accounts a ON a.id = g.primary_id JOIN k pb ON pb.id = g.primary_id
+WHERE k.id <> g.primary_id
+"""
