@@ -9,10 +9,11 @@ computed from the exact remaining masses, so the probabilities after each
 context add up to one.
 
 The tables are larger than memory, so documents don't look words up in them.
-Instead documents are encoded in chunks, each chunk lists its distinct words
-and pairs once, and one shuffle by word or pair counts all occurrences and
-sends the counts back to the chunks that asked. There the documents are scored
-token by token.
+Documents are encoded in chunks of about a million tokens instead. Each chunk
+lists its distinct words and pairs once, as sorted 64-bit hashes, and sends
+each range of hashes to the task that counts it. The answer is just the counts
+in the order of the list, mostly ones and zeros that pack well. There is no
+row per word, and a frequent word is listed once a chunk like any other.
 """
 
 from __future__ import annotations
@@ -22,39 +23,60 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import id_bucket, read, stored
 
 CHUNK_TOKENS = 1_000_000
+# Hashes are dealt out to tasks in ranges of about so many tokens' worth.
+RANGE_TOKENS = 2_000_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 SMOOTHING = 0.1
 # The token after the last word of a document, also the context of the first; no word contains white space.
 END = b"\n"
+WORDS, PAIRS, BACKOFF = 1, 2, 3
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values as compressed bytes, the first byte of all values first, so that leading zeros vanish."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def encode_chunks(docs: DataFrame, training: Column) -> DataFrame:
     """The documents as arrays of word numbers, in chunks of about a million tokens.
 
     A row has the chunk's doc ids (as text), which of them are for training,
-    their lengths in tokens, the hashes of its distinct words, and the number
-    of each token's word. A document is never split.
+    their lengths in tokens, the sorted hashes of its distinct words, and the
+    place of each token's word among those. A document is never split.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk, ids, train, lengths, codes, numbers = TaskContext.get().partitionId() << 24, [], [], [], [], {}
 
         def row() -> pd.DataFrame:
-            return pd.DataFrame(
-                {"chunk": [chunk], "ids": [ids], "train": [train], "lengths": [lengths], "words": [[_hash(w) for w in numbers]], "codes": [np.array(codes, np.int32)]}
-            )
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            order = np.argsort(hashes)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            packed = {"words": [_pack_sorted(hashes[order])], "codes": [_pack(place[np.array(codes, np.int64)])]}
+            return pd.DataFrame({"chunk": [chunk], "ids": [ids], "train": [train], "lengths": [lengths]} | packed)
 
         for batch in batches:
             for doc_id, good, text in zip(batch["id"], batch["train"], batch["text"], strict=True):
@@ -71,40 +93,82 @@ def encode_chunks(docs: DataFrame, training: Column) -> DataFrame:
             yield row()
 
     rows = docs.select(F.col("doc_id").cast("string").alias("id"), F.coalesce(training, F.lit(False)).alias("train"), "text")
-    return rows.mapInPandas(encode, "chunk long, ids array<string>, train array<boolean>, lengths array<int>, words array<long>, codes array<int>")
+    return rows.mapInPandas(encode, "chunk long, ids array<string>, train array<boolean>, lengths array<int>, words binary, codes binary")
 
 
-def _contexts(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The word number before each token; documents begin after an end."""
-    before = np.roll(codes, 1)
-    before[np.cumsum(lengths) - lengths] = codes[-1]
-    return before
+class Chunk:
+    """An encoded chunk: its words and pairs in the order of their hashes, and where each token finds them."""
 
+    def __init__(self, row: pd.Series):
+        self.ids, self.lengths = row["ids"], np.asarray(row["lengths"], np.int64)
+        self.words, self.codes = _unpack_sorted(row["words"]), _unpack(row["codes"])
+        self.train = np.repeat(np.asarray(row["train"], float), self.lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.before = np.roll(self.codes, 1)
+        self.before[self.starts] = self.codes[-1]  # documents begin after an end
 
-def count_grams(chunks: DataFrame) -> DataFrame:
-    """(grams, chunk, context, word, count, first): training counts of each chunk's words and pairs.
+    def list_pairs(self) -> None:
+        hashes = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.codes]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        self.pairs, at, self.pair_codes = np.unique(hashes, return_index=True, return_inverse=True)
+        self.pair_context, self.pair_word = self.before[at], self.codes[at]
 
-    grams is 1 for single words, whose context is 0, and 2 for pairs. Words
-    never seen and pairs seen less than twice in training are left out. first
-    marks one row of each word or pair. A chunk lists a word or pair once, so
-    even the most frequent has no more rows than there are chunks.
-    """
 
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def ask(chunks: DataFrame, bits: int, kinds: tuple[int, ...]) -> DataFrame:
+    """(kind, part, chunk, keys, seen): each chunk's words or pairs by range of hashes, with their counts in training."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                words, codes, lengths = np.asarray(row.words, np.int64), np.asarray(row.codes, np.int64), np.asarray(row.lengths)
-                train = np.repeat(np.asarray(row.train, float), lengths)
-                seen = np.bincount(codes, train, len(words)).astype(np.int64)
-                yield pd.DataFrame({"chunk": row.chunk, "context": 0, "word": words, "seen": seen, "grams": 1})
-                pairs, which = np.unique(_contexts(codes, lengths) * len(words) + codes, return_inverse=True)
-                seen = np.bincount(which, train, len(pairs)).astype(np.int64)
-                yield pd.DataFrame({"chunk": row.chunk, "context": words[pairs // len(words)], "word": words[pairs % len(words)], "seen": seen, "grams": 2})
+            for _, row in batch.iterrows():
+                chunk = Chunk(row)
+                lists = {WORDS: (chunk.words, chunk.codes)}
+                if PAIRS in kinds:
+                    chunk.list_pairs()
+                    lists[PAIRS] = chunk.pairs, chunk.pair_codes
+                rows = []
+                for kind in kinds:
+                    keys, codes = lists[kind]
+                    seen = np.bincount(codes, chunk.train, len(keys)).astype(np.int64)
+                    ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), side="right")
+                    for part, (low, high) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+                        if low < high:
+                            rows.append((kind, part, row["chunk"], _pack_sorted(keys[low:high]), _pack(seen[low:high])))
+                yield pd.DataFrame(rows, columns=["kind", "part", "chunk", "keys", "seen"])
+
+    return chunks.mapInPandas(listed, "kind int, part long, chunk long, keys binary, seen binary")
+
+
+def count_keys(asked: DataFrame) -> DataFrame:
+    """(kind, part, chunk, counts, tally): the answers to `ask`, in the order of its keys.
+
+    A count is that of all training documents; it is negative in all chunks
+    but one, which answers for the word or pair. Pairs seen once count 0. tally
+    has how many words or pairs of the range were seen 0, 1, 2 ... times and,
+    after those, their tokens.
+    """
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        lists = [_unpack_sorted(k) for k in rows["keys"]]
+        seen = np.concatenate([_unpack(s) for s in rows["seen"]])
+        keys = np.concatenate(lists)
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        totals = np.add.reduceat(seen[order], first)
+        totals[totals < rows["kind"].iloc[0]] = 0
+        counts = np.empty(len(keys), np.int64)
+        counts[order] = -np.repeat(totals, np.diff(first, append=len(keys)))
+        counts[order[first]] = totals
+        size = np.minimum(totals, DISCOUNTED + 1)
+        tally = [*np.bincount(size, minlength=DISCOUNTED + 2), *np.bincount(size, totals, DISCOUNTED + 2).astype(np.int64)]
+        blocks = np.split(counts, np.cumsum([len(k) for k in lists])[:-1])
+        return rows[["kind", "part", "chunk"]].assign(counts=[_pack(b) for b in blocks], tally=[tally] + [None] * (len(rows) - 1))
+
+    return asked.groupBy("kind", "part").applyInPandas(count, "kind int, part long, chunk long, counts binary, tally array<long>")
+
 
-    same = Window.partitionBy("grams", "context", "word")
-    listed = chunks.mapInPandas(grams, "grams int, chunk long, context long, word long, seen long")
-    counted = listed.withColumn("count", F.sum("seen").over(same)).where("count >= grams")
-    return counted.select("grams", "chunk", "context", "word", "count", (F.col("chunk") == F.min("chunk").over(same)).alias("first"))
+def _answers(blocks: pd.DataFrame, kind: int, dtype: type = np.int64) -> np.ndarray:
+    return np.concatenate([_unpack(b, dtype) for b in blocks[blocks["kind"] == kind].sort_values("part")["counts"]])
 
 
 def good_turing(counts: dict[int, int], least: int) -> list[float]:
@@ -122,9 +186,57 @@ def good_turing(counts: dict[int, int], least: int) -> list[float]:
     return factors
 
 
-def _discounted(count: Column, factors: list[float]) -> Column:
-    table = F.array(*map(F.lit, factors))
-    return count * F.get(table, F.least(count, F.lit(DISCOUNTED + 1)).cast("int"))
+class Model:
+    """The discount factors and totals of a model; its tables stay distributed."""
+
+    def __init__(self, tallies: dict[int, list[int]]):
+        half = DISCOUNTED + 2
+        singles, doubles = (tallies.get(kind, [0] * 2 * half) for kind in (WORDS, PAIRS))
+        self.total, self.distinct = sum(singles[half:]), sum(singles[1:half])
+        self.word_factors = np.array(good_turing(dict(enumerate(singles[:half])), 1))
+        self.pair_factors = np.array(good_turing(dict(enumerate(doubles[:half])), 2))
+        # One token is set aside, so that unknown words have some probability even if nothing is discounted.
+        self.unknown = 1 - float(np.dot(self.word_factors, singles[half:])) / (self.total + 1)
+
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
+        """Of words seen so often; 0 for unknown ones."""
+        return counts * self.word_factors[np.minimum(counts, DISCOUNTED + 1)] / (self.total + 1)
+
+    def pair_mass(self, counts: np.ndarray) -> np.ndarray:
+        """Discounted counts of pairs; over the context's count plus one they are probabilities."""
+        return counts * self.pair_factors[np.minimum(counts, DISCOUNTED + 1)]
+
+
+def backoff_weights(chunks: DataFrame, counts: DataFrame, model: Model, bits: int) -> DataFrame:
+    """(kind, part, chunk, counts): log10 backoff weight of each chunk's words as contexts, in the order of `ask`."""
+
+    def masses(encoded: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        chunk = Chunk(encoded.iloc[0])
+        chunk.list_pairs()
+        word_counts, pair_counts = np.abs(_answers(blocks, WORDS)), _answers(blocks, PAIRS)
+        own = np.flatnonzero(pair_counts > 0)
+        context, size = chunk.pair_context[own], len(chunk.words)
+        pair_mass = np.bincount(context, model.pair_mass(pair_counts[own]), size)
+        word_mass = np.bincount(context, model.word_probability(word_counts[chunk.pair_word[own]]), size)
+        some = np.unique(context)
+        return pd.DataFrame({"word": chunk.words[some].view(np.int64), "seen": word_counts[some], "pair_mass": pair_mass[some], "word_mass": word_mass[some]})
+
+    def weigh(asked: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        keys, order = weights["word"].to_numpy().view(np.uint64), np.argsort(weights["word"].to_numpy().view(np.uint64))
+        keys, logs = np.append(keys[order], np.uint64(0)), np.append(weights["weight"].to_numpy(float)[order], 0.0)
+        found = []
+        for data in asked["keys"]:
+            wanted = _unpack_sorted(data)
+            at = np.searchsorted(keys[:-1], wanted)
+            found.append(_pack(np.where(keys[at] == wanted, logs[at], 0.0)))
+        return asked[["part", "chunk"]].assign(kind=BACKOFF, counts=found)
+
+    shares = chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(masses, "word long, seen long, pair_mass double, word_mass double")
+    summed = shares.groupBy("word").agg(F.max("seen").alias("seen"), F.sum("pair_mass").alias("pair_mass"), F.sum("word_mass").alias("word_mass"))
+    weight = F.log10((1 - F.col("pair_mass") / (F.col("seen") + 1)) / (1 - F.col("word_mass")))
+    weights = summed.select(F.shiftrightunsigned("word", 64 - bits).alias("part"), "word", weight.alias("weight"))
+    asked = ask(chunks, bits, (WORDS,))
+    return asked.groupBy("part").cogroup(weights.groupBy("part")).applyInPandas(weigh, "kind int, part long, chunk long, counts binary")
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -137,60 +249,31 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     is of the unknown class, which then has probability one.
     """
     chunks = stored(encode_chunks(docs, training), "language-model-chunks")
-    grams = stored(count_grams(chunks), "language-model-grams", partition_by="grams")
-    once = grams.where("first").groupBy("grams", F.least("count", F.lit(DISCOUNTED + 1)).alias("r")).agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total")).collect()
-    single, double = ({r["r"]: r["n"] for r in once if r["grams"] == g} for g in (1, 2))
-    total, distinct = sum(r["total"] for r in once if r["grams"] == 1), sum(single.values())
-    word_factors, pair_factors = good_turing(single, 1), good_turing(double, 2)
-    known = sum(r["total"] * word_factors[r["r"]] for r in once if r["grams"] == 1) / (total + 1)
-
-    # Backoff weights, for contexts that have pairs of their own; for others the weight is one.
-    words = grams.where("grams = 1")
-    vocabulary = words.where("first").select("word", F.col("count").alias("word_count"))
-    pairs = grams.where("grams = 2 and first").select("context", "word", "count").join(vocabulary, "word")
-    taken = pairs.groupBy("context").agg(
-        F.sum(_discounted(F.col("count"), pair_factors)).alias("pair_mass"), (F.sum(_discounted(F.col("word_count"), word_factors)) / (total + 1)).alias("word_mass")
-    )
-    contexts = taken.join(vocabulary.withColumnRenamed("word", "context"), "context")
-    weight = F.log10((1 - F.col("pair_mass") / (F.col("word_count") + 1)) / (1 - F.col("word_mass")))
-    backoff = contexts.select(F.col("context").alias("word"), weight.alias("backoff"))
-
-    found = words.join(backoff, "word", "left").select("chunk", "context", "word", "count", F.coalesce("backoff", F.lit(0.0)).alias("backoff"), "grams")
-    found = found.union(grams.where("grams = 2").select("chunk", "context", "word", "count", F.lit(0.0), "grams"))
-
-    def score(encoded: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        if not len(encoded):
-            return pd.DataFrame(columns=["id", "n_tokens", "n_known", "base_score", "score"])
-        row = encoded.iloc[0]
-        words, codes, lengths = np.asarray(row["words"], np.int64), np.asarray(row["codes"], np.int64), np.asarray(row["lengths"])
-        order = np.argsort(words)
-        number = lambda hashes: order[np.searchsorted(words, hashes, sorter=order)]
-        ones, twos = counts[counts["grams"] == 1], counts[counts["grams"] == 2]
-        seen, weights = np.zeros(len(words), np.int64), np.zeros(len(words))
-        at = number(ones["word"].to_numpy())
-        seen[at], weights[at] = ones["count"], ones["backoff"]
-
-        factors = np.array(word_factors)[np.minimum(seen, DISCOUNTED + 1)]
-        alone = np.log10(np.where(seen > 0, seen * factors / (total + 1), 1 - known))
-        before = _contexts(codes, lengths)
-        result = weights[before] + alone[codes]
-        if len(twos):
-            keys = number(twos["context"].to_numpy()) * len(words) + number(twos["word"].to_numpy())
-            order2 = np.argsort(keys)
-            keys, pair_counts = keys[order2], twos["count"].to_numpy()[order2]
-            wanted = before * len(words) + codes
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            has = keys[place] == wanted
-            count = pair_counts[place][has]
-            result[has] = np.log10(count * np.array(pair_factors)[np.minimum(count, DISCOUNTED + 1)] / (seen[before[has]] + 1))
-        base = np.log10((seen[codes] + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-        starts = np.cumsum(lengths) - lengths
-        sums = {"n_known": (seen[codes] > 0).astype(np.int64), "base_score": base, "score": result}
-        return pd.DataFrame({"id": row["ids"], "n_tokens": lengths} | {name: np.add.reduceat(values, starts) for name, values in sums.items()})
-
-    scored = chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(score, "id string, n_tokens long, n_known long, base_score double, score double")
+    tokens = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    bits = max(4, (tokens // RANGE_TOKENS).bit_length())
+    answered = stored(count_keys(ask(chunks, bits, (WORDS, PAIRS))), "language-model-counts", partition_by="kind")
+    places = answered.where("tally is not null").select("kind", F.posexplode("tally")).groupBy("kind", "pos").agg(F.sum("col").alias("n"))
+    tallies: dict[int, list[int]] = {}
+    for r in places.orderBy("kind", "pos").collect():
+        tallies.setdefault(r["kind"], []).append(r["n"])
+    model = Model(tallies)
+    counts = answered.select("kind", "part", "chunk", "counts")
+
+    def score(encoded: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        chunk = Chunk(encoded.iloc[0])
+        chunk.list_pairs()
+        seen, pairs, weights = np.abs(_answers(blocks, WORDS)), np.abs(_answers(blocks, PAIRS)), _answers(blocks, BACKOFF, np.float64)
+        alone = np.log10(np.where(seen > 0, model.word_probability(seen), model.unknown))
+        backed_off = weights[chunk.pair_context] + alone[chunk.pair_word]
+        own = np.log10(np.maximum(model.pair_mass(pairs), 1e-300) / (seen[chunk.pair_context] + 1))
+        base = np.log10((seen + SMOOTHING) / (model.total + SMOOTHING * (model.distinct + 1)))
+        sums = {"n_known": (seen > 0).astype(np.int64)[chunk.codes], "base_score": base[chunk.codes], "score": np.where(pairs > 0, own, backed_off)[chunk.pair_codes]}
+        return pd.DataFrame({"id": chunk.ids, "n_tokens": chunk.lengths} | {name: np.add.reduceat(values, chunk.starts) for name, values in sums.items()})
+
+    answers = counts.union(backoff_weights(chunks, counts, model, bits).select(counts.columns))
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, "id string, n_tokens long, n_known long, base_score double, score double")
     doc_id = F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
-    return scored.select(doc_id, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select(doc_id, "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model(spark: SparkSession, root: str) -> DataFrame:

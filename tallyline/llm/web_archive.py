@@ -139,7 +139,9 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"])
 
     placed = paths.mapInPandas(ranges, "path string, start long, sizes array<long>")
-    spread = placed.repartition(F.xxhash64("path", "start"))
+    # A number of partitions of its own keeps the short list of ranges from being read by one task.
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = placed.repartition(tasks, "path", "start")
     return spread.mapInPandas(records, "page_id string, url string, record_type string, payload_digest string, payload_bytes long, refers_to string, payload binary")
 
 
