@@ -110,6 +110,8 @@ class Chunk:
     def list_pairs(self) -> None:
         hashes = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.codes]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        # 56 bits tell pairs apart: of a million million pairs, one in 70,000 would share its hash.
+        hashes &= ~np.uint64(0xFF)
         self.pairs, at, self.pair_codes = np.unique(hashes, return_index=True, return_inverse=True)
         self.pair_context, self.pair_word = self.before[at], self.codes[at]
 
@@ -235,7 +237,7 @@ def backoff_weights(chunks: DataFrame, counts: DataFrame, model: Model, bits: in
     summed = shares.groupBy("word").agg(F.max("seen").alias("seen"), F.sum("pair_mass").alias("pair_mass"), F.sum("word_mass").alias("word_mass"))
     weight = F.log10((1 - F.col("pair_mass") / (F.col("seen") + 1)) / (1 - F.col("word_mass")))
     weights = summed.select(F.shiftrightunsigned("word", 64 - bits).alias("part"), "word", weight.alias("weight"))
-    asked = ask(chunks, bits, (WORDS,))
+    asked = ask(chunks, bits, (WORDS,)).select("part", "chunk", "keys")
     return asked.groupBy("part").cogroup(weights.groupBy("part")).applyInPandas(weigh, "kind int, part long, chunk long, counts binary")
 
 

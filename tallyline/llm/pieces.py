@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from itertools import chain
+from math import inf, log
 
 import numpy as np
 import pandas as pd
@@ -25,112 +28,176 @@ from tallyline.llm.corpus import read
 MARKER = "▁"
 # What a character without a piece costs beside the rarest piece.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
+# Encoded words are kept until there are so many, and texts are encoded in blocks of about so many characters.
+KNOWN_WORDS = 300_000
+BLOCK_CHARS = 1_000_000
+LONG_WORD = 64
 # Pieces have markers at their start only, so a new word begins at each marker after another character.
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 
 
+# Bytes of a UTF-8 character by its first byte.
+_WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
+
+
 class Trie:
-    """A double-array trie over byte strings.
+    """A double-array trie over byte strings, each with an id and a score.
 
-    The child of state s for byte b is t = base[s] + b + 1 if check[t] == s. A
-    string's end is the child for code 0, whose base holds its value.
+    The child of state s for byte b is t = base[s] + b if check[t] == s. States
+    where a string ends hold its id and score; the others hold minus infinity.
     """
 
-    def __init__(self, values: dict[bytes, int]):
-        keys = sorted(values)
+    def __init__(self, strings: dict[bytes, tuple[int, float]]):
+        keys = sorted(strings)
         self.base, self.check = [0] * 1024, [-1] * 1024
+        self.ids, self.scores = {}, {}
         self.check[0] = 0
-        free, todo = 1, [(0, 0, len(keys), 0)]  # state, first and last key below it, depth
+        # State, first and last key below it, and depth. From slot 256 on, any byte can reach the first free slot.
+        free, todo = 256, [(0, 0, len(keys), 0)]
         while todo:
             state, low, high, depth = todo.pop()
-            children, at = [], low
-            while at < high:
-                code = keys[at][depth] + 1 if len(keys[at]) > depth else 0
-                end = at + 1
-                while end < high and code and keys[end][depth] + 1 == code:
+            if low < high and len(keys[low]) == depth:
+                self.ids[state], self.scores[state] = strings[keys[low]]
+                low += 1
+            children = []
+            while low < high:
+                byte, end = keys[low][depth], low + 1
+                while end < high and keys[end][depth] == byte:
                     end += 1
-                children.append((code, at, end))
-                at = end
+                children.append((byte, low, end))
+                low = end
+            if not children:
+                continue
             while free < len(self.check) and self.check[free] != -1:
                 free += 1
-            base = max(1, free - children[0][0])
+            base = free - children[0][0]
             while True:
-                if base + 257 > len(self.check):
+                if base + 256 > len(self.check):
                     self.base += [0] * len(self.base)
                     self.check += [-1] * len(self.check)
-                if all(self.check[base + code] == -1 for code, _, _ in children):
+                if all(self.check[base + byte] == -1 for byte, _, _ in children):
                     break
                 base += 1
             self.base[state] = base
-            for code, low, high in children:
-                self.check[base + code] = state
-                if code:
-                    todo.append((base + code, low, high, depth + 1))
-                else:
-                    self.base[base] = values[keys[low]]
-        # A lookup adds up to 256 to any base, piece ids included, and must stay within the arrays.
-        room = max(self.base) + 257 - len(self.check)
-        self.base += [0] * room
-        self.check += [-1] * room
-
+            for byte, low, end in children:
+                self.check[base + byte] = state
+                todo.append((base + byte, low, end, depth + 1))
+        # A lookup adds up to 255 to any base and must stay within the arrays.
+        self.base += [0] * 256
+        self.check += [-1] * 256
+        self.gain = [self.scores.get(state, -inf) for state in range(len(self.check))]
 
 
 @dataclass
 class PieceModel:
-    """A trie of piece ids, the log score of each, the bytes it stands for, and the ids of the 256 byte pieces."""
+    """A trie of pieces, the bytes each piece id stands for, and the ids of the 256 byte pieces."""
 
     trie: Trie
-    scores: list[float]
     texts: list[bytes]
     byte_ids: list[int]
 
     def __post_init__(self) -> None:
-        self.unknown = min(self.scores) - UNKNOWN_PENALTY
-
-    def encode(self, text: str | None, cache: dict[str, list[int]] | None = None) -> list[int]:
-        """Piece ids of a text; none for an empty one. `cache` keeps words between calls."""
-        if not text:
+        self.unknown = min(self.trie.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.arrays = np.array(self.trie.base, np.int32), np.array(self.trie.check, np.int32), np.array(self.trie.gain)
+
+    def encode(self, texts: list[str], known: dict[str, bytes] | None = None) -> list[np.ndarray]:
+        """Piece ids of each text; none for an empty one. `known` keeps encoded words between calls."""
+        known = {} if known is None else known
+        words = [_WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list(set(chain.from_iterable(words)).difference(known))
+        known.update(zip(new, self.encode_words([w.encode() for w in new]), strict=True))
+        return [np.frombuffer(b"".join(map(known.__getitem__, ws)), np.int32) for ws in words]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The best pieces of each word, as bytes of 32-bit ids."""
+        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
+        found = dict(zip(short, self._best_of_all([words[i] for i in short]), strict=True))
+        return [array("i", found[i] if i in found else self.best_pieces(w)).tobytes() for i, w in enumerate(words)]
+
+    def _best_of_all(self, words: list[bytes]) -> list[list[int]]:
+        """`best_pieces` of many short words, one position of all words at a time."""
+        if not words:
             return []
-        cache = {} if cache is None else cache
-        ids: list[int] = []
-        for word in _WORD.findall(MARKER + text.replace(" ", MARKER)):
-            found = cache.get(word)
-            if found is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                found = cache[word] = self._best(word.encode())
-            ids += found
-        return ids
-
-    def _best(self, data: bytes) -> list[int]:
-        size, scores, base, check = len(data), self.scores, self.trie.base, self.trie.check
-        best, came = [-float("inf")] * (size + 1), [(0, -1)] * (size + 1)
+        base, check, gain = self.arrays
+        data = np.frombuffer(b"\0".join(words) + b"\0", np.uint8).astype(np.int32)  # no piece holds a zero byte
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        firsts = np.cumsum(sizes + 1) - sizes - 1
+        best, starts, states = np.full(len(data), -inf), np.zeros(len(data), np.int64), np.full(len(data), -1)
+        best[firsts] = 0.0
+
+        def improve(ends: np.ndarray, scores: np.ndarray, begun: np.ndarray, state: np.ndarray | int) -> None:
+            better = scores > best[ends]
+            at = ends[better]
+            best[at], starts[at] = scores[better], begun[better]
+            states[at] = state if isinstance(state, int) else state[better]
+
+        for offset in range(int(sizes.max())):
+            begun = firsts[sizes > offset] + offset
+            begun = begun[data[begun] & 0xC0 != 0x80]  # characters begin here
+            character, reached = begun + _WIDTHS[data[begun]], best[begun]
+            at, origin, score, state = begun, begun, reached, np.zeros(len(begun), np.int64)
+            while len(at):
+                following = base[state] + data[at]
+                on = np.flatnonzero(check[following] == state)
+                at, origin, score, state = at[on] + 1, origin[on], score[on], following[on]
+                improve(at, score + gain[state], origin, state)
+            improve(character, reached + self.unknown, begun, -1)
+        flat, places, reached_by, raw = [], (firsts + sizes).tolist(), (starts.tolist(), states.tolist()), data.tolist()
+        for first, end in zip(firsts.tolist(), places, strict=True):
+            ids: list[int] = []
+            while end > first:
+                start, state = reached_by[0][end], reached_by[1][end]
+                ids += [self.trie.ids[state]] if state >= 0 else [self.byte_ids[b] for b in reversed(raw[start:end])]
+                end = start
+            flat.append(ids[::-1])
+        return flat
+
+    def best_pieces(self, data: bytes) -> list[int]:
+        """The ids with the highest sum of scores for a word."""
+        size, base, check, gain = len(data), self.trie.base, self.trie.check, self.trie.gain
+        best, starts, states = [-inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         best[0], start = 0.0, 0
         while start < size:
-            first, reached = data[start], best[start]
-            character = start + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
-            covered, state, at = False, 0, start
-            while at < size and check[following := base[state] + data[at] + 1] == state:
+            reached, state, at = best[start], 0, start
+            following = base[0] + data[at]
+            while check[following] == state:
                 state, at = following, at + 1
-                if check[end := base[state]] == state:
-                    piece = base[end]
-                    covered = covered or at == character
-                    if (score := reached + scores[piece]) > best[at]:
-                        best[at], came[at] = score, (start, piece)
-            if not covered and (score := reached + self.unknown) > best[character]:
-                best[character], came[character] = score, (start, -1)
+                if (score := reached + gain[state]) > best[at]:
+                    best[at], starts[at], states[at] = score, start, state
+                if at == size:
+                    break
+                following = base[state] + data[at]
+            first = data[start]
+            character = start + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
+            # Any piece for the character would have scored more than this.
+            if (score := reached + self.unknown) > best[character]:
+                best[character], starts[character], states[character] = score, start, -1
             start = character
         ids: list[int] = []
         while size:
-            start, piece = came[size]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[start:size])]
+            start, state = starts[size], states[size]
+            ids += [self.trie.ids[state]] if state >= 0 else [self.byte_ids[b] for b in reversed(data[start:size])]
             size = start
         return ids[::-1]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace").replace(MARKER, " ").removeprefix(" ")
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").replace(MARKER, " ").removeprefix(" ")
+
+
+def blocks(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about BLOCK_CHARS characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def load_pieces(path: str) -> PieceModel:
@@ -141,17 +208,16 @@ def load_pieces(path: str) -> PieceModel:
     of the rank (Zipf's law), so ranks are turned into those.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    values, scores, texts, byte_ids = {}, [], [], [0] * 256
+    strings, texts, byte_ids = {}, [], [0] * 256
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
-        scores.append(-log(2 - model.get_score(i)))
         texts.append(piece.encode())
         if model.is_byte(i):
             byte_ids[int(piece[3:5], 16)] = i
             texts[i] = bytes([int(piece[3:5], 16)])
-        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-            values[piece.encode()] = i
-    return PieceModel(Trie(values), scores, texts, byte_ids)
+        elif "\0" not in piece and not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            strings[piece.encode()] = i, -log(2 - model.get_score(i))
+    return PieceModel(Trie(strings), texts, byte_ids)
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -162,14 +228,16 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     marker character itself does not come back as it was.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
-    cache: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
     @F.pandas_udf("pieces array<int>, exact boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        pieces = [model.encode(t, cache) for t in texts]
-        exact = [model.decode(p) == (t or "") for p, t in zip(pieces, texts, strict=True)]
-        return pd.DataFrame({"pieces": [np.array(p, np.int32) for p in pieces], "exact": exact})
+        model, pieces, exact = shared.value, [], []
+        for block in blocks([t or "" for t in texts]):
+            found = model.encode(block, known)
+            pieces += found
+            exact += [model.decode(p) == t for p, t in zip(found, block, strict=True)]
+        return pd.DataFrame({"pieces": pieces, "exact": exact})
 
     encoded = docs.select("doc_id", encode("text").alias("e"))
     return encoded.select("doc_id", "e.pieces", F.size("e.pieces").cast("long").alias("n_pieces"), "e.exact")
