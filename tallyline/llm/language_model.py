@@ -143,8 +143,8 @@ def ask(chunks: DataFrame, bits: int, kinds: tuple[int, ...]) -> DataFrame:
 def count_keys(asked: DataFrame) -> DataFrame:
     """(kind, part, chunk, counts, tally): the answers to `ask`, in the order of its keys.
 
-    A count is that of all training documents; it is negative in all chunks
-    but one, which answers for the word or pair. Pairs seen once count 0. tally
+    A count is that of all training documents, doubled; in all chunks but one,
+    which answers for the word or pair, it is one more. Pairs seen once count 0. tally
     has how many words or pairs of the range were seen 0, 1, 2 ... times and,
     after those, their tokens.
     """
@@ -159,8 +159,8 @@ def count_keys(asked: DataFrame) -> DataFrame:
         totals = np.add.reduceat(seen[order], first)
         totals[totals < rows["kind"].iloc[0]] = 0
         counts = np.empty(len(keys), np.int64)
-        counts[order] = -np.repeat(totals, np.diff(first, append=len(keys)))
-        counts[order[first]] = totals
+        counts[order] = np.repeat(2 * totals + 1, np.diff(first, append=len(keys)))
+        counts[order[first]] = 2 * totals
         size = np.minimum(totals, DISCOUNTED + 1)
         tally = [*np.bincount(size, minlength=DISCOUNTED + 2), *np.bincount(size, totals, DISCOUNTED + 2).astype(np.int64)]
         blocks = np.split(counts, np.cumsum([len(k) for k in lists])[:-1])
@@ -215,10 +215,10 @@ def backoff_weights(chunks: DataFrame, counts: DataFrame, model: Model, bits: in
     def masses(encoded: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         chunk = Chunk(encoded.iloc[0])
         chunk.list_pairs()
-        word_counts, pair_counts = np.abs(_answers(blocks, WORDS)), _answers(blocks, PAIRS)
-        own = np.flatnonzero(pair_counts > 0)
+        word_counts, pair_counts = _answers(blocks, WORDS) >> 1, _answers(blocks, PAIRS)
+        own = np.flatnonzero((pair_counts > 0) & (pair_counts % 2 == 0))
         context, size = chunk.pair_context[own], len(chunk.words)
-        pair_mass = np.bincount(context, model.pair_mass(pair_counts[own]), size)
+        pair_mass = np.bincount(context, model.pair_mass(pair_counts[own] >> 1), size)
         word_mass = np.bincount(context, model.word_probability(word_counts[chunk.pair_word[own]]), size)
         some = np.unique(context)
         return pd.DataFrame({"word": chunk.words[some].view(np.int64), "seen": word_counts[some], "pair_mass": pair_mass[some], "word_mass": word_mass[some]})
@@ -264,7 +264,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     def score(encoded: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         chunk = Chunk(encoded.iloc[0])
         chunk.list_pairs()
-        seen, pairs, weights = np.abs(_answers(blocks, WORDS)), np.abs(_answers(blocks, PAIRS)), _answers(blocks, BACKOFF, np.float64)
+        seen, pairs, weights = _answers(blocks, WORDS) >> 1, _answers(blocks, PAIRS) >> 1, _answers(blocks, BACKOFF, np.float64)
         alone = np.log10(np.where(seen > 0, model.word_probability(seen), model.unknown))
         backed_off = weights[chunk.pair_context] + alone[chunk.pair_word]
         own = np.log10(np.maximum(model.pair_mass(pairs), 1e-300) / (seen[chunk.pair_context] + 1))

@@ -88,7 +88,7 @@ def fit_rates(posteriors: DataFrame, targets: list[float] | None = None) -> Data
     without tokens can't grow and is left out. Stops when every domain is
     within TOLERANCE of its target, or after ROUNDS.
     """
-    sums = lambda rate: list(posteriors.agg(*(F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(i))) for i in range(size))).first())
+    sums = lambda rate: list(posteriors.agg(*(F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(i))) for i in range(size))).first())
     size = len(targets) if targets else posteriors.agg(F.max(F.size("posterior"))).first()[0] or 0
     mass = [m or 0.0 for m in sums(F.lit(1.0))] if size else []
     weights = targets or [(m / max(sum(mass), 1)) ** TEMPERATURE for m in mass]

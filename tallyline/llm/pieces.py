@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from math import inf, log
@@ -29,8 +29,8 @@ MARKER = "▁"
 # What a character without a piece costs beside the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # Encoded words are kept until there are so many, and texts are encoded in blocks of about so many characters.
-KNOWN_WORDS = 300_000
-BLOCK_CHARS = 1_000_000
+KNOWN_WORDS = 200_000
+BLOCK_CHARS = 300_000
 LONG_WORD = 64
 # Pieces have markers at their start only, so a new word begins at each marker after another character.
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
@@ -187,12 +187,12 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").replace(MARKER, " ").removeprefix(" ")
 
 
-def blocks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about BLOCK_CHARS characters."""
+def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in order, null as empty, in lists of about BLOCK_CHARS characters."""
     block, size = [], 0
     for text in texts:
-        block.append(text)
-        size += len(text)
+        block.append(text or "")
+        size += len(block[-1])
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -228,16 +228,14 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     marker character itself does not come back as it was.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
-    known: dict[str, bytes] = {}
 
     @F.pandas_udf("pieces array<int>, exact boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        model, pieces, exact = shared.value, [], []
-        for block in blocks([t or "" for t in texts]):
-            found = model.encode(block, known)
-            pieces += found
-            exact += [model.decode(p) == t for p, t in zip(found, block, strict=True)]
-        return pd.DataFrame({"pieces": pieces, "exact": exact})
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model, known = shared.value, {}
+        for batch in batches:
+            for block in blocks(batch):
+                pieces = model.encode(block, known)
+                yield pd.DataFrame({"pieces": pieces, "exact": [model.decode(p) == t for p, t in zip(pieces, block, strict=True)]})
 
     encoded = docs.select("doc_id", encode("text").alias("e"))
     return encoded.select("doc_id", "e.pieces", F.size("e.pieces").cast("long").alias("n_pieces"), "e.exact")

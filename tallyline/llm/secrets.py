@@ -107,6 +107,6 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(read(spark, root, "documents"), vocabulary)
     counts = [F.regexp_count("formats", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
     spans = F.filter(F.concat(F.split("formats", ","), F.split("randoms", ",")), lambda s: s != "")
-    start = lambda span: F.split_part(span, F.lit(":"), F.lit(2)).cast("long")
+    start = lambda span: F.split_part(span, F.lit(":"), F.lit(2)).cast("long")
     ordered = F.array_join(F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(start(s).alias("at"), s.alias("span")))), lambda s: s["span"]), ",")
     return found.select("doc_id", *counts, F.sha2(F.col("formats").cast("binary"), 256).alias("base_sha256"), ordered.alias("spans"))

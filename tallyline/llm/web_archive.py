@@ -155,7 +155,7 @@ def parse_record(record: bytes) -> tuple:
     whole = fields["WARC-Type"] == "response"
     if whole and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
-    page = lambda name: fields[name][1:-1].removeprefix(_URN) or None if name in fields else None
+    page = lambda name: fields[name][1:-1].removeprefix(_URN) or None if name in fields else None
     return page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], digest, size, page("WARC-Refers-To"), payload if whole else None
 
 
