@@ -1,8 +1,9 @@
 """Global 1-based positions over a sorted result of any size.
 
 A window ordered over the whole table runs in a single task. Here the sort is
-range-partitioned across tasks instead; each row's index inside its sorted
-partition comes from `monotonically_increasing_id` (partition id in the high
+range-partitioned across tasks instead, and the sorted, numbered rows are
+stored once: two runs of the same sort may split the rows differently. Each
+row's index inside its partition comes from `monotonically_increasing_id` (partition id in the high
 bits, running index in the low 33 bits), and each partition's starting offset
 comes from a tiny per-partition count table that is broadcast back. Ties must
 be broken by the order (end it with a unique key) for positions to be stable.
@@ -13,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.sources.storage import cut_lineage
+
 _LOW_BITS = 33
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """`df` with a long column `name`: the row's 1-based position in `order`."""
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", _LOW_BITS)).withColumn(
         "_idx", F.col("_mid") - F.shiftleft(F.col("_part"), _LOW_BITS)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline import settings
 from tallyline.functions.exprs import discount, floor_div, lit_ts
-from tallyline.functions.ranking import rank_within
+from tallyline.functions.ranking import global_position, rank_within
 from tallyline.operators.lifecycle import running_daily, with_tariff_daily
 
 DAY = dt.timedelta(days=1)
@@ -459,7 +459,8 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
     partner status wins. Child rows are rekeyed to the primary; a campaign
     sign-up that would repeat the primary's keeps the primary's row; links and
     earnings that would become self-referrals are dropped. On a tariff clash
-    of live subscriptions the later end wins and the other expires. The
+    of live subscriptions the later end wins and the other expires. Rows of
+    accounts outside `pairs` stay as they are, but for links to a secondary. The
     secondary is marked deleted. Returns (per-pair report, next snapshots).
     """
     acc = tables["accounts"]
@@ -503,14 +504,19 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
         "status": F.when(F.col("_sec"), F.lit("deleted")).otherwise(F.col("status")),
         "balance_kopeks": F.when(F.col("_sec"), F.lit(0)).otherwise(F.col("balance_kopeks")),
     })
-    merged = rekey(merged, "referred_by_id").withColumn(
-        "referred_by_id", F.when(F.col("referred_by_id") == F.col("id"), F.lit(None)).otherwise(F.col("referred_by_id"))
+    merged = rekey(merged.withColumn("_referrer", F.col("referred_by_id")), "referred_by_id").withColumn(
+        "referred_by_id",
+        F.when((F.col("referred_by_id") == F.col("id")) & (F.col("_referrer") != F.col("id")), F.lit(None)).otherwise(
+            F.col("referred_by_id")
+        ),
     )
     next_accounts = merged.select(*acc.columns)
 
     subs = rekey(tables["subscriptions"], "user_id")
     live = F.col("status").isin(*settings.LIVE_STATUSES) & (F.col("end_date") > lit_ts(as_of))
-    best = subs.filter(live & F.col("tariff_id").isNotNull()).groupBy("user_id", "tariff_id").agg(
+    primaries = pairs.select(F.col("primary_id").alias("user_id")).distinct()
+    clashing = subs.filter(live & F.col("tariff_id").isNotNull()).join(primaries, "user_id", "left_semi")
+    best = clashing.groupBy("user_id", "tariff_id").agg(
         F.max(F.struct("end_date", "id")).getField("id").alias("_keep")
     )
     subs = subs.join(best, ["user_id", "tariff_id"], "left").withColumn(
@@ -525,12 +531,13 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
     ).withColumn("_moved", F.col("_new").isNotNull()).drop("_new")
     signups = rekey(moved, "user_id")
     first_of_primary = Window.partitionBy("campaign_id", "user_id").orderBy("_moved", "created_at", "id")
-    signups = signups.withColumn("_rn", F.row_number().over(first_of_primary)).filter(F.col("_rn") == 1).select(
+    signups = signups.withColumn("_rn", F.row_number().over(first_of_primary)).filter((F.col("_rn") == 1) | ~F.col("_moved")).select(
         *tables["campaign_signups"].columns
     )
-    earnings = rekey(rekey(tables["referral_earnings"], "user_id"), "referral_id").filter(
-        F.col("user_id") != F.col("referral_id")
-    )
+    earned = tables["referral_earnings"].withColumn("_own", F.col("user_id") == F.col("referral_id"))
+    earnings = rekey(rekey(earned, "user_id"), "referral_id").filter(
+        F.col("_own") | (F.col("user_id") != F.col("referral_id"))
+    ).select(*tables["referral_earnings"].columns)
     report = pairs.join(
         next_accounts.select(F.col("id").alias("primary_id"), F.col("balance_kopeks").alias("primary_balance")), "primary_id"
     )
@@ -644,9 +651,10 @@ def apply_adjustments(
     missing_acc = acc_acts.join(accounts.select(F.col("id").alias("target_id")), "target_id", "left_anti").select(
         "action_id", "action", "target_id", F.lit("skipped").alias("outcome"), F.lit("no such account").alias("reason")
     )
-    next_id = subs.agg(F.max("id")).scalar()
-    grants = ac.filter(on("grant")).select(
-        (next_id + F.col("action_id")).alias("id"), F.col("id").alias("user_id"), F.col("value").alias("tariff_id"),
+    granted = global_position(ac.filter(on("grant")), [F.col("action_id").asc(), F.col("id").asc()], "_nth")
+    next_id = F.coalesce(subs.agg(F.max("id")).scalar(), F.lit(0))
+    grants = granted.select(
+        (next_id + F.col("_nth")).alias("id"), F.col("id").alias("user_id"), F.col("value").alias("tariff_id"),
         F.lit("active").alias("status"), F.lit(False).alias("is_trial"), lit_ts(as_of).alias("start_date"),
         lit_ts(as_of + GRANT_DAYS * DAY).alias("end_date"), F.col("t_traffic").alias("traffic_limit_gb"),
         F.lit(0.0).alias("traffic_used_gb"), F.lit(0).alias("purchased_traffic_gb"), F.col("t_devices").alias("device_limit"),
@@ -663,6 +671,14 @@ def apply_adjustments(
 
 
 EXPIRE_ENTITLEMENTS_SQL = """
+SELECT 'traffic_pack' AS kind, s.id AS target_id, CAST(LEAST(COALESCE(p.lapsed, 0), s.purchased_traffic_gb) AS BIGINT) AS amount, p.next_reset
+FROM subscriptions s JOIN (
+  SELECT subscription_id, SUM(amount) FILTER (WHERE expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00') AS lapsed,
+    MIN(expires_at) FILTER (WHERE expires_at > TIMESTAMPTZ '2026-07-01 00:00:00+00') AS next_reset
+  FROM account_records WHERE kind = 'traffic_pack' GROUP BY 1
+) p ON p.subscription_id = s.id
+WHERE LEAST(COALESCE(p.lapsed, 0), s.purchased_traffic_gb) > 0
+UNION ALL
 SELECT 'personal_discount' AS kind, id AS target_id, CAST(promo_offer_discount_percent AS BIGINT) AS amount,
   NULL::TIMESTAMPTZ AS next_reset
 FROM accounts

@@ -309,8 +309,8 @@ def quote_classic_renewals(
     discounted monthly price of the connected servers, of the traffic limit
     (standard packages) and of devices beyond the included one; then the
     account's live personal offer. Servers come from an optional table
-    (squad_uuid, price_kopeks); unknown servers cost 0. Add-on discounts apply
-    only when the group allows discounts on add-ons.
+    (squad_uuid, price_kopeks); unknown servers cost 0. A renewal always has
+    the group's discounts on servers, traffic and devices.
     """
     months = F.greatest(F.lit(1), F.bround(F.lit(days) / F.lit(30.0), 0).cast("long"))
     period_price = F.lit(period_prices.get(days, 0)).cast("long")
@@ -326,15 +326,11 @@ def quote_classic_renewals(
     else:
         rows = rows.withColumn("servers_monthly", F.lit(0).cast("long"))
     rows = rows.join(account_pricing(accounts, groups, as_of), "user_id", "left")
-    addons = F.coalesce("apply_discounts_to_addons", F.lit(False))
     traffic = F.when(F.col("traffic_limit_gb") == 0, F.lit(UNLIMITED_TRAFFIC_PRICE).cast("long")).otherwise(
         package_price(F.col("traffic_limit_gb"))
     )
     devices = F.greatest(F.lit(0), F.col("device_limit") - DEFAULT_DEVICE_LIMIT).cast("long") * PRICE_PER_DEVICE
 
-    def addon_disc(x: Column, pct: str) -> Column:
-        return F.when(addons, discount(x, F.col(pct))).otherwise(x)
-
     out = rows.select(
         "id",
         discount(period_price, F.coalesce(F.try_element_at("period_discounts", F.lit(str(days))), F.lit(0))).alias(
@@ -343,8 +339,8 @@ def quote_classic_renewals(
         (months * discount(F.coalesce("servers_monthly", F.lit(0)).cast("long"), F.col("server_discount_percent"))).alias(
             "servers_part"
         ),
-        (months * addon_disc(traffic, "traffic_discount_percent")).alias("traffic_part"),
-        (months * addon_disc(devices, "device_discount_percent")).alias("devices_part"),
+        (months * discount(traffic, F.col("traffic_discount_percent"))).alias("traffic_part"),
+        (months * discount(devices, F.col("device_discount_percent"))).alias("devices_part"),
         F.coalesce("offer_percent", F.lit(0)).alias("offer"),
     )
     subtotal = F.col("period_part") + F.col("servers_part") + F.col("traffic_part") + F.col("devices_part")
@@ -369,21 +365,22 @@ WITH dg AS (SELECT MIN(id) AS id FROM promo_groups WHERE is_default),
 r AS (
   SELECT s.id, s.traffic_limit_gb AS lim, s.device_limit AS dev,
     COALESCE(g.period_discounts['30'], 0) AS gp, g.server_discount_percent AS sp, g.traffic_discount_percent AS tp,
-    g.device_discount_percent AS dp, COALESCE(g.apply_discounts_to_addons, false) AS addons,
+    g.device_discount_percent AS dp,
+    (SELECT COALESCE(SUM(v.price_kopeks), 0) FROM servers v WHERE list_contains(s.connected_squads, v.squad_uuid)) AS srv,
     COALESCE(CASE WHEN a.promo_offer_discount_expires_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' THEN a.promo_offer_discount_percent ELSE 0 END, 0) AS offer
   FROM subscriptions s LEFT JOIN accounts a ON a.id = s.user_id
   LEFT JOIN promo_groups g ON g.id = COALESCE(a.promo_group_id, (SELECT id FROM dg))
   WHERE s.tariff_id IS NULL
 ), p AS (
   SELECT id, offer, {_sql_disc(str(CLASSIC_PERIOD_PRICES[30]), 'gp')} AS period_part,
-    {_sql_disc('0', 'sp')} AS servers_part,
+    {_sql_disc('srv', 'sp')} AS servers_part,
     CASE WHEN lim = 0 THEN {UNLIMITED_TRAFFIC_PRICE} ELSE {_price_case('lim')} END AS traffic,
-    GREATEST(0, dev - {DEFAULT_DEVICE_LIMIT}) * {PRICE_PER_DEVICE} AS devices, addons, tp, dp
+    GREATEST(0, dev - {DEFAULT_DEVICE_LIMIT}) * {PRICE_PER_DEVICE} AS devices, tp, dp
   FROM r
 ), q AS (
   SELECT id, offer, period_part, servers_part,
-    CASE WHEN addons THEN {_sql_disc('traffic', 'tp')} ELSE traffic END AS traffic_part,
-    CASE WHEN addons THEN {_sql_disc('devices', 'dp')} ELSE devices END AS devices_part
+    {_sql_disc('traffic', 'tp')} AS traffic_part,
+    {_sql_disc('devices', 'dp')} AS devices_part
   FROM p
 )
 SELECT id, CAST(period_part AS BIGINT) AS period_part, CAST(servers_part AS BIGINT) AS servers_part,

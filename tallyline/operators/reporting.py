@@ -61,7 +61,7 @@ def period_report(
         F.count_if(F.col("type") == settings.SUBPAY).alias("payments"),
         F.sum(F.when(F.col("type") == settings.SUBPAY, money()).otherwise(0)).alias("payments_kopeks"),
         F.sum(
-            F.when((F.col("type") == settings.DEPOSIT) & real_method() & ~F.lower(F.col("description")).contains("реферал"),
+            F.when((F.col("type") == settings.DEPOSIT) & real_method() & ~F.coalesce(F.lower("description"), F.lit("")).contains("реферал"),
                    money()).otherwise(0)
         ).alias("real_deposits_kopeks"),
         F.count_distinct(F.when(F.col("type").isin(settings.DEPOSIT, settings.SUBPAY), F.col("user_id"))).alias(
@@ -108,7 +108,7 @@ SELECT '{kind}' AS kind, 'metric' AS section, name, CAST(value AS BIGINT) AS val
       WHERE is_completed AND {w} AND type = 'subscription_payment')
   UNION ALL SELECT 'real_deposits_kopeks', (SELECT COALESCE(SUM(ABS(amount_kopeks)), 0) FROM ledger
       WHERE is_completed AND {w} AND type = 'deposit' AND payment_method IN ({SQL_REAL})
-      AND NOT (lower(description) LIKE '%реферал%'))
+      AND NOT (lower(COALESCE(description, '')) LIKE '%реферал%'))
   UNION ALL SELECT 'active_payers', (SELECT COUNT(DISTINCT user_id) FROM ledger
       WHERE is_completed AND {w} AND type IN ('deposit', 'subscription_payment'))
 )

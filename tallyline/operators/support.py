@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.exprs import lit_ts
 
-OPEN_TICKET_STATUSES = ("open", "answered", "pending")
 # Leading characters a spreadsheet would read as a formula (=, +, -, @, tab, carriage return).
 FORMULA_PATTERN = r"^[=+\-@\t\r]"
 USER_AGENT_LIMIT = 200
@@ -23,7 +22,7 @@ def ticket_sla_breaches(
     quiet = F.col("last_sla_reminder_at").isNull() | (
         F.col("last_sla_reminder_at") <= lit_ts(as_of - dt.timedelta(minutes=cooldown_minutes))
     )
-    return tickets.filter(F.col("status").isin(*OPEN_TICKET_STATUSES) & stale & quiet).select(
+    return tickets.filter((F.col("status") == "open") & stale & quiet).select(
         F.col("id").alias("ticket_id"), "user_id", "status", "updated_at", "last_sla_reminder_at",
         ((F.unix_seconds(lit_ts(as_of)) - F.unix_seconds("updated_at")) / 60).cast("long").alias("minutes_waiting"),
     )

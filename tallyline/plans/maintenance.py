@@ -80,10 +80,13 @@ def daily_billing_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expire_entitlements(spark: SparkSession, root: str) -> DataFrame:
-    """Reset lapsed personal discounts (and lapsed traffic packs when given)."""
+    """Take lapsed traffic packs off their subscriptions and reset lapsed personal discounts."""
     t = Tables(spark, root)
-    changes, nxt = maintenance.expire_entitlements(t.subscriptions, t.accounts, DEFAULT_AS_OF)
-    write_snapshot({"accounts": nxt["accounts"]}, run_folder(spark, "expire_entitlements"))
+    packs = t.account_records.filter(F.col("kind") == "traffic_pack").select(
+        "subscription_id", F.col("amount").alias("traffic_gb"), "expires_at"
+    )
+    changes, nxt = maintenance.expire_entitlements(t.subscriptions, t.accounts, DEFAULT_AS_OF, packs)
+    write_snapshot(nxt, run_folder(spark, "expire_entitlements"))
     return changes
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import reconcile, reporting, usage
 from tallyline.settings import DEFAULT_AS_OF
 from tallyline.plans.usage import JUNE_FIRST, JUNE_LAST
-from tallyline.sources.storage import run_folder
+from tallyline.sources.storage import export_csv, run_folder
 from tallyline.sources.tables import Tables
 
 
@@ -36,6 +36,4 @@ def export_usage_csv(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     nodes = [r[0] for r in t.node_usage.select("node_uuid").distinct().orderBy("node_uuid").collect()]
     report = usage.usage_report(t.node_usage, t.accounts, t.subscriptions, t.ledger, nodes, JUNE_FIRST, JUNE_LAST)
-    path = f"{run_folder(spark, 'export_usage_csv')}/usage.csv"
-    report.write.mode("error").option("header", "true").csv(path)
-    return spark.read.schema(report.schema).option("header", "true").csv(path)
+    return export_csv(report, f"{run_folder(spark, 'export_usage_csv')}/usage.csv")

@@ -62,4 +62,4 @@ def promo_group_sizes(spark: SparkSession, root: str) -> DataFrame:
 def quote_classic_renewals(spark: SparkSession, root: str) -> DataFrame:
     """30-day renewal quotes for classic per-server subscriptions."""
     t = Tables(spark, root)
-    return pricing.quote_classic_renewals(t.subscriptions, t.accounts, t.dimension("promo_groups"), DEFAULT_AS_OF, 30)
+    return pricing.quote_classic_renewals(t.subscriptions, t.accounts, t.dimension("promo_groups"), DEFAULT_AS_OF, 30, t.servers)

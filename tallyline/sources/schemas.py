@@ -121,7 +121,24 @@ EVENTS = _struct(
     ("event_type", S), ("value", D), ("props", S),
 )
 
+SERVERS = _struct(("squad_uuid", S), ("price_kopeks", L), ("is_available", B), ("max_users", L), ("current_users", L))
+
+POLLS = _struct(
+    ("id", L), ("title", S), ("reward_amount_kopeks", L),
+    ("options", T.ArrayType(_struct(("question_id", L), ("option_id", L), ("text", S)))),
+)
+
+# One row for anything that hangs on an account; `kind` says what.
+ACCOUNT_RECORDS = _struct(
+    ("id", L), ("kind", S), ("user_id", L), ("state", S), ("amount", L), ("created_at", TS), ("expires_at", TS),
+    ("subscription_id", L), ("poll_id", L), ("answers", T.ArrayType(L)),
+    ("prize", _struct(("type", S), ("name", S), ("value_kopeks", L))),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "servers": SERVERS,
+    "polls": POLLS,
+    "account_records": ACCOUNT_RECORDS,
     "accounts": ACCOUNTS,
     "subscriptions": SUBSCRIPTIONS,
     "ledger": LEDGER,

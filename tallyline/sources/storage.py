@@ -71,3 +71,15 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str, fmt: str = "parque
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     rows = spark.read.text(f"{folder}/_manifest").collect()
     return json.loads(rows[0][0])
+
+
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as CSV with a header and return the file's rows.
+
+    Quotes inside a cell are doubled, as spreadsheets and CSV readers expect:
+    with a backslash before them the cell would end there, and the rest of its
+    text could start a formula. White space at the ends of cells stays.
+    """
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("error").options(**options).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(multiLine="true", **options).csv(path)

@@ -17,19 +17,16 @@ from tallyline.functions.exprs import lit_ts
 # Reason recorded when a blocklist line names none (Russian: "added to the blocklist").
 DEFAULT_BLOCK_REASON = "Занесен в черный список"
 
-# Application log line formats. A container runtime may prefix lines with
-# "<name> | " within the first 50 characters. A log line is
-# "YYYY-MM-DD HH:MM:SS,mmm - logger - level - message"; two messages record a
-# referral start: "📩 Сообщение от ID:<telegram id> ... /start <code>" (message
-# from a user) and "💾 Сохранен start payload '<code>' для пользователя <telegram id>"
-# (start payload saved for a user). Word characters are Unicode-aware, as in
-# the application's own patterns.
-LOG_LINE_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),\d+ - .+ - .+ - (.+)$"
-START_PATTERN = r"(?U)📩 Сообщение от ID:(\d+).*?/start\s+(ref[\w_]+)"
-PAYLOAD_PATTERN = r"(?U)💾 Сохранен start payload '(ref[\w_]+)' для пользователя\s*(\d+)"
+# Application log lines are "<date> <time>,<ms> - <logger> - <level> - <message>". A container
+# runtime may put "<name> | " before them, within the first 50 characters. Two messages record a
+# referral start; these are their fixed texts (Russian: "message from", "saved start payload", "for user").
+START_TEXT, START_COMMAND = "📩 Сообщение от ID:", "/start "
+PAYLOAD_TEXT, PAYLOAD_USER = "💾 Сохранен start payload '", "' для пользователя"
 CONTAINER_SEPARATOR = " | "
 # Codes opened from the mini app carry an extra prefix: ref_refXXX is refXXX.
 MINI_APP_PREFIX = "ref_"
+# A referral code: ref and at least one more letter, digit or underscore of any script.
+CODE = r"(?U:ref\w+)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,35 +76,44 @@ def clean_referral_code(raw: Column) -> Column:
     ).otherwise(raw)
 
 
+def _text_after(text: Column, marker: str) -> Column:
+    """What follows the last `marker` in `text`; null without one."""
+    return F.when(text.contains(marker), F.substring_index(text, marker, -1))
+
+
+def _leading(text: Column, pattern: str) -> Column:
+    """The start of `text`, spaces aside, as far as it matches; null if it doesn't."""
+    return F.nullif(F.regexp_extract(F.ltrim(text), f"^{pattern}", 0), F.lit(""))
+
+
+def _complete(click: Column) -> Column:
+    return click["id"].isNotNull() & click["raw_code"].isNotNull()
+
+
 def referral_clicks(lines: DataFrame, start: dt.datetime, end: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Referral-link starts in `[start, end)` from application log lines.
 
     Returns (clicks: ts, telegram_id, raw_code, code; one-row counts:
     total_lines, lines_in_period, clicks). Every line of the whole range is
-    scanned. The start-message pattern is tried before the saved-payload one.
+    scanned. A start message counts before a saved payload.
     """
     stripped = lines.select(F.trim(F.col("value")).alias("line")).select(strip_container_prefix(F.col("line")).alias("line"))
+    fields = F.split("line", " - ", 4)
     parsed = stripped.select(
-        F.when(F.col("line").rlike(LOG_LINE_PATTERN), F.regexp_extract("line", LOG_LINE_PATTERN, 1)).alias("ts_text"),
-        F.regexp_extract("line", LOG_LINE_PATTERN, 2).alias("message"),
-    ).withColumn("ts", F.try_to_timestamp("ts_text", F.lit("yyyy-MM-dd HH:mm:ss")))
-    in_period = F.col("ts").isNotNull() & (F.col("ts") >= lit_ts(start)) & (F.col("ts") < lit_ts(end))
-    msg = F.col("message")
-    by_start = msg.rlike(START_PATTERN)
-    by_payload = msg.rlike(PAYLOAD_PATTERN)
-    clicks = parsed.filter(in_period & (by_start | by_payload)).select(
-        "ts",
-        F.when(by_start, F.regexp_extract(msg, START_PATTERN, 1)).otherwise(
-            F.regexp_extract(msg, PAYLOAD_PATTERN, 2)
-        ).cast("long").alias("telegram_id"),
-        F.when(by_start, F.regexp_extract(msg, START_PATTERN, 2)).otherwise(
-            F.regexp_extract(msg, PAYLOAD_PATTERN, 1)
-        ).alias("raw_code"),
+        F.when(F.size(fields) == 4, F.try_to_timestamp(F.substring_index(fields[0], ",", 1), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("ts"),
+        F.get(fields, F.lit(3)).alias("message"),
     )
+    in_period = F.col("ts").isNotNull() & (F.col("ts") >= lit_ts(start)) & (F.col("ts") < lit_ts(end))
+    sent, saved = _text_after(F.col("message"), START_TEXT), _text_after(F.col("message"), PAYLOAD_TEXT)
+    started = F.struct(_leading(sent, r"\d+").alias("id"), _leading(_text_after(sent, START_COMMAND), CODE).alias("raw_code"))
+    stored = F.struct(_leading(_text_after(saved, PAYLOAD_USER), r"\d+").alias("id"), _leading(saved, CODE).alias("raw_code"))
+    parsed = parsed.withColumn("found", F.when(_complete(started), started).when(_complete(stored), stored))
+    is_click = in_period & F.col("found").isNotNull()
+    clicks = parsed.filter(is_click).select("ts", F.col("found.id").cast("long").alias("telegram_id"), "found.raw_code")
     clicks = clicks.withColumn("code", clean_referral_code(F.col("raw_code")))
     counts = parsed.agg(
         F.count(F.lit(1)).alias("total_lines"), F.count_if(in_period).alias("lines_in_period"),
-        F.count_if(in_period & (by_start | by_payload)).alias("clicks"),
+        F.count_if(is_click).alias("clicks"),
     )
     return clicks, counts
 

@@ -86,24 +86,20 @@ def apply_event(row: list, e: tuple) -> list:
     _, kind, t, p_status, p_expire, p_limit, p_used = e
     t = int(t)
     status, end_us, _, _, hook_us, running_daily = row
-    applied = False
     if kind == "user.expired" or kind == "user.disabled":
         skip = running_daily
         if kind == "user.disabled" and status == "active" and hook_us is not None:
-            skip = skip or (0 <= t - hook_us < GUARD_US)
+            skip = skip or hook_us > t - GUARD_US
         if not skip:
             row[0] = "expired" if kind == "user.expired" else "disabled"
-            applied = True
     elif kind == "user.limited":
         if status in ("active", "trial"):
             row[0] = "limited"
-            applied = True
     elif kind == "user.enabled" or kind == "user.traffic_reset":
         if status in ("disabled", "limited") and end_us is not None and end_us > t:
             row[0] = "active"
-            if kind == "user.traffic_reset":
-                row[3] = 0.0
-            applied = True
+        if kind == "user.traffic_reset":
+            row[3] = 0.0
     elif kind == "user.modified":
         expire, limit, used = _opt_int(p_expire), _opt_int(p_limit), _opt_int(p_used)
         if expire is not None:
@@ -114,9 +110,7 @@ def apply_event(row: list, e: tuple) -> list:
             row[3] = used / GIB
         if isinstance(p_status, str):
             row[0] = p_status
-        applied = True
-    if applied:
-        row[4] = t
+    row[4] = t
     return row
 
 
@@ -248,15 +242,15 @@ WITH RECURSIVE ev AS (
            ELSE COALESCE(p_status, status) END,
     CASE WHEN ok AND k = 'user.modified' THEN COALESCE(p_expire, end_date) ELSE end_date END,
     CASE WHEN ok AND k = 'user.modified' THEN COALESCE(CAST(FLOOR(p_limit / 1073741824.0) AS BIGINT), lim) ELSE lim END,
-    CASE WHEN ok AND k = 'user.traffic_reset' THEN 0.0
+    CASE WHEN k = 'user.traffic_reset' THEN 0.0
          WHEN ok AND k = 'user.modified' THEN COALESCE(p_used / 1073741824.0, used) ELSE used END,
-    CASE WHEN ok THEN t ELSE hook END,
+    t,
     daily
   FROM (
     SELECT w.id, e.rn, w.status, w.end_date, w.lim, w.used, w.hook, w.daily, e.k, e.t, e.p_status, e.p_expire, e.p_limit, e.p_used,
       CASE
         WHEN e.k IN ('user.expired', 'user.disabled') THEN NOT (w.daily OR (e.k = 'user.disabled' AND w.status = 'active'
-             AND w.hook IS NOT NULL AND e.t >= w.hook AND e.t < w.hook + INTERVAL 60 SECOND))
+             AND w.hook IS NOT NULL AND w.hook > e.t - INTERVAL 60 SECOND))
         WHEN e.k = 'user.limited' THEN w.status IN ('active', 'trial')
         WHEN e.k IN ('user.enabled', 'user.traffic_reset') THEN COALESCE(w.status IN ('disabled', 'limited') AND w.end_date > e.t, false)
         ELSE true

@@ -136,7 +136,7 @@ def test_panel_fold_rules():
     gib = 1 << 30
     row = ["active", t0 + 10 * day, 100, 5.0, None, False]
     # Made-up event sequence: a disabled event 30 s after a stamped modification is skipped;
-    # limited, then a traffic reset reactivates and zeroes usage; enabling an active row changes nothing.
+    # limited, then a traffic reset reactivates and zeroes usage; enabling an active row only stamps it.
     events = [
         (1, "user.modified", t0, "active", t0 + 20 * day, 50 * gib, gib),
         (2, "user.disabled", t0 + 30_000_000, None, None, None, None),
@@ -147,7 +147,12 @@ def test_panel_fold_rules():
     ]
     out = panel.fold_events(list(row), events)
     assert out[0] == "active" and out[2] == 50 and out[3] == 0.0
-    assert out[1] == t0 + 20 * day and out[4] == t0 + 2 * day
+    assert out[1] == t0 + 20 * day and out[4] == t0 + 3 * day
+
+
+def test_traffic_reset_clears_usage_of_an_active_row():
+    row = ["active", 2_000, 100, 5.0, None, False]
+    assert panel.apply_event(row, (1, "user.traffic_reset", 1_000, None, None, None, None)) == ["active", 2_000, 100, 0.0, 1_000, False]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
