@@ -29,8 +29,8 @@ MARKER = "▁"
 # What a character without a piece costs beside the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # Encoded words are kept until there are so many, and texts are encoded in blocks of about so many characters.
-KNOWN_WORDS = 200_000
-BLOCK_CHARS = 300_000
+KNOWN_WORDS = 500_000
+BLOCK_CHARS = 600_000
 LONG_WORD = 64
 # Pieces have markers at their start only, so a new word begins at each marker after another character.
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
@@ -99,6 +99,8 @@ class PieceModel:
     def __post_init__(self) -> None:
         self.unknown = min(self.trie.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.arrays = np.array(self.trie.base, np.int32), np.array(self.trie.check, np.int32), np.array(self.trie.gain)
+        self.state_ids = np.full(len(self.trie.check), -1, np.int32)
+        self.state_ids[list(self.trie.ids)] = list(self.trie.ids.values())
 
     def encode(self, texts: list[str], known: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty one. `known` keeps encoded words between calls."""
@@ -112,12 +114,11 @@ class PieceModel:
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The best pieces of each word, as bytes of 32-bit ids."""
-        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
-        found = dict(zip(short, self._best_of_all([words[i] for i in short]), strict=True))
-        return [array("i", found[i] if i in found else self.best_pieces(w)).tobytes() for i, w in enumerate(words)]
+        found = iter(self._best_of_all([w for w in words if len(w) <= LONG_WORD]))
+        return [next(found) if len(w) <= LONG_WORD else array("i", self.best_pieces(w)).tobytes() for w in words]
 
-    def _best_of_all(self, words: list[bytes]) -> list[list[int]]:
-        """`best_pieces` of many short words, one position of all words at a time."""
+    def _best_of_all(self, words: list[bytes]) -> list[bytes]:
+        """`best_pieces` of many short words, packed, one position of all words at a time."""
         if not words:
             return []
         base, check, gain = self.arrays
@@ -144,15 +145,19 @@ class PieceModel:
                 at, origin, score, state = at[on] + 1, origin[on], score[on], following[on]
                 improve(at, score + gain[state], origin, state)
             improve(character, reached + self.unknown, begun, -1)
-        flat, places, reached_by, raw = [], (firsts + sizes).tolist(), (starts.tolist(), states.tolist()), data.tolist()
-        for first, end in zip(firsts.tolist(), places, strict=True):
-            ids: list[int] = []
-            while end > first:
-                start, state = reached_by[0][end], reached_by[1][end]
-                ids += [self.trie.ids[state]] if state >= 0 else [self.byte_ids[b] for b in reversed(raw[start:end])]
-                end = start
-            flat.append(ids[::-1])
-        return flat
+
+        # Walk back from the ends of all words and note each chosen piece where it starts.
+        ids, at, first = np.full(len(data), -1, np.int32), firsts + sizes, firsts
+        while len(at):
+            start, state = starts[at], states[at]
+            has = state >= 0
+            ids[start[has]] = self.state_ids[state[has]]
+            for low, high in zip(start[~has].tolist(), at[~has].tolist(), strict=True):
+                ids[low:high] = [self.byte_ids[b] for b in data[low:high]]
+            at, first = start[start > first], first[start > first]
+        chosen = np.flatnonzero(ids >= 0)
+        packed, lows, highs = ids[chosen].tobytes(), 4 * np.searchsorted(chosen, firsts), 4 * np.searchsorted(chosen, firsts + sizes)
+        return [packed[low:high] for low, high in zip(lows.tolist(), highs.tolist(), strict=True)]
 
     def best_pieces(self, data: bytes) -> list[int]:
         """The ids with the highest sum of scores for a word."""
