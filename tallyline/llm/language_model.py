@@ -35,6 +35,8 @@ CHUNK_TOKENS = 1_000_000
 RANGE_TOKENS = 2_000_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
+# Their discount needs how many words have the next count too; higher ones are tallied together.
+TALLIED = DISCOUNTED + 3
 SMOOTHING = 0.1
 # The token after the last word of a document, also the context of the first; no word contains white space.
 END = b"\n"
@@ -145,8 +147,8 @@ def count_keys(asked: DataFrame) -> DataFrame:
 
     A count is that of all training documents, doubled; in all chunks but one,
     which answers for the word or pair, it is one more. Pairs seen once count 0. tally
-    has how many words or pairs of the range were seen 0, 1, 2 ... times and,
-    after those, their tokens.
+    has how many words or pairs of the range were seen 0, 1, 2 ... times, the
+    last for all higher counts, and after those their tokens.
     """
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
@@ -161,8 +163,8 @@ def count_keys(asked: DataFrame) -> DataFrame:
         counts = np.empty(len(keys), np.int64)
         counts[order] = np.repeat(2 * totals + 1, np.diff(first, append=len(keys)))
         counts[order[first]] = 2 * totals
-        size = np.minimum(totals, DISCOUNTED + 1)
-        tally = [*np.bincount(size, minlength=DISCOUNTED + 2), *np.bincount(size, totals, DISCOUNTED + 2).astype(np.int64)]
+        size = np.minimum(totals, TALLIED - 1)
+        tally = [*np.bincount(size, minlength=TALLIED), *np.bincount(size, totals, TALLIED).astype(np.int64)]
         blocks = np.split(counts, np.cumsum([len(k) for k in lists])[:-1])
         return rows[["kind", "part", "chunk"]].assign(counts=[_pack(b) for b in blocks], tally=[tally] + [None] * (len(rows) - 1))
 
@@ -192,13 +194,12 @@ class Model:
     """The discount factors and totals of a model; its tables stay distributed."""
 
     def __init__(self, tallies: dict[int, list[int]]):
-        half = DISCOUNTED + 2
-        singles, doubles = (tallies.get(kind, [0] * 2 * half) for kind in (WORDS, PAIRS))
-        self.total, self.distinct = sum(singles[half:]), sum(singles[1:half])
-        self.word_factors = np.array(good_turing(dict(enumerate(singles[:half])), 1))
-        self.pair_factors = np.array(good_turing(dict(enumerate(doubles[:half])), 2))
+        singles, doubles = (tallies.get(kind, [0] * 2 * TALLIED) for kind in (WORDS, PAIRS))
+        self.total, self.distinct = sum(singles[TALLIED:]), sum(singles[1:TALLIED])
+        self.word_factors = np.array(good_turing(dict(enumerate(singles[:TALLIED])), 1))
+        self.pair_factors = np.array(good_turing(dict(enumerate(doubles[:TALLIED])), 2))
         # One token is set aside, so that unknown words have some probability even if nothing is discounted.
-        self.unknown = 1 - float(np.dot(self.word_factors, singles[half:])) / (self.total + 1)
+        self.unknown = 1 - float(np.dot([*self.word_factors, 1.0], singles[TALLIED:])) / (self.total + 1)
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """Of words seen so often; 0 for unknown ones."""

@@ -118,9 +118,9 @@ def mix(docs: DataFrame, labelled: DataFrame, domains: list[str], targets: list[
 
 
 def domains_of(labelled: DataFrame, most: int = 64) -> list[str]:
-    """The `most` most frequent domains of `labelled`, in order of name."""
+    """The `most` most frequent domains of `labelled`, in order of name; one without a name if no row has any."""
     top = labelled.where("domain is not null").groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most)
-    return sorted(r["domain"] for r in top.collect())
+    return sorted(r["domain"] for r in top.collect()) or [""]
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
