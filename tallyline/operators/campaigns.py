@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import settings
-from tallyline.functions.exprs import completed_of, floor_div, lit_ts, money, ratio_half_even, real_method
+from tallyline.functions.exprs import completed_of, floor_div, in_window, lit_ts, money, ratio_half_even, real_method
 
 SQL_REAL = ", ".join(f"'{m}'" for m in settings.REAL_METHODS)
 
@@ -398,3 +398,60 @@ def landing_funnel(purchases: DataFrame, tariffs: DataFrame, first_day: dt.date,
         )
 
     return landing.unionByName(daily).unionByName(breakdown(by_tariff, "tariff")).unionByName(breakdown(by_status, "status"))
+
+
+def campaign_week_report(campaigns: DataFrame, signups: DataFrame, ledger: DataFrame, as_of: dt.datetime, top: int = 5) -> DataFrame:
+    """Per campaign: registrations and real-provider deposits of the last week against the week before, and the best depositors.
+
+    Deposits count for every account that ever signed up through the campaign,
+    once per campaign; `top_depositors` goes by deposits of all time.
+    """
+    week = dt.timedelta(days=7)
+    now, before = in_window("created_at", as_of - week, as_of), in_window("created_at", as_of - 2 * week, as_of - week)
+    amount = F.col("amount_kopeks")
+    deposits = ledger.filter(completed_of(settings.DEPOSIT) & real_method()).groupBy("user_id").agg(
+        F.sum(amount).alias("ever"), F.sum(F.when(now, amount)).alias("now"), F.sum(F.when(before, amount)).alias("before")
+    )
+    registered = signups.groupBy("campaign_id").agg(F.count_if(now).alias("registrations"), F.count_if(before).alias("registrations_before"))
+    members = signups.select("campaign_id", "user_id").distinct().join(deposits, "user_id", "left").fillna(0, ["ever", "now", "before"])
+    sums = members.groupBy("campaign_id").agg(F.sum("now").alias("deposits_kopeks"), F.sum("before").alias("deposits_before"))
+    best = Window.partitionBy("campaign_id").orderBy(F.desc("ever"), "user_id")
+    leaders = members.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).groupBy("campaign_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "user_id"))), lambda m: m["user_id"]).alias("top_depositors")
+    )
+    rows = campaigns.select(F.col("id").alias("campaign_id")).join(registered, "campaign_id", "left").join(sums, "campaign_id", "left")
+    counts = ["registrations", "registrations_before", "deposits_kopeks", "deposits_before"]
+    rows = rows.join(leaders, "campaign_id", "left").fillna(0, counts)
+
+    def change(now: str, before: str) -> Column:
+        grown = ratio_half_even(F.col(now) - F.col(before), F.col(before), 2)
+        return F.when(F.col(before) != 0, grown).when(F.col(now) > 0, 100.0).otherwise(0.0)
+
+    return rows.select(
+        "campaign_id", "registrations", "registrations_before", change("registrations", "registrations_before").alias("registrations_change"),
+        "deposits_kopeks", "deposits_before", change("deposits_kopeks", "deposits_before").alias("deposits_change"),
+        F.coalesce("top_depositors", F.array().cast("array<bigint>")).alias("top_depositors"),
+    )
+
+
+CAMPAIGN_WEEK_REPORT_SQL = f"""
+WITH r AS (
+  SELECT campaign_id, COUNT(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00') AS n,
+    COUNT(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-17 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-06-24 00:00:00+00') AS b
+  FROM campaign_signups GROUP BY 1
+), m AS (
+  SELECT s.campaign_id, s.user_id, COALESCE(SUM(l.amount_kopeks), 0) AS ever,
+    COALESCE(SUM(l.amount_kopeks) FILTER (WHERE l.created_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00' AND l.created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'), 0) AS n,
+    COALESCE(SUM(l.amount_kopeks) FILTER (WHERE l.created_at >= TIMESTAMPTZ '2026-06-17 00:00:00+00' AND l.created_at < TIMESTAMPTZ '2026-06-24 00:00:00+00'), 0) AS b
+  FROM (SELECT DISTINCT campaign_id, user_id FROM campaign_signups) s
+  LEFT JOIN ledger l ON l.user_id = s.user_id AND l.is_completed AND l.type = 'deposit' AND l.payment_method IN ({SQL_REAL}) GROUP BY 1, 2
+), d AS (SELECT campaign_id, SUM(n) AS n, SUM(b) AS b, list(user_id ORDER BY ever DESC, user_id)[:5] AS best FROM m GROUP BY 1), t AS (
+  SELECT k.id, COALESCE(r.n, 0) AS rn, COALESCE(r.b, 0) AS rb, COALESCE(d.n, 0) AS dn, COALESCE(d.b, 0) AS db, COALESCE(d.best, []) AS best
+  FROM campaigns k LEFT JOIN r ON r.campaign_id = k.id LEFT JOIN d ON d.campaign_id = k.id
+)
+SELECT id AS campaign_id, rn AS registrations, rb AS registrations_before,
+  CASE WHEN rb <> 0 THEN ROUND_EVEN((rn - rb) * 100.0 / rb, 2) WHEN rn > 0 THEN 100.0 ELSE 0.0 END AS registrations_change,
+  CAST(dn AS BIGINT) AS deposits_kopeks, CAST(db AS BIGINT) AS deposits_before,
+  CASE WHEN db <> 0 THEN ROUND_EVEN((dn - db) * 100.0 / db, 2) WHEN dn > 0 THEN 100.0 ELSE 0.0 END AS deposits_change, best AS top_depositors
+FROM t
+"""

@@ -11,10 +11,13 @@ normalised and upserted on (external_id, method).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import settings
+from tallyline.functions.exprs import lit_ts
 from tallyline.functions.ranking import global_position
 from tallyline.sources.storage import cut_lineage
 
@@ -189,3 +192,85 @@ def import_reconciliation(src_users: DataFrame, id_map: DataFrame, src_payments:
     )
     out = users.unionByName(pays)
     return out.withColumn("missing_rows", F.col("source_rows") - F.col("mapped_rows"))
+
+
+def import_legacy_subscriptions(
+    src: DataFrame, accounts: DataFrame, subs: DataFrame, tariffs: DataFrame, as_of: dt.datetime, id_map: DataFrame | None = None
+) -> DataFrame:
+    """What becomes of each subscription of the older system.
+
+    outcome is `no_owner`, `mapped` (target_id is the subscription it already
+    has), `repeated` (target_id is the legacy row that moves in its place) or
+    `inserted`, with the new row's values. `id_map` (legacy_id,
+    subscription_id) lists earlier imports, which count as mapped; rows
+    without a control-plane id are recognised by it alone.
+    """
+    owners = accounts.filter(F.col("telegram_id").isNotNull()).groupBy(F.col("telegram_id").alias("owner_telegram_id")).agg(F.min("id").alias("owner"))
+    moved = subs.filter(F.col("panel_uuid") != "").groupBy("panel_uuid").agg(F.min("id").alias("held"))
+    rows = src.join(owners, "owner_telegram_id", "left").join(moved, "panel_uuid", "left")
+    if id_map is not None:
+        earlier = id_map.groupBy(F.col("legacy_id").alias("id")).agg(F.min("subscription_id").alias("earlier"))
+        rows = rows.join(earlier, "id", "left").withColumn("held", F.coalesce("earlier", "held"))
+    since = F.coalesce("created_at", "updated_at")
+    fresh = rows.filter(F.col("owner").isNotNull() & F.col("held").isNull() & (F.col("panel_uuid") != ""))
+    firsts = fresh.groupBy("panel_uuid").agg(F.min(F.struct(since.isNull().alias("undated"), since.alias("at"), "id")).getField("id").alias("first"))
+    name = lambda c: F.lower(F.trim(c))
+    named = tariffs.groupBy(name("name").alias("tariff_key")).agg(F.min(F.struct("id", "traffic_limit_gb", "device_limit")).alias("tariff"))
+    rows = rows.join(firsts, "panel_uuid", "left").join(named, name("tariff_name") == F.col("tariff_key"), "left")
+    outcome = (
+        F.when(F.col("owner").isNull(), "no_owner").when(F.col("held").isNotNull(), "mapped")
+        .when(F.col("first") != F.col("id"), "repeated").otherwise("inserted")
+    )
+    start = F.coalesce(since, lit_ts(as_of))
+    end = F.coalesce("updated_at", "created_at", lit_ts(as_of - dt.timedelta(days=1)))
+    new = {
+        "user_id": F.col("owner"), "tariff_id": F.col("tariff.id"),
+        "traffic_limit_gb": F.coalesce("tariff.traffic_limit_gb", F.lit(0)), "device_limit": F.coalesce("tariff.device_limit", F.lit(1)),
+        "start_date": start, "end_date": F.greatest(start, F.least(end, lit_ts(as_of - dt.timedelta(seconds=1)))),
+    }
+    target = F.when(F.col("outcome") == "mapped", F.col("held")).when(F.col("outcome") == "repeated", F.col("first"))
+    return rows.withColumn("outcome", outcome).select(
+        "id", "outcome", target.alias("target_id"), *(F.when(F.col("outcome") == "inserted", value).alias(c) for c, value in new.items())
+    )
+
+
+def legacy_subscription_outputs(outcomes: DataFrame, src: DataFrame, subs: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The next subscriptions, with the inserted rows as expired ones under unused ids, and the id map."""
+    last = subs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    placed = global_position(outcomes.filter("outcome = 'inserted'"), [F.col("id")]).withColumn("subscription_id", F.col("position") + last)
+    defaults = {
+        "id": F.col("subscription_id"), "status": F.lit("expired"), "is_trial": F.lit(False), "traffic_used_gb": F.lit(0.0),
+        "purchased_traffic_gb": F.lit(0), "autopay_enabled": F.lit(False), "autopay_days_before": F.lit(3), "is_daily_paused": F.lit(False),
+        "connected_squads": F.array().cast("array<string>"), "created_at": F.col("start_date"), "updated_at": lit_ts(as_of),
+    }
+    rows = placed.join(src.select(F.col("id").alias("legacy_id"), "panel_uuid"), F.col("id") == F.col("legacy_id"))
+    own = set(rows.columns)
+    value = lambda f: defaults[f.name] if f.name in defaults else F.col(f.name) if f.name in own else F.lit(None)
+    added = rows.select(*(value(f).cast(f.dataType).alias(f.name) for f in subs.schema))
+    inserted = placed.select(F.col("id").alias("legacy_id"), "subscription_id")
+    mapped = outcomes.filter("outcome = 'mapped'").select(F.col("id").alias("legacy_id"), F.col("target_id").alias("subscription_id"))
+    repeated = outcomes.filter("outcome = 'repeated'").select("id", F.col("target_id").alias("legacy_id")).join(inserted, "legacy_id")
+    id_map = inserted.unionByName(mapped).unionByName(repeated.select(F.col("id").alias("legacy_id"), "subscription_id"))
+    return {"subscriptions": subs.unionByName(added), "id_map": id_map}
+
+
+IMPORT_LEGACY_SUBSCRIPTIONS_SQL = """
+WITH r AS (
+  SELECT l.*, COALESCE(l.created_at, l.updated_at) AS since,
+    (SELECT MIN(a.id) FROM accounts a WHERE a.telegram_id = l.owner_telegram_id) AS owner,
+    (SELECT MIN(s.id) FROM subscriptions s WHERE s.panel_uuid = l.panel_uuid AND l.panel_uuid <> '') AS held,
+    (SELECT MIN(t.id) FROM tariffs t WHERE lower(trim(t.name)) = lower(trim(l.tariff_name))) AS tariff
+  FROM legacy_subscriptions l
+), f AS (
+  SELECT *, CASE WHEN panel_uuid <> '' AND owner IS NOT NULL AND held IS NULL THEN
+    FIRST_VALUE(id) OVER (PARTITION BY panel_uuid, owner IS NOT NULL AND held IS NULL ORDER BY since NULLS LAST, id) END AS first FROM r
+), o AS (
+  SELECT *, CASE WHEN owner IS NULL THEN 'no_owner' WHEN held IS NOT NULL THEN 'mapped' WHEN first <> id THEN 'repeated' ELSE 'inserted' END AS outcome,
+    COALESCE(since, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS start FROM f
+), i AS (SELECT o.id, owner, tariff, COALESCE(t.traffic_limit_gb, 0) AS gb, COALESCE(t.device_limit, 1) AS devices, start,
+  GREATEST(start, LEAST(COALESCE(updated_at, created_at, TIMESTAMPTZ '2026-06-30 00:00:00+00'), TIMESTAMPTZ '2026-06-30 23:59:59+00')) AS finish
+  FROM o LEFT JOIN tariffs t ON t.id = o.tariff WHERE outcome = 'inserted')
+SELECT o.id, o.outcome, CASE o.outcome WHEN 'mapped' THEN held WHEN 'repeated' THEN first END AS target_id, i.owner AS user_id, i.tariff AS tariff_id,
+  i.gb AS traffic_limit_gb, i.devices AS device_limit, i.start AS start_date, i.finish AS end_date
+FROM o LEFT JOIN i ON i.id = o.id
+"""

@@ -267,3 +267,48 @@ SELECT provider, external_id, local_id, ledger_id,
 FROM t
 WHERE ledger_id IS NULL OR local_id IS NULL OR provider_amount IS DISTINCT FROM ledger_amount
 """
+
+
+def search_payments(callbacks: DataFrame, accounts: DataFrame, texts: list[str]) -> DataFrame:
+    """Payments that match any of `texts`, one row per text and payment.
+
+    `@name` is looked for in the payer's username, digits alone are the
+    payer's Telegram id, another text with an @ is looked for in the payer's
+    email, and anything else in the invoice id. Case doesn't matter, and no
+    character is a wildcard.
+    """
+    order = F.struct("received_at", "callback_id")
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(order.alias("at"), F.col(c).alias("v")))).getField("v")
+    found = dedup_callbacks(callbacks).groupBy(*PAYMENT_KEY).agg(
+        latest("user_id").alias("user_id"), latest("external_id").alias("external_id"),
+        F.max(F.struct(order.alias("at"), status_word().alias("v"))).getField("v").alias("status"), F.min("created_at").alias("created_at"),
+    )
+    payers = accounts.select(F.col("id").alias("user_id"), "username", "email", "telegram_id")
+
+    def matches(text: str) -> Column:
+        if text.startswith("@"):
+            return F.contains(F.lower("username"), F.lower(F.lit(text[1:])))
+        if text.isascii() and text.isdigit():
+            return F.col("telegram_id") == F.lit(text).try_cast("long")
+        return F.contains(F.lower("email" if "@" in text else "external_id"), F.lower(F.lit(text)))
+
+    hits = F.array_compact(F.array(*(F.when(matches(text), F.lit(text)) for text in dict.fromkeys(texts))))
+    return found.join(payers, "user_id", "left").select(
+        F.explode(hits).alias("search"), *PAYMENT_KEY, "user_id", "external_id", "status", "created_at"
+    )
+
+
+SEARCH_PAYMENTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (callback_id) * FROM payment_callbacks), p AS (
+  SELECT provider, local_id, arg_max(user_id, (received_at, callback_id)) FILTER (WHERE user_id IS NOT NULL) AS user_id,
+    arg_max(external_id, (received_at, callback_id)) FILTER (WHERE external_id IS NOT NULL) AS external_id,
+    arg_max_null(lower(trim(status)), (received_at, callback_id)) AS status, MIN(created_at) AS created_at
+  FROM c GROUP BY 1, 2
+), t AS (
+  SELECT '@_vpn' AS search UNION ALL SELECT '1@P' UNION ALL SELECT 'PAY_00'
+  UNION ALL SELECT CAST(telegram_id AS VARCHAR) FROM accounts WHERE id = 1 AND telegram_id IS NOT NULL
+)
+SELECT t.search, p.* FROM t JOIN (p LEFT JOIN accounts a ON a.id = p.user_id) ON CASE
+  WHEN search = '@_vpn' THEN contains(lower(a.username), '_vpn') WHEN search = '1@P' THEN contains(lower(a.email), '1@p')
+  WHEN search = 'PAY_00' THEN contains(lower(p.external_id), 'pay_00') ELSE CAST(a.telegram_id AS VARCHAR) = search END
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import settings
-from tallyline.functions.exprs import completed_of, discount, floor_days, floor_div, is_live, lit_ts, money
+from tallyline.functions.exprs import MICROS_PER_DAY, completed_of, discount, floor_days, floor_div, is_live, lit_ts, money
 
 # Standard traffic packages (GB, price in kopeks) and the unlimited price.
 TRAFFIC_PACKAGES = ((5, 2000), (10, 3500), (25, 7000), (50, 11000), (100, 15000), (250, 17000), (500, 19000),
@@ -30,6 +30,9 @@ CLASSIC_PERIOD_PRICES = {14: 50000, 30: 99000, 60: 189000, 90: 269000, 180: 4990
 PRICE_PER_DEVICE = 5000
 DEFAULT_DEVICE_LIMIT = 1
 
+# Least amount, in kopeks, that a saved card is charged.
+MIN_TOPUP = 5000
+
 
 def package_price(gb: Column, packages=TRAFFIC_PACKAGES, unlimited: int = UNLIMITED_TRAFFIC_PRICE) -> Column:
     """Price of `gb` gigabytes: the exact package, else the next larger; above the
@@ -389,3 +392,60 @@ SELECT id, CAST(period_part AS BIGINT) AS period_part, CAST(servers_part AS BIGI
   CAST({_sql_disc('(period_part + servers_part + traffic_part + devices_part)', 'offer')} AS BIGINT) AS total
 FROM q
 """
+
+
+def card_topups(
+    subs: DataFrame, tariffs: DataFrame, accounts: DataFrame, groups: DataFrame, servers: DataFrame, cards: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """Autopay subscriptions due for renewal whose wallet is short: the missing amount and the card to charge.
+
+    Due are active subscriptions within their lead time of at most four days,
+    and those expired for up to 48 hours. A renewal is for the tariff's
+    shortest period, or for 30 days without a tariff. Banks refuse tiny
+    charges, so a top-up is at least MIN_TOPUP. `cards` (id, user_id,
+    created_at) are the usable cards; the newest one is charged.
+    """
+    lead = F.least(F.lit(4), F.when(F.col("autopay_days_before") > 0, F.col("autopay_days_before")).otherwise(3))
+    soon = (F.col("status") == "active") & (F.unix_micros("end_date") <= F.unix_micros(lit_ts(as_of)) + lead * MICROS_PER_DAY)
+    lapsed = (F.col("status") == "expired") & (F.col("end_date") >= lit_ts(as_of - dt.timedelta(hours=48)))
+    due = subs.filter(F.col("autopay_enabled") & ~F.col("is_trial") & (soon | lapsed))
+
+    classic = quote_classic_renewals(due, accounts, groups, as_of, 30, servers).select("id", F.col("total").alias("cost"))
+    shortest = F.array_min(F.transform(F.map_keys("period_prices"), lambda days: days.cast("int"))).cast("string")
+    priced = tariffs.filter(~F.col("is_daily")).withColumn("days", shortest).select(
+        F.col("id").alias("tariff_id"), "days", F.try_element_at("period_prices", F.col("days")).alias("base"),
+        F.col("device_limit").alias("included"), F.coalesce("device_price_kopeks", F.lit(0)).alias("device_price"),
+    )
+    offer = F.when(F.col("promo_offer_discount_expires_at") <= lit_ts(as_of), 0).otherwise(F.col("promo_offer_discount_percent"))
+    wallets = accounts.select(F.col("id").alias("user_id"), "balance_kopeks", F.col("promo_group_id").alias("group_id"), offer.alias("offer"))
+    own_group = groups.select(F.col("id").alias("group_id"), "period_discounts", "device_discount_percent")
+    devices = F.greatest(F.lit(0), F.col("device_limit") - F.col("included")) * F.col("device_price")
+    subtotal = discount(F.col("base"), F.try_element_at("period_discounts", F.col("days"))) + discount(devices, F.col("device_discount_percent"))
+    by_tariff = due.join(priced, "tariff_id").join(wallets, "user_id").join(own_group, "group_id", "left").select("id", discount(subtotal, F.col("offer")).alias("cost"))
+
+    newest = cards.groupBy("user_id").agg(F.max(F.struct("created_at", "id")).getField("id").alias("card_id"))
+    short = due.select("id", "user_id").join(classic.unionByName(by_tariff), "id").join(wallets.select("user_id", "balance_kopeks"), "user_id")
+    short = short.filter((F.col("cost") > 0) & (F.col("cost") > F.col("balance_kopeks"))).join(newest, "user_id", "left")
+    missing = F.greatest(F.lit(MIN_TOPUP), F.col("cost") - F.col("balance_kopeks"))
+    return short.select("id", "user_id", F.col("cost").alias("cost_kopeks"), missing.cast("long").alias("topup_kopeks"), "card_id")
+
+
+CARD_TOPUPS_SQL = f"""
+WITH classic AS ({QUOTE_CLASSIC_RENEWALS_SQL}), t AS (
+  SELECT *, list_min(list_transform(map_keys(period_prices), lambda k: CAST(k AS INTEGER))) AS days FROM tariffs WHERE NOT is_daily
+), r AS (
+  SELECT s.id, s.user_id, a.balance_kopeks, s.tariff_id, t.period_prices[CAST(t.days AS VARCHAR)] AS base,
+    GREATEST(0, s.device_limit - t.device_limit) * COALESCE(t.device_price_kopeks, 0) AS devices,
+    g.period_discounts[CAST(t.days AS VARCHAR)] AS gp, g.device_discount_percent AS gd,
+    CASE WHEN a.promo_offer_discount_expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00' THEN 0 ELSE a.promo_offer_discount_percent END AS offer
+  FROM subscriptions s JOIN accounts a ON a.id = s.user_id LEFT JOIN t ON t.id = s.tariff_id LEFT JOIN promo_groups g ON g.id = a.promo_group_id
+  WHERE s.autopay_enabled AND NOT s.is_trial AND (
+    s.status = 'active' AND s.end_date <= TIMESTAMPTZ '2026-07-01 00:00:00+00' + to_days(LEAST(4, CASE WHEN s.autopay_days_before > 0 THEN s.autopay_days_before ELSE 3 END))
+    OR s.status = 'expired' AND s.end_date >= TIMESTAMPTZ '2026-06-29 00:00:00+00')
+), q AS (SELECT *, {_sql_disc('base', 'gp')} + {_sql_disc('devices', 'gd')} AS subtotal FROM r), c AS (
+  SELECT q.id, q.user_id, q.balance_kopeks, CASE WHEN q.tariff_id IS NULL THEN classic.total ELSE {_sql_disc('q.subtotal', 'q.offer')} END AS cost
+  FROM q LEFT JOIN classic ON classic.id = q.id
+), k AS (SELECT user_id, arg_max(id, (created_at, id)) AS card_id FROM account_records WHERE kind = 'saved_card' AND state = 'active' GROUP BY 1)
+SELECT c.id, c.user_id, CAST(cost AS BIGINT) AS cost_kopeks, CAST(GREATEST(5000, cost - balance_kopeks) AS BIGINT) AS topup_kopeks, k.card_id
+FROM c LEFT JOIN k ON k.user_id = c.user_id WHERE cost > 0 AND cost > balance_kopeks
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import settings
-from tallyline.functions.exprs import completed_of, floor_days, floor_div, is_live, lit_ts, ratio_half_even
+from tallyline.functions.exprs import completed_of, floor_days, floor_div, in_window, is_live, lit_ts, ratio_half_even
 
 DAY = dt.timedelta(days=1)
 
@@ -564,3 +564,44 @@ m AS (
 )
 SELECT *, available_kopeks >= 100000 AS eligible FROM t
 """
+
+
+def top_referrers_by_period(accounts: DataFrame, earnings: DataFrame, as_of: dt.datetime, periods: dict[str, int], k: int = 20) -> DataFrame:
+    """The `k` best referrers of each period (name to days before `as_of`), by earnings and by people invited.
+
+    The other figure breaks ties, then the lower id. Referrers without
+    earnings, or without invitees, in a period are not ranked by them.
+    """
+    longest = in_window("created_at", as_of - max(periods.values()) * DAY, as_of)
+    inside = lambda days: F.col("created_at") >= lit_ts(as_of - days * DAY)
+    invited = invitees(accounts).filter(longest).groupBy("referrer_id").agg(*(F.count_if(inside(d)).alias(f"i_{p}") for p, d in periods.items()))
+    earned = earnings.filter(longest).groupBy(F.col("user_id").alias("referrer_id")).agg(
+        *(F.sum(F.when(inside(d), F.col("amount_kopeks"))).alias(f"e_{p}") for p, d in periods.items())
+    )
+    both = invited.join(earned, "referrer_id", "full_outer").fillna(0)
+    ranked = F.array(*(
+        F.struct(F.lit(p).alias("period"), F.lit(by).alias("sort_by"), first.alias("first"), second.alias("second"), F.col(f"i_{p}").alias("invited"), F.col(f"e_{p}").alias("earnings_kopeks"))
+        for p in periods
+        for by, first, second in (("earnings", F.col(f"e_{p}"), F.col(f"i_{p}")), ("invited", F.col(f"i_{p}"), F.col(f"e_{p}")))
+    ))
+    order = Window.partitionBy("period", "sort_by").orderBy(F.desc("first"), F.desc("second"), "referrer_id")
+    rows = both.select("referrer_id", F.explode(ranked).alias("r")).select("referrer_id", "r.*").filter(F.col("first") > 0)
+    return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "period", "sort_by", "rank", "referrer_id", "invited", "earnings_kopeks"
+    )
+
+
+TOP_REFERRERS_BY_PERIOD_SQL = """
+WITH p AS (SELECT 'week' AS period, TIMESTAMPTZ '2026-06-24 00:00:00+00' AS start UNION ALL SELECT 'month', TIMESTAMPTZ '2026-06-01 00:00:00+00'),
+x AS (
+  SELECT p.period, a.referred_by_id AS referrer_id, 1 AS invited, 0 AS amount FROM accounts a JOIN p ON a.created_at >= p.start
+  WHERE a.referred_by_id <> a.id AND a.created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  UNION ALL
+  SELECT p.period, e.user_id, 0, e.amount_kopeks FROM referral_earnings e JOIN p ON e.created_at >= p.start WHERE e.created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+), s AS (SELECT period, referrer_id, CAST(SUM(invited) AS BIGINT) AS invited, CAST(SUM(amount) AS BIGINT) AS earnings_kopeks FROM x GROUP BY 1, 2)
+SELECT period, 'earnings' AS sort_by, CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, referrer_id, invited, earnings_kopeks FROM s WHERE earnings_kopeks > 0
+WINDOW w AS (PARTITION BY period ORDER BY earnings_kopeks DESC, invited DESC, referrer_id) QUALIFY rank <= 20
+UNION ALL
+SELECT period, 'invited', CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, referrer_id, invited, earnings_kopeks FROM s WHERE invited > 0
+WINDOW w AS (PARTITION BY period ORDER BY invited DESC, earnings_kopeks DESC, referrer_id) QUALIFY rank <= 20
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import settings
@@ -319,3 +319,49 @@ def usage_report(
         F.coalesce("spent_kopeks", F.lit(0)).cast("long").alias("spent_kopeks"), "first_start", "last_end",
         *node_cols, "total_bytes", "ratio", "risk",
     )
+
+
+def traffic_violations(
+    polls: DataFrame, node_usage: DataFrame, ignored_node: Column, excluded_user: Column,
+    growth_bytes: int = 5 * settings.GIB, day_bytes: int = 50 * settings.GIB,
+) -> DataFrame:
+    """Fast counter growth between polls, and heavy days, of everyone not exempt.
+
+    `ignored_node` is a condition on `node_uuid` and drops violations seen on
+    such nodes; those without a node stay. `excluded_user` is a condition on
+    `user_uuid` and exempts from the growth check only. A heavy day counts all
+    nodes and is laid to the node of the user's latest poll.
+    """
+    own = Window.partitionBy("uuid").orderBy("polled_at")
+    grown = F.col("used_traffic_bytes") - F.lag("used_traffic_bytes").over(own)
+    gap = F.unix_micros("polled_at") - F.unix_micros(F.lag("polled_at").over(own))
+    counted = polls.filter(F.col("used_traffic_bytes").isNotNull()).dropDuplicates(["uuid", "polled_at"])
+    fast = counted.withColumn("bytes", grown).withColumn("gap", gap).filter((F.col("bytes") >= growth_bytes) & (F.col("gap") <= 86_400_000_000))
+    fast = fast.select(
+        F.lit("fast").alias("check_type"), F.col("uuid").alias("user_uuid"), F.col("polled_at").alias("observed_at"), "bytes", F.col("last_node_uuid").alias("node_uuid")
+    ).filter(~excluded_user)
+    heavy = (
+        node_usage.dropDuplicates(["user_uuid", "node_uuid", "usage_date"])
+        .groupBy("user_uuid", "usage_date").agg(F.sum("total_bytes").alias("bytes")).filter(F.col("bytes") >= day_bytes)
+    )
+    latest = polls.groupBy(F.col("uuid").alias("user_uuid")).agg(F.max(F.struct("polled_at", "last_node_uuid")).getField("last_node_uuid").alias("node_uuid"))
+    daily = heavy.join(latest, "user_uuid", "left").select(
+        F.lit("daily").alias("check_type"), "user_uuid", F.col("usage_date").cast("timestamp").alias("observed_at"), "bytes", "node_uuid"
+    )
+    return fast.unionByName(daily).filter(F.col("node_uuid").isNull() | ~ignored_node)
+
+
+TRAFFIC_VIOLATIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (uuid, polled_at) * FROM panel_polls WHERE used_traffic_bytes IS NOT NULL), g AS (
+  SELECT uuid, polled_at, used_traffic_bytes - LAG(used_traffic_bytes) OVER w AS bytes, polled_at - LAG(polled_at) OVER w AS gap, last_node_uuid
+  FROM p WINDOW w AS (PARTITION BY uuid ORDER BY polled_at)
+), d AS (
+  SELECT user_uuid, usage_date, SUM(total_bytes) AS bytes FROM (SELECT DISTINCT ON (user_uuid, node_uuid, usage_date) * FROM node_usage) GROUP BY 1, 2
+), n AS (SELECT uuid, arg_max_null(last_node_uuid, polled_at) AS node FROM panel_polls GROUP BY 1), v AS (
+  SELECT 'fast' AS check_type, uuid AS user_uuid, polled_at AS observed_at, bytes, last_node_uuid AS node_uuid FROM g
+  WHERE bytes >= 5368709120 AND gap <= INTERVAL 24 HOUR AND lower(uuid[1]) <> 'f'
+  UNION ALL
+  SELECT 'daily', d.user_uuid, CAST(d.usage_date AS TIMESTAMPTZ), CAST(d.bytes AS BIGINT), n.node FROM d LEFT JOIN n ON n.uuid = d.user_uuid WHERE d.bytes >= 53687091200
+)
+SELECT * FROM v WHERE node_uuid IS NULL OR NOT regexp_matches(node_uuid, '^[0-5]')
+"""

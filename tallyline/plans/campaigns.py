@@ -48,3 +48,9 @@ def campaign_network_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: registrants' invitees, spending and top referrer."""
     t = Tables(spark, root)
     return campaigns.campaign_network_stats(t.dimension("campaigns"), t.campaign_signups, t.accounts, t.ledger)
+
+
+def campaign_week_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: the last week against the week before, and the best depositors."""
+    t = Tables(spark, root)
+    return campaigns.campaign_week_report(t.dimension("campaigns"), t.campaign_signups, t.ledger, DEFAULT_AS_OF)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import maintenance
+from tallyline.operators import legacy, maintenance
 from tallyline.settings import DEFAULT_AS_OF
-from tallyline.sources.storage import run_folder, write_snapshot
+from tallyline.sources.storage import cut_lineage, run_folder, write_snapshot
 from tallyline.sources.tables import Tables
 
 
@@ -98,3 +98,13 @@ def merge_accounts(spark: SparkSession, root: str) -> DataFrame:
     report, nxt = maintenance.merge_accounts(tables, pairs, DEFAULT_AS_OF)
     write_snapshot(nxt, run_folder(spark, "merge_accounts"))
     return report
+
+
+def import_legacy_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Move an older system's subscriptions over as expired ones; writes the next subscriptions and the id map."""
+    t = Tables(spark, root)
+    src = t.legacy_subscriptions
+    outcomes = cut_lineage(legacy.import_legacy_subscriptions(src, t.accounts, t.subscriptions, t.dimension("tariffs"), DEFAULT_AS_OF))
+    nxt = legacy.legacy_subscription_outputs(outcomes, src, t.subscriptions, DEFAULT_AS_OF)
+    write_snapshot(nxt, run_folder(spark, "import_legacy_subscriptions"))
+    return outcomes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import payments
 from tallyline.settings import DEFAULT_AS_OF
@@ -29,3 +30,10 @@ def payment_ledger_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Provider payments and ledger rows that disagree."""
     t = Tables(spark, root)
     return payments.payment_ledger_gaps(payments.unified_payments(t.payment_callbacks), t.ledger)
+
+
+def search_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments by username, email, invoice id, and the Telegram id of the first account."""
+    t = Tables(spark, root)
+    first = t.accounts.filter("id = 1 and telegram_id is not null").select(F.col("telegram_id").cast("string")).take(1)
+    return payments.search_payments(t.payment_callbacks, t.accounts, ["@_vpn", "1@P", "PAY_00", *(r[0] for r in first)])

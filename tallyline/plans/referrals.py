@@ -57,3 +57,9 @@ def referral_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per referrer: earned, spent, withdrawn, available and eligibility."""
     t = Tables(spark, root)
     return referrals.referral_balance(t.accounts, t.referral_earnings, t.ledger, DEFAULT_AS_OF)
+
+
+def top_referrers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best referrers of the last week and month, by earnings and by people invited."""
+    t = Tables(spark, root)
+    return referrals.top_referrers_by_period(t.accounts, t.referral_earnings, DEFAULT_AS_OF, {"week": 7, "month": 30})

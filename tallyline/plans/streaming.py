@@ -32,17 +32,14 @@ def daily_usage_violations(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_usage_violations(spark, table_path(root, "node_usage"), run_folder(spark, "daily_usage_violations"))
 
 
-def run_usage_spike_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    stream = io.read_stream(spark, source, PANEL_POLLS)
-    writer = usage.usage_spike_stream(stream).writeStream.outputMode("append").format("parquet").option(
-        "path", f"{folder}/alerts"
-    )
-    io.run_available(writer, f"{folder}/checkpoint")
-    return spark.read.schema(usage.SPIKE_OUTPUT).parquet(f"{folder}/alerts")
+def run_usage_spike_alerts(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = io.read_stream(spark, source, PANEL_POLLS, max_files_per_trigger)
+    io.run_available(stream.writeStream.foreachBatch(usage.spike_batch_writer(folder)), f"{folder}/checkpoint")
+    return usage.current_spike_alerts(spark, folder)
 
 
 def usage_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Counter spikes of 5 GiB or more between polls, at most one alert per hour per user."""
+    """Counter spikes of 5 GiB or more between polls, at most one alert per hour per user, late polls included."""
     return run_usage_spike_alerts(spark, table_path(root, "panel_polls"), run_folder(spark, "usage_spike_alerts"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import usage
 from tallyline.sources.tables import Tables
@@ -48,3 +49,9 @@ def dedup_panel_users(spark: SparkSession, root: str) -> DataFrame:
 def server_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Live subscriptions and users per server group."""
     return usage.server_occupancy(Tables(spark, root).subscriptions)
+
+
+def traffic_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fast growth and heavy days; nodes 0 to 5 are ignored, and users of group f are exempt from the growth check."""
+    t = Tables(spark, root)
+    return usage.traffic_violations(t.panel_polls, t.node_usage, F.col("node_uuid").rlike("^[0-5]"), F.col("user_uuid").rlike("^[fF]"))

@@ -135,7 +135,12 @@ ACCOUNT_RECORDS = _struct(
     ("prize", _struct(("type", S), ("name", S), ("value_kopeks", L))),
 )
 
+LEGACY_SUBSCRIPTIONS = _struct(
+    ("id", L), ("owner_telegram_id", L), ("tariff_name", S), ("panel_uuid", S), ("created_at", TS), ("updated_at", TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "legacy_subscriptions": LEGACY_SUBSCRIPTIONS,
     "servers": SERVERS,
     "polls": POLLS,
     "account_records": ACCOUNT_RECORDS,

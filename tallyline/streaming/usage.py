@@ -1,9 +1,10 @@
 """Streaming traffic alerts: daily usage violations and counter spikes.
 
 Daily violations are a windowed aggregate over one UTC day per user, keyed
-and combined by Spark. Spike alerts need an ordered fold per control-plane
-user (a suppressed alert does not restart the cooldown), which runs in an
-Arrow-batched pandas state function keyed by user.
+and combined by Spark. Spike alerts depend on the order of a user's polls, and
+polls may arrive late. So every poll is stored, and each micro-batch works out
+again what happened to its users since their earliest new poll, then corrects
+the alerts written before.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline import settings
+from tallyline.streaming.io import read_sink, versioned_upsert
 
 GIB = settings.GIB
 SPIKE_BYTES = 5 * GIB
@@ -40,120 +42,120 @@ def daily_violation_updates(usage: DataFrame, threshold_bytes: int = 50 * GIB, d
     )
 
 
-SPIKE_OUTPUT = T.StructType([
+POLLS = T.StructType([
     T.StructField("uuid", T.StringType()),
-    T.StructField("polled_at", T.TimestampType()),
-    T.StructField("delta_bytes", T.LongType()),
+    T.StructField("polled_us", T.LongType()),
+    T.StructField("used_traffic_bytes", T.LongType()),
     T.StructField("last_node_uuid", T.StringType()),
+    T.StructField("day", T.DateType()),
 ])
-SPIKE_STATE = T.StructType([
-    T.StructField("last_value", T.LongType()),
-    T.StructField("last_us", T.LongType()),
-    T.StructField("last_alert_us", T.LongType()),
+ALERT_VERSIONS = T.StructType([
+    T.StructField("uuid", T.StringType()),
+    T.StructField("polled_us", T.LongType()),
+    T.StructField("delta_bytes", T.LongType()),
+    T.StructField("last_node_uuid", T.StringType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    T.StructField("_batch", T.LongType()),
 ])
+ALERT = ["uuid", "polled_us", "delta_bytes", "last_node_uuid"]
 
 
-def spike_fold(polls: list[tuple], state: tuple | None, spike_bytes: int = SPIKE_BYTES) -> tuple[list[tuple], tuple]:
-    """Fold one user's polls, (polled_at, polled_us, counter, node) sorted by
-    time, into alerts and the new state.
+def _counted(polls: DataFrame) -> DataFrame:
+    return polls.filter(F.col("used_traffic_bytes").isNotNull()).select(
+        "uuid", F.unix_micros("polled_at").alias("polled_us"), "used_traffic_bytes", "last_node_uuid", F.to_date("polled_at").alias("day")
+    )
 
-    State is (last counter value, its poll time, last emitted alert time), in
-    epoch microseconds. The first poll, a poll more than 24 h after the
-    previous one, and a counter reset never fire; a firing within the hour
-    after the last emitted alert is suppressed and does not restart the hour.
-    """
-    last_value, last_us, last_alert = state if state is not None else (None, None, None)
-    alerts = []
-    for polled_at, t_us, value, node in polls:
-        t_us, value = int(t_us), int(value)
-        if last_us is not None and t_us < last_us:
-            continue
-        if last_value is not None and t_us - last_us <= BASELINE_TTL_US:
-            delta = value - last_value
-            if delta >= spike_bytes and (last_alert is None or t_us - last_alert > COOLDOWN_US):
-                alerts.append((polled_at, delta, node))
-                last_alert = t_us
-        last_value, last_us = value, t_us
-    return alerts, (last_value, last_us, last_alert)
 
+def _firing(polls: DataFrame, spike_bytes: int) -> DataFrame:
+    """Polls whose counter grew by `spike_bytes` or more since the user's previous poll, at most 24 hours before."""
+    own = Window.partitionBy("uuid").orderBy("polled_us")
+    grown = F.col("used_traffic_bytes") - F.lag("used_traffic_bytes").over(own)
+    gap = F.col("polled_us") - F.lag("polled_us").over(own)
+    rows = polls.dropDuplicates(["uuid", "polled_us"]).withColumn("delta_bytes", grown).withColumn("gap", gap)
+    return rows.filter((F.col("delta_bytes") >= spike_bytes) & (F.col("gap") <= BASELINE_TTL_US))
 
-POLL_COLS = ["polled_at", "polled_us", "used_traffic_bytes", "last_node_uuid"]
 
+def _cooled_down(fired: DataFrame) -> DataFrame:
+    """The polls of `fired` that become alerts: over an hour after the user's last alert.
 
-def _prepare(polls: DataFrame) -> DataFrame:
-    return polls.filter(F.col("used_traffic_bytes").isNotNull()).select(
-        "uuid", "polled_at", F.unix_micros("polled_at").alias("polled_us"), "used_traffic_bytes", "last_node_uuid",
-    )
+    Rows with `given` are alerts already; they start the hour and are not
+    returned. Each task goes through its users in order of time and remembers
+    one alert.
+    """
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        user, last = None, None
+        for batch in batches:
+            chosen = []
+            for uuid, at, given in zip(batch["uuid"], batch["polled_us"], batch["given"], strict=True):
+                if uuid != user:
+                    user, last = uuid, None
+                alert = given or last is None or at - last > COOLDOWN_US
+                last = at if alert else last
+                chosen.append(alert and not given)
+            yield batch.loc[chosen, ALERT]
 
-def _to_frame(uuids: list[str], alerts: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "uuid": pd.Series(uuids, dtype="object"),
-            "polled_at": pd.Series([a[0] for a in alerts], dtype="datetime64[us]"),
-            "delta_bytes": pd.Series([a[1] for a in alerts], dtype="int64"),
-            "last_node_uuid": pd.Series([a[2] for a in alerts], dtype="object"),
-        }
-    )
+    ordered = fired.select(*ALERT, "given").repartition("uuid").sortWithinPartitions("uuid", "polled_us")
+    return ordered.mapInPandas(run, "uuid string, polled_us long, delta_bytes long, last_node_uuid string")
 
 
-def _columns(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    return list(zip(*[pdf[c].tolist() for c in cols]))
+def _as_output(alerts: DataFrame) -> DataFrame:
+    return alerts.select("uuid", F.timestamp_micros("polled_us").alias("polled_at"), "delta_bytes", "last_node_uuid")
 
 
-def usage_spike_alerts_batch(polls: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spike alerts over a whole poll table (batch form).
+def usage_spike_alerts_batch(polls: DataFrame, spike_bytes: int = SPIKE_BYTES) -> DataFrame:
+    """Spike alerts over a whole poll table.
 
-    Polls are hash-partitioned by user into `partitions` tasks and sorted by
-    (user, time) within each; one pass per task folds user after user.
+    The first poll, one more than 24 hours after the previous, and a counter
+    reset never fire. A poll that fires within an hour of the user's last alert
+    is no alert and does not restart the hour.
     """
-    n = partitions or int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _prepare(polls.dropDuplicates(["uuid", "polled_at"]))
-    ordered = rows.repartition(n, "uuid").sortWithinPartitions("uuid", "polled_us")
-    cols = ["uuid", *POLL_COLS]
+    return _as_output(_cooled_down(_firing(_counted(polls), spike_bytes).withColumn("given", F.lit(False))))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, state = None, None
-        for pdf in batches:
-            out_uuids, out_alerts = [], []
-            for r in _columns(pdf, cols):
-                if r[0] != cur:
-                    cur, state = r[0], None
-                alerts, state = spike_fold([r[1:]], state)
-                out_uuids.extend([cur] * len(alerts))
-                out_alerts.extend(alerts)
-            yield _to_frame(out_uuids, out_alerts)
-
-    return ordered.mapInPandas(run, SPIKE_OUTPUT)
-
-
-def usage_spike_stream(polls: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Spike alerts from a stream of polls (append mode).
-
-    Redelivered polls are dropped within the watermark. Each user's state
-    keeps the last counter, its time and the last emitted alert; it expires
-    24 hours after the user's last poll, when no baseline is left to compare.
-    Polls of one micro-batch are applied in poll-time order; a poll older than
-    the user's last applied one is too late to change the chain and is skipped.
+
+def _alerts_before(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """The alerts that stand after all micro-batches before `batch_id`, or after all."""
+    versions = read_sink(spark, f"{folder}/alerts", ALERT_VERSIONS)
+    if batch_id is not None:
+        versions = versions.filter(F.col("_batch") < batch_id)
+    latest = versions.groupBy("uuid", "polled_us").agg(F.max(F.struct("_batch", "withdrawn", "delta_bytes", "last_node_uuid")).alias("v"))
+    return latest.filter(~F.col("v.withdrawn")).select("uuid", "polled_us", "v.delta_bytes", "v.last_node_uuid")
+
+
+def current_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that stand after all polls so far."""
+    return _as_output(_alerts_before(spark, folder))
+
+
+def spike_batch_writer(folder: str, spike_bytes: int = SPIKE_BYTES):
+    """`foreachBatch` function that stores new polls and brings the alerts of their users up to date.
+
+    Of a user's past it reads the polls from a day before the earliest new one
+    and the alerts from an hour before it; nothing older can matter. Polls are
+    stored by day, so a batch without late polls reads the last days only. A
+    batch that runs again after a failure ignores what its first run wrote.
     """
-    rows = _prepare(polls.withWatermark("polled_at", delay).dropDuplicatesWithinWatermark(["uuid", "polled_at"]))
+    put = versioned_upsert(f"{folder}/alerts")
 
-    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, new = batch.sparkSession, _counted(batch)
+        earliest = new.agg(F.min("day")).first()[0]
+        if earliest is None:
             return
-        polls_ = []
-        for pdf in pdfs:
-            polls_.extend(_columns(pdf, POLL_COLS))
-        if not polls_:
-            return
-        polls_.sort(key=lambda r: int(r[1]))
-        alerts, new_state = spike_fold(polls_, state.get if state.exists else None)
-        state.update(new_state)
-        state.setTimeoutTimestamp((new_state[1] + BASELINE_TTL_US) // 1000)
-        yield _to_frame([key[0]] * len(alerts), alerts)
-
-    return rows.groupBy("uuid").applyInPandasWithState(fold, SPIKE_OUTPUT, SPIKE_STATE, "append", "EventTimeTimeout")
+        new.write.mode("append").partitionBy("day").parquet(f"{folder}/polls")
+        since = new.groupBy("uuid").agg(F.min("polled_us").alias("since"))
+        stored = read_sink(spark, f"{folder}/polls", POLLS).filter(F.col("day") >= F.date_sub(F.lit(earliest), 1))
+        recent = stored.join(since, "uuid").filter(F.col("polled_us") >= F.col("since") - BASELINE_TTL_US)
+        fired = _firing(recent, spike_bytes).filter(F.col("polled_us") >= F.col("since")).select(*ALERT, F.lit(False).alias("given"))
+        standing = _alerts_before(spark, folder, batch_id).join(since, "uuid").filter(F.col("polled_us") >= F.col("since") - COOLDOWN_US)
+        kept = standing.filter(F.col("polled_us") < F.col("since")).select(*ALERT, F.lit(True).alias("given"))
+        alerts = _cooled_down(fired.unionByName(kept)).withColumn("withdrawn", F.lit(False))
+        redone = standing.filter(F.col("polled_us") >= F.col("since")).select(*ALERT, F.lit(True).alias("withdrawn"))
+        # A withdrawal and an alert for the same poll in one batch leave the alert.
+        both = alerts.unionByName(redone).groupBy("uuid", "polled_us").agg(F.min(F.struct("withdrawn", "delta_bytes", "last_node_uuid")).alias("v"))
+        put(both.select("uuid", "polled_us", "v.delta_bytes", "v.last_node_uuid", "v.withdrawn"), batch_id)
+
+    return write
 
 
 USAGE_SPIKE_ALERTS_SQL = """

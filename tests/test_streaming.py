@@ -50,17 +50,31 @@ def test_spike_stream_matches_sql_and_batch(spark, request, which):
     same(got, usage.usage_spike_alerts_batch(Tables(spark, root).panel_polls))
 
 
-def test_spike_fold_rules():
+def test_spike_rules(spark):
     gib = 1 << 30
-    t0 = pd.Timestamp("2026-06-01", tz="UTC")
+    t0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
     # Made-up counter readings: first poll, +6 GiB (fires), +6 GiB 10 min later (suppressed),
     # reset, +6 GiB after the hour (fires), then a 25-hour gap with +9 GiB (never fires).
     minutes = [0, 10, 20, 30, 80, 80 + 25 * 60]
     values = [10, 16, 22, 1, 7, 16]
-    times = [t0 + pd.Timedelta(minutes=m) for m in minutes]
-    polls = [(t, t.value // 1000, v * gib, "n") for t, v in zip(times, values)]
-    alerts, _ = usage.spike_fold(polls, None)
-    assert [(a[0], a[1]) for a in alerts] == [(times[1], 6 * gib), (times[4], 6 * gib)]
+    times = [t0 + dt.timedelta(minutes=m) for m in minutes]
+    polls = spark.createDataFrame(
+        [("u", t, v * gib, "n") for t, v in zip(times, values)], "uuid string, polled_at timestamp, used_traffic_bytes long, last_node_uuid string"
+    )
+    alerts = usage.usage_spike_alerts_batch(polls).select("polled_at", "delta_bytes")
+    expected = spark.createDataFrame([(times[1], 6 * gib), (times[4], 6 * gib)], "polled_at timestamp, delta_bytes long")
+    same(alerts, expected)
+
+
+def test_spike_stream_corrects_alerts_for_late_polls(spark, sf001):
+    polls = Tables(spark, sf001).panel_polls
+    work = tempfile.mkdtemp(prefix="spikes-")
+    # Files by a hash of the poll, so that each holds polls older and newer than those of the others.
+    parts = polls.withColumn("part", F.pmod(F.xxhash64("uuid", "polled_at"), F.lit(3)))
+    for i in range(3):
+        parts.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(f"{work}/live/batch{i}")
+        got = plans.run_usage_spike_alerts(spark, f"{work}/live", f"{work}/job", max_files_per_trigger=1)
+        same(got, usage.usage_spike_alerts_batch(parts.filter(F.col("part") <= i)))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
