@@ -34,7 +34,7 @@ def campaign_funnel(
     overall row.
     """
     trial = subs.filter(F.col("is_trial")).select("user_id").distinct().withColumn("has_trial", F.lit(True))
-    led = ledger.groupBy("user_id").agg(
+    led = ledger.filter(completed_of((settings.SUBPAY, settings.DEPOSIT))).groupBy("user_id").agg(
         F.bool_or(completed_of(settings.SUBPAY)).alias("has_subpay"),
         F.sum(F.when(completed_of(settings.DEPOSIT) & real_method(), money()).otherwise(0)).alias("deposits"),
     )

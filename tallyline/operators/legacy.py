@@ -83,12 +83,13 @@ def match_legacy_users(src: DataFrame, users: DataFrame, id_map: DataFrame) -> D
 def import_legacy_users(src: DataFrame, users: DataFrame, id_map: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (id map for every source row, next users snapshot).
 
-    Existing fields win over source values; blocked is sticky; several source
-    rows landing on one new account take the largest balance; referrers are
-    remapped through the id map, never to the account itself.
+    Existing names and addresses win over source values; blocked is sticky.
+    Balance and referrer come from the source, for accounts that existed too:
+    the largest balance of the source rows, at least 0, and the referrer
+    through the id map, never the account itself.
     """
     m = cut_lineage(match_legacy_users(src, users, id_map))
-    s = src.join(m, "legacy_id").withColumn("balance_kopeks", F.round(F.col("balance") * 100).cast("long"))
+    s = src.join(m, "legacy_id").withColumn("balance_kopeks", F.greatest(F.lit(0), F.round(F.coalesce("balance", F.lit(0)) * 100).cast("long")))
     ref_map = m.select(F.col("legacy_id").alias("referrer_legacy_id"), F.col("user_id").alias("ref_user"))
     s = s.join(ref_map, "referrer_legacy_id", "left")
     per = s.groupBy("user_id").agg(
@@ -107,6 +108,8 @@ def import_legacy_users(src: DataFrame, users: DataFrame, id_map: DataFrame) ->
         "email": F.coalesce("email", "s_email"),
         "username": F.coalesce("username", "s_username"),
         "first_name": F.coalesce("first_name", "s_first_name"),
+        "balance_kopeks": F.coalesce("s_balance", "balance_kopeks"),
+        "referred_by_id": F.coalesce("s_ref", "referred_by_id"),
         "status": F.when(F.coalesce("s_blocked", F.lit(False)), F.lit("blocked")).otherwise(F.col("status")),
     }).select(*users.columns)
     new = per.filter("is_new").select(

@@ -348,10 +348,13 @@ SELECT * FROM (
 
 
 def audience_segments(
-    accounts: DataFrame, subs: DataFrame, panel_events: DataFrame, as_of: dt.datetime
+    accounts: DataFrame, subs: DataFrame, panel_events: DataFrame, tariffs: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
     """Broadcast audiences: each active account's segments, and segment sizes.
 
+    Trials and running daily tariffs, which always end within a day, are not
+    `expiring`.
+
     Subscription rules mean "any of the account's subscriptions". Flags come
     from one aggregate per account (combined map-side), then every matching
     label is exploded. Rows with `section = 'member'` list (segment, user_id);
@@ -366,11 +369,12 @@ def audience_segments(
         return live & (F.col("end_date") <= lit_ts(as_of + days * DAY))
 
     ended = (F.col("status").isin("expired", "disabled")) | (F.col("end_date") <= lit_ts(as_of))
-    flags = subs.groupBy("user_id").agg(
+    renewable = (F.col("status") == "active") & ~F.col("is_trial") & ~running_daily()
+    flags = with_tariff_daily(subs, tariffs).groupBy("user_id").agg(
         F.bool_or(live).alias("live"),
         F.bool_or(paid_live).alias("paid_live"),
         F.bool_or(trial_live).alias("trial_live"),
-        F.bool_or(ends_within(3)).alias("ending_3d"),
+        F.bool_or(renewable & ends_within(3)).alias("ending_3d"),
         F.bool_or(ends_within(7)).alias("ending_7d"),
         F.bool_or(ended).alias("any_ended"),
         F.bool_or(paid_live & zero).alias("paid_zero"),
@@ -494,7 +498,7 @@ WITH f AS (
     BOOL_OR({live}) AS live,
     BOOL_OR({live} AND NOT s.is_trial) AS paid_live,
     BOOL_OR({live} AND s.is_trial) AS trial_live,
-    BOOL_OR({live} AND s.end_date <= {ahead(3)}) AS ending_3d,
+    BOOL_OR({live} AND s.end_date <= {ahead(3)} AND s.status = 'active' AND NOT s.is_trial AND NOT (COALESCE(d.is_daily, false) AND NOT s.is_daily_paused)) AS ending_3d,
     BOOL_OR({live} AND s.end_date <= {ahead(7)}) AS ending_7d,
     BOOL_OR(s.status IN ('expired', 'disabled') OR s.end_date <= {now}) AS any_ended,
     BOOL_OR({live} AND NOT s.is_trial AND COALESCE(s.traffic_used_gb, 0) <= 0) AS paid_zero,
@@ -503,7 +507,7 @@ WITH f AS (
     BOOL_OR({live} AND s.is_trial AND s.end_date <= {ahead(3)}) AS trial_ending,
     BOOL_OR(s.is_trial AND s.end_date <= {now}) AS trial_ended,
     list_sort(list_distinct(list(s.tariff_id) FILTER (WHERE {live} AND s.tariff_id IS NOT NULL))) AS live_tariffs
-  FROM subscriptions s GROUP BY s.user_id
+  FROM subscriptions s LEFT JOIN tariffs d ON d.id = s.tariff_id GROUP BY s.user_id
 ), lim AS (
   SELECT DISTINCT s.user_id FROM panel_events e JOIN subscriptions s ON s.id = e.subscription_id
   WHERE e.event_type = 'user.limited' AND e.occurred_at >= {ago(7)} AND e.occurred_at < {now}

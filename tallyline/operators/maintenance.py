@@ -288,8 +288,8 @@ def daily_billing_run(
     """Charge every due daily-tariff subscription one day's discounted price.
 
     Due: active, unpaused, on a daily tariff, not charged in the last 24 hours.
-    The price is the daily price less the account group's one-day period
-    discount. Per wallet, due subscriptions are visited by id and charged while
+    The price is the daily price less the one-day period discount of the
+    account's own group. Per wallet, due subscriptions are visited by id and charged while
     the remaining balance covers the price; the rest are suspended. Returns
     the per-subscription report; `billing_outputs` derives the ledger rows,
     balances and next subscriptions from it.
@@ -301,17 +301,14 @@ def daily_billing_run(
     global sort, so even a wallet with a large share of all subscriptions is
     ranked across many tasks. Only mixed-price wallets fold a sorted array.
     """
-    from tallyline.operators.pricing import account_pricing
-
     daily = tariffs.filter(F.col("is_daily")).select(F.col("id").alias("tariff_id"), "daily_price_kopeks")
     due = subs.filter(
         (F.col("status") == "active") & ~F.col("is_daily_paused")
         & (F.col("last_daily_charge_at").isNull() | (F.col("last_daily_charge_at") <= lit_ts(as_of - DAY)))
-    ).join(F.broadcast(daily), "tariff_id")
+    ).join(daily, "tariff_id")
     wallet = accounts.select(F.col("id").alias("user_id"), F.col("balance_kopeks").alias("balance"))
-    pricing = account_pricing(accounts, groups, as_of).select(
-        "user_id", F.coalesce(F.try_element_at("period_discounts", F.lit("1")), F.lit(0)).alias("p")
-    )
+    one_day = groups.select(F.col("id").alias("promo_group_id"), F.try_element_at("period_discounts", F.lit("1")).alias("p"))
+    pricing = accounts.select(F.col("id").alias("user_id"), "promo_group_id").join(one_day, "promo_group_id").select("user_id", "p")
     rows = due.join(pricing, "user_id", "left").join(wallet, "user_id", "left").select(
         "id", "user_id", "end_date", F.coalesce("balance", F.lit(0)).alias("balance"),
         discount(F.col("daily_price_kopeks"), F.coalesce("p", F.lit(0))).alias("price"),
@@ -340,13 +337,20 @@ def daily_billing_run(
     return report
 
 
-def billing_outputs(report: DataFrame, subs: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Ledger rows, new balances and the next subscriptions snapshot from a billing report."""
-    ledger_rows = report.filter(F.col("action") == "charged").select(
-        F.col("user_id"), F.lit(settings.SUBPAY).alias("type"), (-F.col("charge_kopeks")).alias("amount_kopeks"),
+def billing_outputs(report: DataFrame, subs: DataFrame, ledger: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Rows to append to the ledger, new balances and the next subscriptions snapshot from a billing report.
+
+    The ledger rows have the ledger's columns and unused ids; the external id
+    names the subscription and the day.
+    """
+    last = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    charged = global_position(report.filter(F.col("action") == "charged"), [F.col("id")])
+    ledger_rows = charged.select(
+        (F.col("position") + last).alias("id"), "user_id", F.lit(settings.SUBPAY).alias("type"), (-F.col("charge_kopeks")).alias("amount_kopeks"),
         F.lit("Daily charge").alias("description"), F.lit("balance").alias("payment_method"),
-        F.col("id").alias("subscription_id"), F.lit(True).alias("is_completed"), lit_ts(as_of).alias("created_at"),
-    )
+        F.concat(F.lit("daily:"), F.col("id").cast("string"), F.lit(f":{as_of:%Y-%m-%d}")).alias("external_id"),
+        F.lit(True).alias("is_completed"), lit_ts(as_of).alias("created_at"), lit_ts(as_of).alias("completed_at"),
+    ).select(*ledger.columns)
     balances = report.groupBy("user_id").agg(F.first("balance_after").alias("balance_kopeks"))
     changes = report.select("id", "new_end_date", "new_status", F.col("action"))
     next_subs = subs.join(changes, "id", "left").withColumns({
@@ -358,13 +362,12 @@ def billing_outputs(report: DataFrame, subs: DataFrame, as_of: dt.datetime) -> d
 
 
 DAILY_BILLING_RUN_SQL = """
-WITH RECURSIVE dg AS (SELECT MIN(id) AS id FROM promo_groups WHERE is_default),
-due AS (
+WITH RECURSIVE due AS (
   SELECT s.id, s.user_id, s.end_date, COALESCE(a.balance_kopeks, 0) AS balance,
     t.daily_price_kopeks - FLOOR(t.daily_price_kopeks * LEAST(GREATEST(COALESCE(g.period_discounts['1'], 0), 0), 100) / 100) AS price
   FROM subscriptions s JOIN tariffs t ON t.id = s.tariff_id AND t.is_daily
   LEFT JOIN accounts a ON a.id = s.user_id
-  LEFT JOIN promo_groups g ON g.id = COALESCE(a.promo_group_id, (SELECT id FROM dg))
+  LEFT JOIN promo_groups g ON g.id = a.promo_group_id
   WHERE s.status = 'active' AND NOT s.is_daily_paused
     AND (s.last_daily_charge_at IS NULL OR s.last_daily_charge_at <= TIMESTAMPTZ '2026-06-30 00:00:00+00')
 ), seq AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY id) AS rn FROM due),
@@ -384,16 +387,18 @@ FROM seq JOIN walk w ON w.id = seq.id JOIN fin ON fin.user_id = seq.user_id
 
 
 def expire_entitlements(
-    subs: DataFrame, accounts: DataFrame, as_of: dt.datetime, packs: DataFrame | None = None
+    subs: DataFrame, accounts: DataFrame, as_of: dt.datetime, packs: DataFrame | None = None, offers: DataFrame | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Expire lapsed traffic packs and personal discounts.
+    """Expire lapsed traffic packs, discount offers and personal discounts.
 
     Packs (subscription_id, traffic_gb, expires_at) that lapsed by `as_of`
     come off the traffic limit (at most the purchased total, never below the
     base); the next reset is the earliest remaining expiry. Personal offers
     whose expiry passed are reset to 0. Returns (change list, next snapshots).
     The change list has `kind` 'traffic_pack' (subscription id, GB removed,
-    next reset) or 'personal_discount' (account id, percent removed).
+    next reset), 'personal_discount' (account id, percent removed) or
+    'discount_offer' (offer id, its percent). `offers` (id, state, amount,
+    expires_at) that are still active after they lapsed become inactive.
     """
     if packs is not None:
         lapsed = F.col("expires_at") <= lit_ts(as_of)
@@ -430,7 +435,15 @@ def expire_entitlements(
         ),
     })
     changes = acc_changes if sub_changes is None else sub_changes.unionByName(acc_changes)
-    return changes, {"subscriptions": next_subs, "accounts": next_accounts}
+    nxt = {"subscriptions": next_subs, "accounts": next_accounts}
+    if offers is not None:
+        stale = (F.col("state") == "active") & F.coalesce(F.col("expires_at") <= lit_ts(as_of), F.lit(False))
+        changes = changes.unionByName(offers.filter(stale).select(
+            F.lit("discount_offer").alias("kind"), F.col("id").alias("target_id"), F.col("amount").cast("long").alias("amount"),
+            F.lit(None).cast("timestamp").alias("next_reset"),
+        ))
+        nxt["discount_offers"] = offers.withColumn("state", F.when(stale, "inactive").otherwise(F.col("state")))
+    return changes, nxt
 
 
 # Partner status ranks: a merge keeps the stronger status of the two accounts.
@@ -586,7 +599,7 @@ def apply_adjustments(
         F.col("id").alias("value"), F.col("traffic_limit_gb").alias("t_traffic"), F.col("device_limit").alias("t_devices"),
         F.col("allowed_squads").alias("t_squads"), F.lit(True).alias("t_known"),
     )
-    sub_acts = acts.filter(F.col("action").isin(*SUBSCRIPTION_ACTIONS)).join(F.broadcast(t), "value", "left")
+    sub_acts = acts.filter(F.col("action").isin(*SUBSCRIPTION_ACTIONS)).join(t, "value", "left")
     s = subs.join(sub_acts.withColumnRenamed("target_id", "id"), "id", "left")
     ended = (F.col("end_date") <= lit_ts(as_of)) | F.col("status").isin("expired", "disabled")
     live = F.col("status").isin(*settings.LIVE_STATUSES) & (F.col("end_date") > lit_ts(as_of))
@@ -630,8 +643,8 @@ def apply_adjustments(
     next_subs = s.filter(~on("delete")).select(*subs.columns)
 
     g = groups.select(F.col("id").alias("value"), F.lit(True).alias("g_known"))
-    acc_acts = acts.filter(F.col("action").isin(*ACCOUNT_ACTIONS)).join(F.broadcast(t), "value", "left").join(
-        F.broadcast(g), "value", "left"
+    acc_acts = acts.filter(F.col("action").isin(*ACCOUNT_ACTIONS)).join(t, "value", "left").join(
+        g, "value", "left"
     )
     ac = accounts.join(acc_acts.withColumnRenamed("target_id", "id"), "id", "left")
     acc_reason = (
@@ -683,6 +696,9 @@ SELECT 'personal_discount' AS kind, id AS target_id, CAST(promo_offer_discount_p
   NULL::TIMESTAMPTZ AS next_reset
 FROM accounts
 WHERE promo_offer_discount_percent > 0 AND promo_offer_discount_expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+UNION ALL
+SELECT 'discount_offer', id, amount, NULL::TIMESTAMPTZ FROM account_records
+WHERE kind = 'discount_offer' AND state = 'active' AND expires_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
 """
 
 

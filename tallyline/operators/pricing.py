@@ -85,7 +85,7 @@ def account_pricing(accounts: DataFrame, groups: DataFrame, as_of: dt.datetime)
         F.coalesce(F.col("promo_group_id"), default_id).alias("group_id"),
         offer.alias("offer_percent"),
     )
-    return acc.join(F.broadcast(g), "group_id", "left")
+    return acc.join(g, "group_id", "left")
 
 
 def quote_tariff_renewals(
@@ -174,7 +174,7 @@ def quote_tariff_switches(subs: DataFrame, tariffs: DataFrame, as_of: dt.datetim
     targets = candidates.agg(F.collect_list(F.struct("tid", "sp")).alias("t")).scalar()
     cur = candidates.select(F.col("tid").alias("tariff_id"), F.col("sp").alias("cur"))
     rows = subs.filter(~F.col("is_trial") & (F.col("status") == "active") & (F.col("end_date") > lit_ts(as_of))).join(
-        F.broadcast(cur), "tariff_id"
+        cur, "tariff_id"
     )
     rows = rows.select(
         "id", "tariff_id", "cur", floor_days("end_date", lit_ts(as_of)).alias("days_left"), targets.alias("targets")
@@ -270,7 +270,7 @@ def primary_promo_group(accounts: DataFrame, memberships: DataFrame, groups: Dat
     `memberships` holds (user_id, promo_group_id) rows.
     """
     ranked = memberships.join(
-        F.broadcast(groups.select(F.col("id").alias("promo_group_id"), "priority")), "promo_group_id"
+        groups.select(F.col("id").alias("promo_group_id"), "priority"), "promo_group_id"
     ).groupBy("user_id").agg(F.max(F.struct("priority", "promo_group_id")).getField("promo_group_id").alias("best"))
     return accounts.select(F.col("id").alias("user_id"), "promo_group_id").join(ranked, "user_id", "left").select(
         "user_id", F.coalesce("best", "promo_group_id").alias("group_id"),
@@ -322,7 +322,7 @@ def quote_classic_renewals(
     )
     if servers is not None:
         squads = rows.select("id", F.explode_outer(F.array_distinct("connected_squads")).alias("squad_uuid"))
-        srv = squads.join(F.broadcast(servers.select("squad_uuid", "price_kopeks")), "squad_uuid", "left").groupBy("id").agg(
+        srv = squads.join(servers.select("squad_uuid", "price_kopeks"), "squad_uuid", "left").groupBy("id").agg(
             F.sum(F.coalesce("price_kopeks", F.lit(0))).alias("servers_monthly")
         )
         rows = rows.join(srv, "id", "left")

@@ -18,6 +18,7 @@ from tallyline import settings
 from tallyline.functions.exprs import completed_of, floor_days, floor_div, in_window, is_live, lit_ts, ratio_half_even
 
 DAY = dt.timedelta(days=1)
+FIRST_TOPUP_REASON = "referral_first_topup"
 
 
 def invitees(accounts: DataFrame) -> DataFrame:
@@ -416,7 +417,9 @@ def referral_balance(
     earning), withdrawn and pending amounts, available balance and eligibility.
 
     Withdrawal requests (user_id, amount_kopeks, status, created_at) are
-    optional; without them completed `withdrawal` ledger rows count as
+    optional; approved and completed ones count as withdrawn, and no new one is
+    allowed while one is pending or within `cooldown_days` of the last. Without
+    them completed `withdrawal` ledger rows count as
     withdrawn and nothing is pending. Available is
     `min(wallet, max(0, earned - withdrawn - pending))`.
     """
@@ -443,7 +446,7 @@ def referral_balance(
     )
     if withdrawals is not None:
         req = withdrawals.groupBy("user_id").agg(
-            F.sum(F.when(F.col("status") == "completed", F.col("amount_kopeks")).otherwise(0)).alias("withdrawn_kopeks"),
+            F.sum(F.when(F.col("status").isin("approved", "completed"), F.col("amount_kopeks")).otherwise(0)).alias("withdrawn_kopeks"),
             F.sum(F.when(F.col("status") == "pending", F.col("amount_kopeks")).otherwise(0)).alias("pending_kopeks"),
             F.max(F.struct("created_at", "status")).alias("last_request"),
         )
@@ -515,9 +518,9 @@ def commission_rows(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     items = F.array(
         earning(F.col("referrer_id"), commission, "referral_commission_topup"),
         F.when(F.col("is_first"), earning(F.col("referrer_id"), F.lit(settings.FIRST_TOPUP_BONUS_REFERRER_KOPEKS),
-                                          "referral_first_topup")),
+                                          FIRST_TOPUP_REASON)),
         F.when(F.col("is_first"), earning(F.col("user_id"), F.lit(settings.FIRST_TOPUP_BONUS_INVITEE_KOPEKS),
-                                          "referral_first_topup")),
+                                          FIRST_TOPUP_REASON)),
     )
     out = t.select("ledger_id", F.col("user_id").alias("referral_id"), "created_at", F.explode(F.array_compact(items)).alias("e"))
     return out.select(
@@ -558,11 +561,17 @@ m AS (
 ), t AS (
   SELECT e.user_id, CAST(e.earned AS BIGINT) AS earned_kopeks, CAST(COALESCE(m.deposits, 0) AS BIGINT) AS own_deposits_kopeks,
     CAST(COALESCE(m.spending, 0) AS BIGINT) AS spending_kopeks, CAST(COALESCE(m.since_first, 0) AS BIGINT) AS spending_since_first_earning_kopeks,
-    CAST(COALESCE(m.withdrawn, 0) AS BIGINT) AS withdrawn_kopeks, CAST(0 AS BIGINT) AS pending_kopeks,
-    CAST(LEAST(COALESCE(a.balance_kopeks, 0), GREATEST(0, e.earned - COALESCE(m.withdrawn, 0))) AS BIGINT) AS available_kopeks
-  FROM e LEFT JOIN m USING (user_id) LEFT JOIN accounts a ON a.id = e.user_id
+    CAST(COALESCE(w.withdrawn, 0) AS BIGINT) AS withdrawn_kopeks, CAST(COALESCE(w.pending, 0) AS BIGINT) AS pending_kopeks,
+    CAST(LEAST(COALESCE(a.balance_kopeks, 0), GREATEST(0, e.earned - COALESCE(w.withdrawn, 0) - COALESCE(w.pending, 0))) AS BIGINT) AS available_kopeks,
+    w.last_at, w.last_state
+  FROM e LEFT JOIN m USING (user_id) LEFT JOIN accounts a ON a.id = e.user_id LEFT JOIN (
+    SELECT user_id, SUM(amount) FILTER (WHERE state IN ('approved', 'completed')) AS withdrawn, SUM(amount) FILTER (WHERE state = 'pending') AS pending,
+      MAX(created_at) AS last_at, arg_max(state, (created_at, state)) AS last_state
+    FROM account_records WHERE kind = 'withdrawal_request' GROUP BY 1
+  ) w ON w.user_id = e.user_id
 )
-SELECT *, available_kopeks >= 100000 AS eligible FROM t
+SELECT * EXCLUDE (last_at, last_state), available_kopeks >= 100000
+  AND (last_at IS NULL OR (last_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND last_state <> 'pending')) AS eligible FROM t
 """
 
 

@@ -75,17 +75,17 @@ def daily_billing_run(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "daily_billing_run")
     report.write.mode("error").parquet(f"{folder}/report")
     stored = spark.read.parquet(f"{folder}/report")
-    write_snapshot(maintenance.billing_outputs(stored, t.subscriptions, DEFAULT_AS_OF), f"{folder}/snapshot")
+    write_snapshot(maintenance.billing_outputs(stored, t.subscriptions, t.ledger, DEFAULT_AS_OF), f"{folder}/snapshot")
     return stored
 
 
 def expire_entitlements(spark: SparkSession, root: str) -> DataFrame:
-    """Take lapsed traffic packs off their subscriptions and reset lapsed personal discounts."""
+    """Take lapsed traffic packs off their subscriptions; end lapsed offers and personal discounts."""
     t = Tables(spark, root)
     packs = t.account_records.filter(F.col("kind") == "traffic_pack").select(
         "subscription_id", F.col("amount").alias("traffic_gb"), "expires_at"
     )
-    changes, nxt = maintenance.expire_entitlements(t.subscriptions, t.accounts, DEFAULT_AS_OF, packs)
+    changes, nxt = maintenance.expire_entitlements(t.subscriptions, t.accounts, DEFAULT_AS_OF, packs, t.account_records.filter("kind = 'discount_offer'"))
     write_snapshot(nxt, run_folder(spark, "expire_entitlements"))
     return changes
 

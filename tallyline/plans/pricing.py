@@ -62,11 +62,11 @@ def promo_group_sizes(spark: SparkSession, root: str) -> DataFrame:
 def quote_classic_renewals(spark: SparkSession, root: str) -> DataFrame:
     """30-day renewal quotes for classic per-server subscriptions."""
     t = Tables(spark, root)
-    return pricing.quote_classic_renewals(t.subscriptions, t.accounts, t.dimension("promo_groups"), DEFAULT_AS_OF, 30, t.servers)
+    return pricing.quote_classic_renewals(t.subscriptions, t.accounts, t.dimension("promo_groups"), DEFAULT_AS_OF, 30, t.dimension("servers"))
 
 
 def card_topups(spark: SparkSession, root: str) -> DataFrame:
     """Saved cards to charge for renewals that the wallet can't pay."""
     t = Tables(spark, root)
     cards = t.account_records.filter("kind = 'saved_card' and state = 'active'")
-    return pricing.card_topups(t.subscriptions, t.dimension("tariffs"), t.accounts, t.dimension("promo_groups"), t.servers, cards, DEFAULT_AS_OF)
+    return pricing.card_topups(t.subscriptions, t.dimension("tariffs"), t.accounts, t.dimension("promo_groups"), t.dimension("servers"), cards, DEFAULT_AS_OF)

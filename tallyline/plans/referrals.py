@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import referrals
 from tallyline.settings import DEFAULT_AS_OF
@@ -56,7 +57,10 @@ def withdrawal_risk(spark: SparkSession, root: str) -> DataFrame:
 def referral_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per referrer: earned, spent, withdrawn, available and eligibility."""
     t = Tables(spark, root)
-    return referrals.referral_balance(t.accounts, t.referral_earnings, t.ledger, DEFAULT_AS_OF)
+    requests = t.account_records.filter("kind = 'withdrawal_request'").select(
+        "user_id", F.col("amount").alias("amount_kopeks"), F.col("state").alias("status"), "created_at"
+    )
+    return referrals.referral_balance(t.accounts, t.referral_earnings, t.ledger, DEFAULT_AS_OF, requests)
 
 
 def top_referrers_by_period(spark: SparkSession, root: str) -> DataFrame:

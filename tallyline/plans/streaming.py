@@ -70,7 +70,7 @@ def run_referral_commissions(
         ledger.commission_batch_writer(spark, accounts, sink, f"{folder}/first_topups")
     )
     io.run_available(writer, f"{folder}/checkpoint")
-    return io.read_sink(spark, sink, ledger.EARNING_ROW)
+    return ledger.current_earnings(spark, sink)
 
 
 def referral_commissions(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tallyline import settings
 from tallyline.operators import payments, referrals
-from tallyline.streaming.io import read_sink
+from tallyline.streaming.io import read_sink, versioned_upsert
 
 LEDGER_ROW = T.StructType([
     T.StructField("provider", T.StringType()),
@@ -59,12 +59,32 @@ def ingest_batch_writer(spark: SparkSession, ledger: DataFrame, sink: str):
     return write
 
 
+FIRST_TOPUP = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("first_ledger_id", T.LongType()),
+    T.StructField("_batch", T.LongType()),
+])
+EARNING_KEY = ["ledger_id", "beneficiary_id", "reason"]
+
+
+def current_earnings(spark: SparkSession, sink: str) -> DataFrame:
+    """The earnings that stand after all top-ups so far."""
+    versions = T.StructType([*EARNING_ROW, T.StructField("withdrawn", T.BooleanType()), T.StructField("_batch", T.LongType())])
+    rest = [f.name for f in EARNING_ROW if f.name not in EARNING_KEY]
+    latest = read_sink(spark, sink, versions).groupBy(*EARNING_KEY).agg(F.max(F.struct("_batch", "withdrawn", *rest)).alias("v"))
+    return latest.filter(~F.col("v.withdrawn")).select(*EARNING_KEY, *(f"v.{c}" for c in rest)).select(*EARNING_ROW.names)
+
+
 def commission_batch_writer(spark: SparkSession, accounts: DataFrame, sink: str, firsts_sink: str):
-    """`foreachBatch` function appending referral earnings for a batch of top-ups.
+    """`foreachBatch` function writing referral earnings for a batch of top-ups.
 
-    The first-top-up table holds, per invitee, the top-up that earned the
-    bonus; an invitee already in it never earns the bonus again.
+    The first-top-up table holds, per invitee, the earliest top-ups seen so
+    far. When an earlier one arrives late, it earns the bonus, and the bonus of
+    the later one is withdrawn. A batch that runs again after a failure ignores
+    what its first run wrote.
     """
+    put_earnings, put_firsts = versioned_upsert(sink), versioned_upsert(firsts_sink)
     ref = referrals.linked_invitees(accounts).select(F.col("id").alias("user_id"), "referrer_id").join(
         referrals.commission_percent(accounts), "referrer_id", "left"
     )
@@ -75,13 +95,19 @@ def commission_batch_writer(spark: SparkSession, accounts: DataFrame, sink: str,
             .select(F.col("id").alias("ledger_id"), "user_id", "amount_kopeks", "created_at")
             .join(ref, "user_id")
         )
-        seen = read_sink(spark, firsts_sink, T.StructType([
-            T.StructField("user_id", T.LongType()), T.StructField("first_ledger_id", T.LongType())]))
-        fresh_firsts = referrals.first_topups(rows).join(seen.select("user_id"), "user_id", "left_anti")
-        firsts = fresh_firsts.unionByName(seen)
-        earned = referrals.commission_rows(rows, firsts)
-        held = read_sink(spark, sink, EARNING_ROW).select("ledger_id", "beneficiary_id", "reason")
-        earned.join(held, ["ledger_id", "beneficiary_id", "reason"], "left_anti").write.mode("append").parquet(sink)
-        fresh_firsts.write.mode("append").parquet(firsts_sink)
+        at = F.struct("created_at", "first_ledger_id")
+        seen = read_sink(spark, firsts_sink, FIRST_TOPUP).filter(F.col("_batch") < batch_id).groupBy("user_id").agg(F.min(at).alias("seen"))
+        here = rows.filter(F.col("amount_kopeks") >= settings.FIRST_TOPUP_MIN_KOPEKS).withColumnRenamed("ledger_id", "first_ledger_id")
+        here = here.groupBy("user_id", "referrer_id").agg(F.min(at).alias("here")).join(seen, "user_id", "left")
+        earlier = here.filter(F.col("seen").isNull() | (F.col("here") < F.col("seen")))
+        firsts = earlier.select("user_id", "here.*")
+        earned = referrals.commission_rows(rows.dropDuplicates(["ledger_id"]), firsts.select("user_id", "first_ledger_id"))
+        lost = earlier.filter(F.col("seen").isNotNull()).select(
+            F.col("seen.first_ledger_id").alias("ledger_id"), F.explode(F.array("referrer_id", "user_id")).alias("beneficiary_id"),
+            F.col("user_id").alias("referral_id"), F.lit(referrals.FIRST_TOPUP_REASON).alias("reason"),
+            F.lit(0).cast("long").alias("amount_kopeks"), F.col("seen.created_at").alias("created_at"), F.lit(True).alias("withdrawn"),
+        )
+        put_earnings(earned.withColumn("withdrawn", F.lit(False)).unionByName(lost), batch_id)
+        put_firsts(firsts, batch_id)
 
     return write

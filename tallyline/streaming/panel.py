@@ -58,7 +58,7 @@ def event_rows(events: DataFrame, subs: DataFrame, tariffs: DataFrame) -> DataFr
         json_long(p, "$.data.usedTrafficBytes").alias("p_used"),
     )
     daily = tariffs.select(F.col("id").alias("tariff_id"), F.col("is_daily").alias("t_daily"))
-    base = subs.join(F.broadcast(daily), "tariff_id", "left").select(
+    base = subs.join(daily, "tariff_id", "left").select(
         "id", F.col("status").alias("s_status"), F.unix_micros("end_date").alias("s_end_us"),
         F.col("traffic_limit_gb").alias("s_limit"), F.col("traffic_used_gb").alias("s_used"),
         F.unix_micros("last_webhook_update_at").alias("s_hook_us"),

@@ -73,3 +73,12 @@ def test_expire_entitlements_resets_lapsed_offers(spark, sf001):
     lapsed = {r["target_id"] for r in changes.collect()}
     rows = nxt["accounts"].filter(F.col("id").isin(*lapsed)).select("promo_offer_discount_percent").collect() if lapsed else []
     assert all(r[0] == 0 for r in rows)
+
+
+def test_billing_appends_ledger_rows_with_unused_ids(spark, sf001):
+    t = Tables(spark, sf001)
+    report = ops.daily_billing_run(t.subscriptions, t.tariffs, t.accounts, t.promo_groups, AS_OF)
+    rows = ops.billing_outputs(report, t.subscriptions, t.ledger, AS_OF)["ledger_rows"]
+    assert rows.columns == t.ledger.columns
+    assert rows.count() == report.filter("action = 'charged'").count() == rows.select("id").distinct().count() > 0
+    assert rows.join(t.ledger, "id").isEmpty()

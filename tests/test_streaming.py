@@ -121,6 +121,15 @@ def test_commissions_stream_over_files_keeps_first_topup_state(spark, sf001):
     same(referrals.referral_commissions(t.ledger, t.accounts), got)
 
 
+def test_commissions_stream_moves_the_bonus_to_an_earlier_late_topup(spark, sf001):
+    t = Tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="comm-late-")
+    # The newest top-ups arrive first.
+    src = split_into_files(t.ledger.withColumn("back", -F.unix_micros("created_at")), f"{work}/src", "back")
+    got = plans.run_referral_commissions(spark, src, t.accounts, f"{work}/job", max_files_per_trigger=1)
+    same(referrals.referral_commissions(t.ledger, t.accounts), got)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_panel_event_stream_equals_batch(spark, request, which):
     root = request.getfixturevalue(which)
