@@ -7,7 +7,6 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.llm import exact_dedup, mixing, near_dedup, pieces, quality
 from tallyline.llm.corpus import read, stored
@@ -30,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of rarer languages until the languages reach their target weights."""
-    return mixing.mix_documents(docs, docs.select("text", F.col("lang").alias("domain")))
+    return mixing.mix_documents(docs, "lang")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Mix domains to target weights by soft membership.
 
-A document need not belong to one domain. A naive Bayes classifier, counted on
-labelled documents, gives each document a posterior over the domains, and its
-tokens count towards each domain by that share. Each document then gets a rate,
-how often it should occur, so that the expected tokens of every domain match
-the targets. The rates start at one and are the solution of a least-squares
-problem, found by projected gradient steps that keep them from being negative.
-
-A step depends on a document only through its posterior, and otherwise on one
-error per domain. So each round is one sum over a short table, and no rates are
-stored in between: they follow from the errors of the rounds so far.
+A document whose domain is known belongs to it. Any other need not belong to
+one domain: a naive Bayes classifier, counted on labelled documents, gives it a
+posterior over the domains, and its tokens count towards each domain by that
+share. Each document then gets a rate, how often it should occur, so that the
+expected tokens of every domain match the targets. The rates start at one and
+are the solution of a least-squares problem, found by projected gradient steps
+that keep them from being negative.
+
+A step depends on a document only through its posterior, so documents with the
+same one are a single row in each round. Counts, posteriors and errors are rows
+by domain, so there can be any number of domains.
 
 Everything here is DataFrame expressions.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.corpus import read, stored
 
 BUCKETS = 4096
+POSTERIOR = "array<struct<domain:string,share:double>>"
 ROUNDS = 50
 TOLERANCE = 0.001
 # Targets by default: each domain's share of the tokens to this power, which favours small domains.
@@ -39,47 +41,50 @@ def _buckets(docs: DataFrame, *columns: Column | str) -> DataFrame:
     ).drop("word")
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """(doc_id, tokens, posterior): one row per doc_id, the posterior in the order of `domains`.
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, own: Column | None = None) -> DataFrame:
+    """(doc_id, tokens, posterior): one row per doc_id, the posterior as (domain, share) by domain.
 
-    `labelled` (text, domain) teaches the words of each domain; rows of other
-    or no domain are ignored. Tokens are words. A document without words has
-    the domains' shares of labelled documents as its posterior and weighs
-    nothing. Rows that repeat a doc_id count as one document.
+    `own` is the known domain of a row of `docs`, if any. `labelled` (text,
+    domain) teaches the words of each domain to judge the others by; rows
+    without a domain are ignored. Tokens are words. A document without words
+    has the domains' shares of labelled documents as its posterior and weighs
+    nothing. Rows that repeat a doc_id count as one document. Without labelled
+    rows posteriors are empty.
     """
-    names = [f"d{i}" for i in range(len(domains))]
-    match = [(F.col("domain") == d).cast("long") for d in domains]
-    known = labelled.where(F.col("domain").isin(domains))
-    counts = _buckets(known, "domain").groupBy("bucket").agg(*(F.sum(m).alias(n) for m, n in zip(match, names, strict=True)))
-    counts = stored(counts, "mixing-words")  # at most BUCKETS rows
-    sums = counts.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
-    shares = known.agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(n) for m, n in zip(match, names, strict=True))).first()
-    priors = [F.lit((s + 1) / (sum(shares) + len(names))) for s in shares]
-    unseen = [F.log(F.lit(1 / (total + BUCKETS))) for total in sums]
-    table = counts.select("bucket", *(F.log((F.col(n) + 1) / (total + BUCKETS)).alias(n) for n, total in zip(names, sums, strict=True)))
-
-    read_words = _buckets(docs, "doc_id").join(F.broadcast(table), "bucket", "left")
-    evidence = read_words.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("tokens"), *(F.sum(F.coalesce(F.col(n), u)).alias(n) for n, u in zip(names, unseen, strict=True))
+    own = F.lit(None).cast("string") if own is None else own.cast("string")
+    rows = docs.select("doc_id", "text", own.alias("own"))
+    sizes = rows.groupBy("doc_id").agg(F.min("own").alias("own"), F.sum(F.size(_words(F.col("text")))).alias("tokens"))
+    sizes = stored(sizes, "mixing-documents")
+    one = F.array(F.struct(F.col("own").alias("domain"), F.lit(1.0).alias("share"))).cast(POSTERIOR)
+    sure = sizes.where("own is not null").select("doc_id", "tokens", one.alias("posterior"))
+    unsure = sizes.where("own is null").select("doc_id", "tokens")
+    if unsure.isEmpty():
+        return sure
+
+    known = labelled.where("domain is not null").select("text", F.col("domain").cast("string").alias("domain"))
+    domains = known.groupBy("domain").agg(F.count(F.lit(1)).alias("documents"), F.sum(F.size(_words(F.col("text")))).alias("words"))
+    domains = stored(domains, "mixing-domains")
+    n_domains, n_known = domains.agg(F.count(F.lit(1)), F.sum("documents")).first()
+    if not n_domains:
+        return sure.union(unsure.withColumn("posterior", F.array().cast(POSTERIOR)))
+    # A word adds log((n + 1) / (words + BUCKETS)); the part with n is zero for words that a domain lacks.
+    prior = F.log((F.col("documents") + 1) / F.lit(n_known + n_domains)) - F.col("tokens") * F.log(F.col("words") + BUCKETS)
+    start = unsure.crossJoin(domains).select("doc_id", "domain", "tokens", prior.alias("score"))
+    counts = stored(_buckets(known, "domain").groupBy("domain", "bucket").agg(F.log(F.count(F.lit(1)) + 1).alias("log_n")), "mixing-words")
+    found = _buckets(rows.where("own is null"), "doc_id").groupBy("doc_id", "bucket").count().join(counts, "bucket")
+    evidence = found.groupBy("doc_id", "domain").agg(F.sum(F.col("count") * F.col("log_n")).alias("score"))
+    scores = start.unionByName(evidence, allowMissingColumns=True).groupBy("doc_id", "domain").agg(F.max("tokens").alias("tokens"), F.sum("score").alias("score"))
+    # Without tokens are the rows of ids whose domain another row tells.
+    judged = scores.where("tokens is not null").groupBy("doc_id").agg(
+        F.max("tokens").alias("tokens"), F.max("score").alias("best"), F.array_sort(F.collect_list(F.struct("domain", "score"))).alias("scores")
     )
-    scores = F.array(*(F.col(n) + F.log(p) for n, p in zip(names, priors, strict=True)))
-    weights = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
-    total = F.aggregate("weights", F.lit(0.0), lambda a, w: a + w)
-    judged = evidence.withColumn("scores", scores).withColumn("weights", weights).select("doc_id", "tokens", F.transform("weights", lambda w: w / total).alias("posterior"))
-    empty = docs.where(F.size(_words(F.col("text"))) == 0).select("doc_id", F.lit(0).cast("long").alias("tokens"), F.array(*priors).alias("posterior"))
-    return judged.union(empty).groupBy("doc_id").agg(F.max_by("posterior", "tokens").alias("posterior"), F.sum("tokens").alias("tokens"))
-
-
-def _rate(errors: list[list[float]]) -> Column:
-    """A document's rate after one gradient step for each row of `errors`."""
-    rate = F.lit(1.0)
-    for row in errors:
-        step = sum((F.get("posterior", F.lit(i)) * e for i, e in enumerate(row)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - step)
-    return rate
+    total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s["score"] - F.col("best")))
+    judged = judged.withColumn("total", total)
+    share = lambda s: F.struct(s["domain"].alias("domain"), (F.exp(s["score"] - F.col("best")) / F.col("total")).alias("share"))
+    return sure.union(judged.select("doc_id", "tokens", F.transform("scores", share).cast(POSTERIOR).alias("posterior")))
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float] | None = None) -> DataFrame:
+def fit_rates(posteriors: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """`posteriors` with `rate`, at which each domain's expected tokens match its target.
 
     `targets` are the domains' weights; by default their share of the tokens
@@ -88,44 +93,48 @@ def fit_rates(posteriors: DataFrame, targets: list[float] | None = None) -> Data
     without tokens can't grow and is left out. Stops when every domain is
     within TOLERANCE of its target, or after ROUNDS.
     """
-    sums = lambda rate: list(posteriors.agg(*(F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(i))) for i in range(size))).first())
-    size = len(targets) if targets else posteriors.agg(F.max(F.size("posterior"))).first()[0] or 0
-    mass = [m or 0.0 for m in sums(F.lit(1.0))] if size else []
-    weights = targets or [(m / max(sum(mass), 1)) ** TEMPERATURE for m in mass]
-    scale = max((m / w for m, w in zip(mass, weights, strict=True) if w > 0), default=0.0)
-    goal = [w * scale for w in weights]
+    members = stored(posteriors.groupBy("posterior").agg(F.sum("tokens").alias("tokens")).withColumn("member", F.monotonically_increasing_id()), "mixing-members")
+    shares = members.select("member", "tokens", F.inline("posterior"))
+    rates = members.select("member", F.lit(1.0).alias("rate"))
+    goals = shares.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("share")).alias("mass"))
+    if targets:
+        weights = posteriors.sparkSession.createDataFrame(list(targets.items()), "domain string, weight double")
+        goals = goals.join(weights, "domain", "left").fillna(0.0, ["weight"])
+    else:
+        total = goals.agg(F.sum("mass")).first()[0] or 1.0
+        goals = goals.withColumn("weight", F.pow(F.col("mass") / total, F.lit(TEMPERATURE)))
+    scale = goals.where("weight > 0").agg(F.max(F.col("mass") / F.col("weight"))).first()[0] or 0.0
+    goals = stored(goals.select("domain", "mass", (F.col("weight") * scale).alias("goal")), "mixing-goals")
     # Dividing each domain's error by its mass makes a step of one safe whatever the domains' sizes.
-    errors: list[list[float]] = []
-    reached = mass
-    while len(errors) < ROUNDS:
-        row = [(r - g) / m if m >= 1 else 0.0 for r, g, m in zip(reached, goal, mass, strict=True)]
-        if all(abs(e) * m <= TOLERANCE * max(g, 1) for e, m, g in zip(row, mass, goal, strict=True)):
+    error = F.when(F.col("mass") >= 1, (F.col("reached") - F.col("goal")) / F.col("mass")).otherwise(0.0)
+    for _ in range(ROUNDS):
+        reached = shares.join(rates, "member").groupBy("domain").agg(F.sum(F.col("rate") * F.col("tokens") * F.col("share")).alias("reached"))
+        errors = stored(goals.join(reached, "domain").withColumn("error", error), "mixing-errors")
+        if errors.where(F.abs("error") * F.col("mass") > TOLERANCE * F.greatest("goal", F.lit(1.0))).isEmpty():
             break
-        errors.append(row)
-        reached = sums(_rate(errors))
-    return posteriors.withColumn("rate", _rate(errors))
+        steps = shares.join(errors.select("domain", "error"), "domain").groupBy("member").agg(F.sum(F.col("share") * F.col("error")).alias("step"))
+        rate = F.greatest(F.lit(0.0), F.col("rate") - F.coalesce("step", F.lit(0.0)))
+        rates = stored(rates.join(steps, "member", "left").select("member", rate.alias("rate")), "mixing-rates")
+    return posteriors.join(members.join(rates, "member").select("posterior", "rate"), "posterior").select("doc_id", "tokens", "posterior", "rate")
 
 
-def mix(docs: DataFrame, labelled: DataFrame, domains: list[str], targets: list[float] | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, own: Column | None = None, targets: dict[str, float] | None = None) -> DataFrame:
     """Per doc_id: tokens, posterior, rate, and copies, how often the document goes into the mixture.
 
     copies is the rate rounded up or down at random, by a hash of the id, so
     that the expected number of copies is the rate.
     """
-    posteriors = stored(domain_posteriors(docs, labelled, domains), "mixing-posteriors")
+    posteriors = stored(domain_posteriors(docs, labelled, own), "mixing-posteriors")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return fit_rates(posteriors, targets).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
-def domains_of(labelled: DataFrame, most: int = 64) -> list[str]:
-    """The `most` most frequent domains of `labelled`, in order of name; one without a name if no row has any."""
-    top = labelled.where("domain is not null").groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most)
-    return sorted(r["domain"] for r in top.collect()) or [""]
+def mix_documents(docs: DataFrame, domain: str) -> DataFrame:
+    """`docs` with each row as often as its rate says; all columns stay. Rows without an id stay once.
 
-
-def mix_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """`docs` with each row as often as its rate says; all columns stay. Rows without an id stay once."""
-    copies = mix(docs, labelled, domains_of(labelled)).select(F.col("doc_id").alias("id"), "copies")
+    `domain` names the column with the documents' domains; where it is null, the text decides.
+    """
+    copies = mix(docs, docs.select("text", F.col(domain).alias("domain")), F.col(domain)).select(F.col("doc_id").alias("id"), "copies")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(copies.where("id is not null"), "id", "left")
     times = F.coalesce("copies", F.lit(1))
     return rows.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
@@ -134,6 +143,5 @@ def mix_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def mixture_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each document should occur for the languages to reach tempered weights."""
     docs = read(spark, root, "documents")
-    labelled = docs.select("text", F.col("lang").alias("domain"))
-    mixed = mix(docs, labelled, domains_of(labelled))
+    mixed = mix(docs, docs.select("text", F.col("lang").alias("domain")), F.col("lang"))
     return mixed.select("doc_id", "tokens", "posterior", "rate", "copies")
