@@ -27,9 +27,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return near_dedup.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of rarer languages until the languages reach their target weights."""
-    return mixing.mix_documents(docs, "lang")
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat documents of rarer sources until the sources reach their target weights."""
+    return mixing.mix_documents(docs, "source")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ STAGES = [
     ("quality classifier", keep_good_quality),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("encoding", encode_pieces),
 ]
 

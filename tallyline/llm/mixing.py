@@ -141,7 +141,7 @@ def mix_documents(docs: DataFrame, domain: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document should occur for the languages to reach tempered weights."""
+    """How often each document should occur for the sources to reach tempered weights."""
     docs = read(spark, root, "documents")
-    mixed = mix(docs, docs.select("text", F.col("lang").alias("domain")), F.col("lang"))
+    mixed = mix(docs, docs.select("text", F.col("source").alias("domain")), F.col("source"))
     return mixed.select("doc_id", "tokens", "posterior", "rate", "copies")
