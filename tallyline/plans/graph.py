@@ -56,13 +56,14 @@ def referral_network_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def scoped_network(spark: SparkSession, root: str) -> DataFrame:
     """The network vertex table restricted to the scope of every partner
-    campaign and every approved partner, with the reasons for inclusion."""
+    campaign, every approved partner and every user who has applied to become
+    one (partner status pending), with the reasons for inclusion."""
     t = Tables(spark, root)
     campaigns = t.dimension("campaigns")
     closure = graph.referral_closure(t.accounts)
     partner_camps = campaigns.filter(F.col("partner_user_id").isNotNull()).select("id")
     partners = t.accounts.filter(F.col("partner_status") == "approved").select("id")
-    no_users = t.accounts.select("id").limit(0)
-    scope = graph.scoped_members(t.accounts, t.campaign_signups, campaigns, closure, partner_camps, partners, no_users)
+    applicants = t.accounts.filter(F.col("partner_status") == "pending").select("id")
+    scope = graph.scoped_members(t.accounts, t.campaign_signups, campaigns, closure, partner_camps, partners, applicants)
     vertices = graph.referral_network(t.accounts, t.campaign_signups, t.referral_earnings, t.ledger, t.subscriptions)
     return scope.join(vertices, "user_id", "left")

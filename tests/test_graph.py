@@ -58,6 +58,19 @@ def test_scoped_network_covers_partner_descendants(spark, sf001):
     assert scoped <= {r["id"] for r in t.accounts.select("id").collect()}
 
 
+def test_scoped_network_follows_applicants_both_ways(spark, sf001):
+    rows = Tables(spark, sf001).accounts.select("id", "referred_by_id", "partner_status").collect()
+    ids = {r["id"] for r in rows}
+    closure = brute_closure({r["id"]: r["referred_by_id"] for r in rows if r["referred_by_id"] in ids - {r["id"]}})
+    users = {r["id"] for r in rows if r["partner_status"] == "pending"}
+    below = users | {desc for anc, desc in closure if anc in users}
+    above = {anc for anc, desc in closure if desc in users}
+    scoped = plans.scoped_network(spark, sf001).select("user_id", "reasons").collect()
+    assert users and above
+    assert {r["user_id"] for r in scoped if "user" in r["reasons"]} == below
+    assert {r["user_id"] for r in scoped if "user_ancestor" in r["reasons"]} == above
+
+
 def test_proposed_links(spark):
     # Made-up chain 1 <- 2 <- 3 (2 referred by 1, 3 by 2).
     accounts = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, None)], "id long, referred_by_id long")
