@@ -4,7 +4,8 @@ A byte-pair vocabulary holds the letter groups that people write, so ordinary
 words take few tokens for their length. Random strings have no such groups and
 take a token for every one or two characters. Long unbroken strings below a
 ratio of characters per token are therefore reported, unless they have the
-form of a digest or an identifier, which look random but open nothing.
+form of a digest or an identifier, which look random but open nothing. In
+strings above the ratio, such as URL paths, the stretches below it are.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import os
 import re
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import read
+from tallyline.llm.toxicity import maximal_segments
 
 KINDS = ("assign", "access", "hex", "random")
 # Random base64 text has about 1.5 characters a token, words of European languages over 2.
@@ -33,10 +36,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Digests in hex (MD5, SHA-1, SHA-224 to SHA-512), UUIDs, and plain numbers.
-_KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9+/_=-]+)"
+_DIGEST = (
+    r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 )
+_KNOWN = re.compile(rf"(?:{_DIGEST}|[0-9+/_=-]+)")
+_KNOWN_PART = re.compile(rf"(?<![A-Za-z0-9])(?:{_DIGEST})(?![A-Za-z0-9])")
+_PART = re.compile(r"[A-Za-z0-9]+")
+LEAST_CHARS = 20
 
 Span = tuple[str, int, int]
 
@@ -62,15 +69,35 @@ def format_spans(text: str) -> list[Span]:
     return found + [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
 
 
+def random_stretches(text: str, start: int, end: int, known: list[Span], count_tokens: Callable[[str], int]) -> list[Span]:
+    """Spans of random strings within a longer one, from and to the signs that join its parts.
+
+    A part counts for a stretch by how many characters its tokens lack to the
+    ratio, and against it by how many they have more. Known formats, digests
+    and identifiers are never inside a stretch.
+    """
+    taken = [(a, b) for _, a, b in known] + [m.span() for m in _KNOWN_PART.finditer(text, start, end)]
+    parts = [m.span() for m in _PART.finditer(text, start, end)]
+    scores = [
+        -1e9 if any(a < right and left < b for a, b in taken) else MOST_CHARS_PER_TOKEN * count_tokens(text[left:right]) - (right - left)
+        for left, right in parts
+    ]
+    spans = [(parts[a][0], parts[b - 1][1]) for a, b, _ in maximal_segments(np.array(scores))] if parts else []
+    return [("random", a, b) for a, b in spans if b - a >= LEAST_CHARS and not _KNOWN.fullmatch(text, a, b)]
+
+
 def random_spans(text: str, known: list[Span], count_tokens: Callable[[str], int]) -> list[Span]:
     """Spans of random strings that no known format covers."""
     found = []
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if _KNOWN.fullmatch(m[0]) or any(a < end and start < b for _, a, b in known):
+        if _KNOWN.fullmatch(m[0]):
             continue
-        if end - start < MOST_CHARS_PER_TOKEN * count_tokens(m[0]):
+        near = [s for s in known if s[1] < end and start < s[2]]
+        if not near and end - start < MOST_CHARS_PER_TOKEN * count_tokens(m[0]):
             found.append(("random", start, end))
+        else:
+            found += random_stretches(text, start, end, near, count_tokens)
     return found
 
 
