@@ -16,6 +16,7 @@ result.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -64,14 +65,15 @@ def _phrase_hash(words: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _bit(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where in a map the bit of each hash is: the 64-bit word, and the place in it."""
-    places = (hashes >> np.uint64(20)).astype(np.int64) % MAP_BITS
+def _bit(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a map of `size` bits the bit of each hash is: the 64-bit word, and the place in it."""
+    places = (hashes >> np.uint64(20)).astype(np.int64) % size
     return places >> 6, places & 63
 
 
 def bit_map(phrases: DataFrame) -> np.ndarray:
     """A map with the bits of all phrases of (lang, phrase), which have the same number of words."""
+    size = MAP_BITS
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,17 +81,17 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
             for lang in set(langs):
                 own = batch["phrase"].filter(pa.array(langs == lang)).cast(pa.binary()).to_pylist()
                 words = [_word_hashes(lang, list(column)) for column in zip(*(p.split(b" ") for p in own), strict=True)]
-                at, place = _bit(_phrase_hash(words))
+                at, place = _bit(_phrase_hash(words), size)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.left_shift(1, place))], ["at", "bits"])
 
     parts = phrases.select("lang", "phrase").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
-    whole = np.zeros(MAP_BITS >> 6, np.int64)
+    whole = np.zeros(size >> 6, np.int64)
     whole[parts["at"].to_numpy()] = parts["bits"].to_numpy()
     return whole
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at, place = _bit(hashes)
+    at, place = _bit(hashes, len(bits) << 6)
     return (bits[at] >> place) & 1 > 0
 
 
@@ -108,14 +110,21 @@ def _count_chunk(lang: str, codes: np.ndarray, names: pa.Array, end: int, length
         if "starts" in maps:
             worth &= _marked(maps["starts"], start) | _marked(maps["ends"], rest)
         first = first[worth]
-    keys, at, counts = np.zeros(len(first), np.int64), first, np.empty(0, np.int64)
-    for i in range(length):
-        # Phrases are numbered anew with each word, so that the numbers stay small.
-        _, at, keys, counts = np.unique(keys * len(names) + codes[first + i], return_index=True, return_inverse=True, return_counts=True)
+    keys, shorter = codes[first], []
+    for i in range(1, length):
+        if i > 1:
+            # Numbered anew, so that the products stay small.
+            known, keys = np.unique(keys, return_inverse=True)
+            shorter.append(known)
+        keys = keys * len(names) + codes[first + i]
+    keys, counts = np.unique(keys, return_counts=True)
     for low in range(0, len(counts), BATCH_ROWS):
-        some = first[at[low : low + BATCH_ROWS]]
-        words = [names.take(pa.array(codes[some + i])) for i in range(length)]
-        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary())).cast(pa.string())
+        some, words = keys[low : low + BATCH_ROWS], []
+        for known in [*reversed(shorter), None][: length - 1]:
+            some, last = np.divmod(some, len(names))
+            some = some if known is None else known[some]
+            words.append(last)
+        phrases = pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in (some, *reversed(words))), pa.scalar(b" ", pa.binary())).cast(pa.string())
         yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(some)), phrases, pa.array(counts[low : low + BATCH_ROWS])], ["lang", "phrase", "count"])
 
 
@@ -127,16 +136,17 @@ def count_phrases(docs: DataFrame, length: int, maps: dict[str, np.ndarray] | No
     maps, the former in `starts` or the latter in `ends`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(maps or {})
+    chunk_words = CHUNK_WORDS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        chunk: dict[str, list[int]] = defaultdict(list)
+        chunk: dict[str, array] = defaultdict(lambda: array("i", [numbers[END]]))
 
         def counted() -> Iterator[pa.RecordBatch]:
             names, end = pa.array(list(numbers), pa.binary()), numbers[END]
             for lang, codes in chunk.items():
-                yield from _count_chunk(lang, np.array([end, *codes], np.int64), names, end, length, shared.value)
+                yield from _count_chunk(lang, np.array(codes, np.int64), names, end, length, shared.value)
             chunk.clear()
             numbers.clear()
 
@@ -144,9 +154,9 @@ def count_phrases(docs: DataFrame, length: int, maps: dict[str, np.ndarray] | No
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 words = tokens(text.as_py())
-                chunk[lang] += map(numbers.__getitem__, words)
+                chunk[lang].extend(map(numbers.__getitem__, words))
                 size += len(words)
-                if size >= CHUNK_WORDS:
+                if size >= chunk_words:
                     yield from counted()
                     size = numbers[END]
         yield from counted()
