@@ -110,21 +110,21 @@ class Chunk:
 
     def __init__(self, row: pd.Series, spare: int):
         self.ids, self.lengths = row["ids"], np.asarray(row["lengths"], np.int64)
-        words, codes = _unpack_sorted(row["words"]), _unpack(row["codes"])
-        self.train = np.repeat(np.asarray(row["train"], float), self.lengths)
+        words, codes = _unpack_sorted(row["words"]), _unpack(row["codes"]).astype(np.int32)
+        self.train = np.repeat(np.asarray(row["train"], np.float32), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.keys, self.codes, self.ends = {1: words}, {1: codes}, {1: np.arange(len(codes))}
-        self.context, self.shorter = {1: np.zeros(len(words), np.int64)}, {1: np.zeros(len(words), np.int64)}
-        before = self.ends[1] - np.repeat(self.starts, self.lengths)
+        self.keys, self.codes, self.ends = {1: words}, {1: codes}, {1: np.arange(len(codes), dtype=np.int32)}
+        self.context, self.shorter = {1: np.zeros(len(words), np.int32)}, {1: np.zeros(len(words), np.int32)}
+        before = self.ends[1] - np.repeat(self.starts.astype(np.int32), self.lengths)
         hashes = last = words[codes]
         for n in range(2, ORDER + 1):
             # All documents finish with an end, so the token before a document, or before the chunk, is one.
             hashes = np.roll(hashes, 1) * np.uint64(0x9E3779B97F4A7C15) + last
             hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             hashes &= ~np.uint64((1 << spare) - 1)
-            ends = np.flatnonzero(before >= n - 2)
+            ends = np.flatnonzero(before >= n - 2).astype(np.int32)
             self.keys[n], at, places = np.unique(hashes[ends], return_index=True, return_inverse=True)
-            self.ends[n], self.codes[n] = ends, np.zeros(len(codes), np.int64)
+            self.ends[n], self.codes[n] = ends, np.zeros(len(codes), np.int32)
             self.codes[n][ends] = places
             self.context[n], self.shorter[n] = self.codes[n - 1][ends[at] - 1], self.codes[n - 1][ends[at]]
 
@@ -147,15 +147,18 @@ def ask(chunks: DataFrame, bits: int, spare: int) -> DataFrame:
     seen is the count in training, doubled, and one more if other documents have the n-gram too.
     """
 
+    def ngrams(row: pd.Series) -> pd.DataFrame:
+        chunk, rows = Chunk(row, spare), []
+        for n, keys in chunk.keys.items():
+            codes, train = chunk.codes[n][chunk.ends[n]], chunk.train[chunk.ends[n]]
+            seen = 2 * np.bincount(codes, train, len(keys)).astype(np.int64) + (np.bincount(codes, 1 - train, len(keys)) > 0)
+            rows += [(n, part, row["chunk"], _pack_sorted(keys[at]), _pack(seen[at])) for part, at in _ranges(keys, bits)]
+        return pd.DataFrame(rows, columns=["kind", "part", "chunk", "keys", "seen"])
+
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A chunk is let go before the next one is unpacked.
         for batch in batches:
-            for _, row in batch.iterrows():
-                chunk, rows = Chunk(row, spare), []
-                for n, keys in chunk.keys.items():
-                    codes, train = chunk.codes[n][chunk.ends[n]], chunk.train[chunk.ends[n]]
-                    seen = 2 * np.bincount(codes, train, len(keys)).astype(np.int64) + (np.bincount(codes, 1 - train, len(keys)) > 0)
-                    rows += [(n, part, row["chunk"], _pack_sorted(keys[at]), _pack(seen[at])) for part, at in _ranges(keys, bits)]
-                yield pd.DataFrame(rows, columns=["kind", "part", "chunk", "keys", "seen"])
+            yield from (ngrams(row) for _, row in batch.iterrows())
 
     return chunks.mapInPandas(listed, "kind int, part long, chunk long, keys binary, seen binary")
 
