@@ -2,10 +2,10 @@
 
 A contest is a closed window (an end at exactly midnight extends to the end
 of that day) over which referrers compete by the referrals they bring in.
-Contests are a small table (contest_id, start_at, end_at); entries join them
-to invitees by an interval condition on the sign-up time. The contest table is
-broadcast behind a size check, so the interval join runs map-side against the
-growing side.
+Contests are a table (contest_id, start_at, end_at). Each is listed once for
+every day it covers, and sign-ups are matched to it by their day, then by the
+exact window. So a sign-up is compared only with the contests of its day,
+however many there are and however long they run.
 """
 
 from __future__ import annotations
@@ -43,19 +43,22 @@ def window_end(end: F.Column) -> F.Column:
     return F.when(at_midnight, end + F.expr("interval 1 day") - F.expr("interval 1 microsecond")).otherwise(end)
 
 
+def contest_referrals(contests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(contest_id, start_at, end_at, referrer_id, referral_id) of linked referrals who signed up within a contest."""
+    windows = contests.select("contest_id", "start_at", window_end(F.col("end_at")).alias("end_at")).filter("start_at <= end_at")
+    days = windows.withColumn("day", F.explode(F.sequence(F.to_date("start_at"), F.to_date("end_at"))))
+    signed_up = linked_invitees(accounts).select(
+        F.col("id").alias("referral_id"), "referrer_id", F.col("created_at").alias("signed_up_at"), F.to_date("created_at").alias("day")
+    )
+    matched = signed_up.join(bounded_broadcast(days), "day").filter(F.col("signed_up_at").between(F.col("start_at"), F.col("end_at")))
+    return matched.select("contest_id", "start_at", "end_at", "referrer_id", "referral_id")
+
+
 def contest_events(contests: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Contest events: (referral_id, event_time, pay_id, amount) rows of linked
     referrals, matched to each contest whose window holds both the referral's
     sign-up and the event. Sign-ups are events with no payment."""
-    c = bounded_broadcast(contests.select("contest_id", "start_at", window_end(F.col("end_at")).alias("end_at")))
-    inv = linked_invitees(accounts).select(
-        F.col("id").alias("referral_id"), "referrer_id", F.col("created_at").alias("signed_up_at")
-    )
-    t = events.join(inv, "referral_id").join(
-        c,
-        F.col("signed_up_at").between(F.col("start_at"), F.col("end_at"))
-        & F.col("event_time").between(F.col("start_at"), F.col("end_at")),
-    )
+    t = events.join(contest_referrals(contests, accounts), "referral_id").filter(F.col("event_time").between(F.col("start_at"), F.col("end_at")))
     return t.select("contest_id", "referrer_id", "referral_id", "event_time", "pay_id", "amount")
 
 

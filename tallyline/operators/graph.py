@@ -10,6 +10,9 @@ levels:
 * `S_m` holds every (account, ancestor, depth) with depth <= m;
 * one join `J_m . S_m` yields depths m+1 .. 2m, so `S_{2m} = S_m + J_m . S_m`.
 
+The closure of everyone is only needed for whole-graph reports. What lies below
+or above chosen accounts is found by walking from them, level by level (`reach`).
+
 Depth 50 takes six rounds (1, 2, 4, 8, 16, 32), each a single shuffle join
 whose result is checkpointed to the shared checkpoint folder so the plan does
 not grow with the rounds. Rounds stop early once no account has an ancestor
@@ -29,6 +32,7 @@ from tallyline import settings
 from tallyline.operators.campaigns import invitee_counts, spending_by_user
 from tallyline.operators.lifecycle import latest_end_subscription
 from tallyline.sources.storage import cut_lineage
+from tallyline.sources.tables import bounded_broadcast
 
 
 def parent_links(accounts: DataFrame) -> DataFrame:
@@ -73,13 +77,39 @@ def closure_from_walks(walks: DataFrame) -> DataFrame:
     )
 
 
-def partner_descendants(accounts: DataFrame, closure: DataFrame) -> DataFrame:
+def reach(links: DataFrame, starts: DataFrame, max_depth: int = settings.MAX_REFERRAL_DEPTH) -> DataFrame:
+    """(start, user_id, depth): all accounts within `max_depth` links of those in `starts`.
+
+    `links` (source, target) are followed from source to target. `starts` has
+    (start, user_id); several accounts may share a start, and then depth is the
+    fewest links from any of them. Accounts met before are not walked again, so
+    cycles end, and each level joins only the accounts that the last one found.
+    """
+    level = cut_lineage(starts.select("start", "user_id", F.lit(0).alias("depth")).distinct())
+    found = level
+    for depth in range(1, max_depth + 1):
+        step = links.join(bounded_broadcast(level), F.col("user_id") == F.col("source")).select("start", F.col("target").alias("user_id")).distinct()
+        level = cut_lineage(step.join(found, ["start", "user_id"], "left_anti").withColumn("depth", F.lit(depth)))
+        if level.isEmpty():
+            break
+        found = found.unionByName(level)
+    return found
+
+
+def downward(accounts: DataFrame) -> DataFrame:
+    """Links from referrers to the accounts they brought, for `reach`."""
+    return parent_links(accounts).select(F.col("anc").alias("source"), F.col("desc").alias("target"))
+
+
+def upward(accounts: DataFrame) -> DataFrame:
+    """Links from accounts to their referrers, for `reach`."""
+    return parent_links(accounts).select(F.col("desc").alias("source"), F.col("anc").alias("target"))
+
+
+def partner_descendants(accounts: DataFrame) -> DataFrame:
     """Everyone below each approved partner, the partner itself at depth 0."""
-    roots = accounts.filter(F.col("partner_status") == "approved").select(F.col("id").alias("root_id"))
-    below = closure.join(roots.withColumnRenamed("root_id", "ancestor_id"), "ancestor_id", "left_semi").select(
-        F.col("ancestor_id").alias("root_id"), F.col("descendant_id").alias("user_id"), "depth"
-    )
-    return roots.select("root_id", F.col("root_id").alias("user_id"), F.lit(0).alias("depth")).unionByName(below)
+    roots = accounts.filter(F.col("partner_status") == "approved").select(F.col("id").alias("start"), F.col("id").alias("user_id"))
+    return reach(cut_lineage(downward(accounts)), roots).withColumnRenamed("start", "root_id")
 
 
 def branch_rollup(accounts: DataFrame, ledger: DataFrame, closure: DataFrame) -> DataFrame:
@@ -240,7 +270,6 @@ def scoped_members(
     accounts: DataFrame,
     signups: DataFrame,
     campaigns: DataFrame,
-    closure: DataFrame,
     campaign_ids: DataFrame,
     partner_ids: DataFrame,
     user_ids: DataFrame,
@@ -259,19 +288,15 @@ def scoped_members(
         partner_camps.select(F.col("id").alias("campaign_id"))
     ).distinct()
     seeds = (
-        signups.join(chosen_camps, "campaign_id", "left_semi").select(F.col("user_id").alias("seed"), F.lit("campaign").alias("reason"))
-        .unionByName(partners.select(F.col("id").alias("seed"), F.lit("partner").alias("reason")))
-        .unionByName(user_ids.select(F.col("id").alias("seed"), F.lit("user").alias("reason")))
-    ).distinct()
-    down = seeds.join(closure.withColumnRenamed("ancestor_id", "seed"), "seed").select(
-        F.col("descendant_id").alias("user_id"), "reason"
-    )
-    up = user_ids.select(F.col("id").alias("descendant_id")).join(closure, "descendant_id").select(
-        F.col("ancestor_id").alias("user_id"), F.lit("user_ancestor").alias("reason")
+        signups.join(chosen_camps, "campaign_id", "left_semi").select("user_id", F.lit("campaign").alias("start"))
+        .unionByName(partners.select(F.col("id").alias("user_id"), F.lit("partner").alias("start")))
+        .unionByName(user_ids.select(F.col("id").alias("user_id"), F.lit("user").alias("start")))
     )
+    down = reach(cut_lineage(downward(accounts)), seeds).select("user_id", F.col("start").alias("reason"))
+    above = reach(cut_lineage(upward(accounts)), user_ids.select(F.col("id").alias("start"), F.col("id").alias("user_id"))).filter("depth > 0")
+    up = above.select("user_id", F.lit("user_ancestor").alias("reason"))
     present = accounts.select(F.col("id").alias("user_id"))
-    every = seeds.select(F.col("seed").alias("user_id"), "reason").unionByName(down).unionByName(up)
-    return every.join(present, "user_id", "left_semi").groupBy("user_id").agg(
+    return down.unionByName(up).join(present, "user_id", "left_semi").groupBy("user_id").agg(
         F.array_sort(F.collect_set("reason")).alias("reasons")
     )
 

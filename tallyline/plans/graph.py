@@ -20,8 +20,7 @@ def referral_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_descendants(spark: SparkSession, root: str) -> DataFrame:
     """Everyone below each approved partner, with minimum depth."""
-    accounts = Tables(spark, root).accounts
-    return graph.partner_descendants(accounts, graph.referral_closure(accounts))
+    return graph.partner_descendants(Tables(spark, root).accounts)
 
 
 def branch_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -60,10 +59,9 @@ def scoped_network(spark: SparkSession, root: str) -> DataFrame:
     one (partner status pending), with the reasons for inclusion."""
     t = Tables(spark, root)
     campaigns = t.dimension("campaigns")
-    closure = graph.referral_closure(t.accounts)
     partner_camps = campaigns.filter(F.col("partner_user_id").isNotNull()).select("id")
     partners = t.accounts.filter(F.col("partner_status") == "approved").select("id")
     applicants = t.accounts.filter(F.col("partner_status") == "pending").select("id")
-    scope = graph.scoped_members(t.accounts, t.campaign_signups, campaigns, closure, partner_camps, partners, applicants)
+    scope = graph.scoped_members(t.accounts, t.campaign_signups, campaigns, partner_camps, partners, applicants)
     vertices = graph.referral_network(t.accounts, t.campaign_signups, t.referral_earnings, t.ledger, t.subscriptions)
     return scope.join(vertices, "user_id", "left")

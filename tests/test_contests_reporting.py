@@ -60,3 +60,15 @@ def test_reconcile_matches_sql(spark, request, which):
 
     root = request.getfixturevalue(which)
     assert_same(operations.reconcile_panel(spark, root), duck(root), reconcile.RECONCILE_PANEL_SQL)
+
+
+def test_long_and_overlapping_contests_match_without_comparing_all_pairs(spark):
+    # Made-up contests: two years long, one day, one microsecond short of a sign-up, and one that ends before it starts.
+    day = lambda *a: dt.datetime(*a, tzinfo=dt.timezone.utc)
+    windows = [(1, day(2025, 1, 1), day(2026, 12, 31)), (2, day(2026, 3, 5), day(2026, 3, 5)), (3, day(2026, 3, 1), day(2026, 3, 5, 11, 59, 59, 999999)), (4, day(2026, 4, 1), day(2026, 3, 1))]
+    table = spark.createDataFrame(windows, "contest_id long, start_at timestamp, end_at timestamp")
+    accounts = spark.createDataFrame([(1, None, day(2025, 1, 1)), (2, 1, day(2026, 3, 5, 12)), (3, 1, day(2027, 1, 1))], "id long, referred_by_id long, created_at timestamp")
+    found = contests.contest_referrals(table, accounts)
+    assert sorted((r["contest_id"], r["referral_id"]) for r in found.collect()) == [(1, 2), (2, 2)]
+    plan = found._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -78,3 +78,14 @@ def test_proposed_links(spark):
     proposed = spark.createDataFrame([(1, 3), (1, 1), (3, 4), (2, 1)], "user_id long, new_referrer_id long")
     got = {(r[0], r[1]): r[2] for r in ops.proposed_link_cycles(proposed, closure).collect()}
     assert got == {(1, 3): True, (1, 1): True, (3, 4): False, (2, 1): False}
+
+
+def test_reach_walks_only_from_the_starts_and_ends_in_cycles(spark):
+    # Made-up links: a chain 1 to 5, a loop 10 to 12 that leads to 13, and a chain of 60 from 100.
+    links = [(1, 2), (2, 3), (3, 4), (4, 5), (10, 11), (11, 12), (12, 10), (12, 13)] + [(i, i + 1) for i in range(100, 160)]
+    starts = [("a", 2), ("a", 4), ("b", 1), ("c", 11), ("d", 100), ("d", 100)]
+    found = ops.reach(spark.createDataFrame(links, "source long, target long"), spark.createDataFrame(starts, "start string, user_id long"))
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [("a", 2, 0), ("a", 3, 1), ("a", 4, 0), ("a", 5, 1), ("b", 1, 0), ("b", 2, 1), ("b", 3, 2), ("b", 4, 3), ("b", 5, 4)]
+        + [("c", 11, 0), ("c", 12, 1), ("c", 10, 2), ("c", 13, 2)] + [("d", 100 + i, i) for i in range(51)]
+    )
