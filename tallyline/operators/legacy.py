@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import settings
@@ -158,11 +158,17 @@ def import_legacy_facts(payments: DataFrame, id_map: DataFrame, ledger: DataFram
     Returns (per-payment outcome: inserted, updated or skipped; next ledger).
     An imported row replaces the ledger row with the same key and keeps its
     id; rows without an external id are keyed by the legacy payment id, so a
-    re-run updates instead of duplicating.
+    re-run updates instead of duplicating. Of source payments with one key that
+    with the lowest legacy id is imported; the others are `repeated`, with the
+    id of its ledger row.
     """
     rows = cut_lineage(normalize_legacy_payments(payments, id_map)).withColumn(
         "external_id", F.coalesce("external_id", F.concat(F.lit("legacy:"), F.col("legacy_payment_id").cast("string")))
     )
+    same_payment = Window.partitionBy("external_id", "payment_method").orderBy("legacy_payment_id", "created_at", "amount_kopeks", "type", "user_id", "is_completed")
+    rows = rows.withColumn("nth", F.row_number().over(same_payment)).withColumn("first_id", F.first("legacy_payment_id").over(same_payment))
+    repeats = rows.filter(F.col("legacy_payment_id") != F.col("first_id")).select("legacy_payment_id", "first_id").distinct()
+    rows = rows.filter("nth = 1").drop("nth", "first_id")
     held = ledger.filter(F.col("external_id").isNotNull()).groupBy(
         F.col("external_id").alias("h_ext"), F.col("payment_method").alias("h_method")
     ).agg(F.min("id").alias("held_id"))
@@ -174,12 +180,13 @@ def import_legacy_facts(payments: DataFrame, id_map: DataFrame, ledger: DataFram
     updated = keyed.filter(F.col("held_id").isNotNull()).withColumn("id", F.col("held_id"))
     imported = fresh.unionByName(updated).select(*ledger.columns, "legacy_payment_id", "held_id")
     next_ledger = ledger.join(imported.select("id"), "id", "left_anti").unionByName(imported.select(*ledger.columns))
-    skipped = payments.join(id_map.select(F.col("legacy_id").alias("legacy_user_id")), "legacy_user_id", "left_anti")
+    skipped = payments.join(id_map.select(F.col("legacy_id").alias("legacy_user_id")), "legacy_user_id", "left_anti").dropDuplicates(["legacy_payment_id"])
+    repeated = repeats.join(imported.select(F.col("legacy_payment_id").alias("first_id"), "id"), "first_id")
     outcomes = imported.select(
         "legacy_payment_id", "id", F.when(F.col("held_id").isNull(), "inserted").otherwise("updated").alias("outcome")
     ).unionByName(
         skipped.select("legacy_payment_id", F.lit(None).cast("long").alias("id"), F.lit("skipped").alias("outcome"))
-    )
+    ).unionByName(repeated.select("legacy_payment_id", "id", F.lit("repeated").alias("outcome")))
     return outcomes, next_ledger
 
 

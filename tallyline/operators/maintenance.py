@@ -25,9 +25,8 @@ EXPIRY_BUFFER = dt.timedelta(minutes=5)
 
 
 def recently_stamped(as_of: dt.datetime, col: str = "last_webhook_update_at") -> Column:
-    """Stamped by a control-plane event within the guard window before `as_of`."""
-    c = F.col(col)
-    return F.coalesce((c > lit_ts(as_of - WEBHOOK_GUARD)) & (c <= lit_ts(as_of)), F.lit(False))
+    """Stamped by a control-plane event within the guard window before `as_of`, or after it."""
+    return F.coalesce(F.col(col) > lit_ts(as_of - WEBHOOK_GUARD), F.lit(False))
 
 
 REPAIR_RULES = ("expired", "traffic_limit", "traffic_used", "device_limit", "squads")
@@ -83,7 +82,7 @@ WITH t AS (
 ), f AS (
   SELECT *,
     status = 'active' AND end_date <= TIMESTAMPTZ '2026-06-30 23:55:00+00'
-      AND NOT COALESCE(last_webhook_update_at > TIMESTAMPTZ '2026-06-30 23:59:00+00' AND last_webhook_update_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00', false)
+      AND NOT COALESCE(last_webhook_update_at > TIMESTAMPTZ '2026-06-30 23:59:00+00', false)
       AND NOT running_daily AS f1,
     traffic_limit_gb < 0 AS f2, COALESCE(traffic_used_gb < 0, false) AS f3, device_limit < 1 AS f4, connected_squads IS NULL AS f5
   FROM t
@@ -395,6 +394,8 @@ def expire_entitlements(
     come off the traffic limit (at most the purchased total, never below the
     base); the next reset is the earliest remaining expiry. Personal offers
     whose expiry passed are reset to 0. Returns (change list, next snapshots).
+    The next snapshots hold the packs that remain, so that a later run doesn't
+    take the lapsed ones off again.
     The change list has `kind` 'traffic_pack' (subscription id, GB removed,
     next reset), 'personal_discount' (account id, percent removed) or
     'discount_offer' (offer id, its percent). `offers` (id, state, amount,
@@ -418,7 +419,9 @@ def expire_entitlements(
             F.col("_removed").cast("long").alias("amount"), F.col("next_reset"),
         )
         next_subs = next_subs.select(*subs.columns)
+        remaining = {"traffic_packs": packs.filter(~F.coalesce(lapsed, F.lit(False)))}
     else:
+        remaining = {}
         next_subs = subs
         sub_changes = None
     lapsed_offer = (F.col("promo_offer_discount_percent") > 0) & F.coalesce(
@@ -435,7 +438,7 @@ def expire_entitlements(
         ),
     })
     changes = acc_changes if sub_changes is None else sub_changes.unionByName(acc_changes)
-    nxt = {"subscriptions": next_subs, "accounts": next_accounts}
+    nxt = {"subscriptions": next_subs, "accounts": next_accounts} | remaining
     if offers is not None:
         stale = (F.col("state") == "active") & F.coalesce(F.col("expires_at") <= lit_ts(as_of), F.lit(False))
         changes = changes.unionByName(offers.filter(stale).select(
@@ -448,6 +451,8 @@ def expire_entitlements(
 
 # Partner status ranks: a merge keeps the stronger status of the two accounts.
 PARTNER_RANK = {"approved": 3, "pending": 2, "rejected": 1, "none": 0}
+# What tells an account from all others.
+IDENTITIES = ("telegram_id", "email", "panel_uuid")
 
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
@@ -467,8 +472,9 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
     """Fold secondary accounts into primaries.
 
     `pairs` (primary_id, secondary_id) must map every secondary to a final
-    primary (no chains; `duplicate_accounts` produces such pairs). Identities
-    coalesce with the primary first, balances add, flags OR, the stronger
+    primary (no chains; `duplicate_accounts` produces such pairs). An identity
+    that the primary lacks moves to it from the secondary with the lowest id
+    that has one, so that no two accounts share it. Balances add, flags OR, the stronger
     partner status wins. Child rows are rekeyed to the primary; a campaign
     sign-up that would repeat the primary's keeps the primary's row; links and
     earnings that would become self-referrals are dropped. On a tariff clash
@@ -492,9 +498,7 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
         F.bool_or("has_had_paid_subscription").alias("s_paid"),
         F.bool_or("has_made_first_topup").alias("s_topup"),
         F.max(F.struct(rank.alias("r"), F.col("partner_status"))).getField("partner_status").alias("s_partner"),
-        F.first("telegram_id", ignorenulls=True).alias("s_telegram_id"),
-        F.first("email", ignorenulls=True).alias("s_email"),
-        F.first("panel_uuid", ignorenulls=True).alias("s_panel_uuid"),
+        *(F.min(F.when(F.col(c).isNotNull(), F.struct("id", c))).alias(f"s_{c}") for c in IDENTITIES),
         F.count(F.lit(1)).alias("merged"),
     ).withColumnRenamed("primary_id", "id")
     p_rank = rank
@@ -503,19 +507,23 @@ def merge_accounts(tables: dict[str, DataFrame], pairs: DataFrame, as_of: dt.dat
     for name, r in PARTNER_RANK.items():
         s_rank = F.when(F.col("s_partner") == name, F.lit(r)).otherwise(s_rank)
     is_primary = F.col("merged").isNotNull()
+    givers = merged.filter(is_primary).select(
+        F.col("id").alias("primary_id"), *(F.when(F.col(c).isNull(), F.col(f"s_{c}.id")).alias(f"_from_{c}") for c in IDENTITIES)
+    )
     merged = merged.withColumns({
         "balance_kopeks": F.col("balance_kopeks") + F.coalesce("s_balance", F.lit(0)),
         "has_had_paid_subscription": F.col("has_had_paid_subscription") | F.coalesce("s_paid", F.lit(False)),
         "has_made_first_topup": F.col("has_made_first_topup") | F.coalesce("s_topup", F.lit(False)),
         "partner_status": F.when(is_primary & (s_rank > p_rank), F.col("s_partner")).otherwise(F.col("partner_status")),
-        "telegram_id": F.coalesce("telegram_id", "s_telegram_id"),
-        "email": F.coalesce("email", "s_email"),
-        "panel_uuid": F.coalesce("panel_uuid", "s_panel_uuid"),
+        **{c: F.coalesce(c, f"s_{c}.{c}") for c in IDENTITIES},
     })
-    secondary_ids = pairs.select(F.col("secondary_id").alias("id")).withColumn("_sec", F.lit(True))
+    secondary_ids = pairs.join(givers, "primary_id").select(
+        F.col("secondary_id").alias("id"), F.lit(True).alias("_sec"), *((F.col("secondary_id") == F.col(f"_from_{c}")).alias(f"_gave_{c}") for c in IDENTITIES)
+    )
     merged = merged.join(secondary_ids, "id", "left").withColumns({
         "status": F.when(F.col("_sec"), F.lit("deleted")).otherwise(F.col("status")),
         "balance_kopeks": F.when(F.col("_sec"), F.lit(0)).otherwise(F.col("balance_kopeks")),
+        **{c: F.when(~F.coalesce(f"_gave_{c}", F.lit(False)), F.col(c)) for c in IDENTITIES},
     })
     merged = rekey(merged.withColumn("_referrer", F.col("referred_by_id")), "referred_by_id").withColumn(
         "referred_by_id",

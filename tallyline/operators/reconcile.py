@@ -44,7 +44,7 @@ def reconcile_panel(polls: DataFrame, accounts: DataFrame, subs: DataFrame, as_o
     two differ by more than a minute; usage follows when it differs by more
     than 0.01 GB; LIMITED and DISABLED statuses are copied, and an active row
     is never expired here. Rows stamped by a control-plane event within the
-    last minute are kept as they are.
+    last minute, or after `as_of`, are kept as they are.
     """
     panel = latest_panel_users(polls)
     acc = accounts.filter(F.col("telegram_id").isNotNull()).groupBy("telegram_id").agg(
@@ -57,10 +57,7 @@ def reconcile_panel(polls: DataFrame, accounts: DataFrame, subs: DataFrame, as_o
     )
     t = panel.join(acc, "telegram_id", "left").join(cur, "user_id", "left").join(sub_cols, "subscription_id", "left")
     used_gb = F.col("used_bytes") / F.lit(float(1 << 30))
-    stamped = F.coalesce(
-        (F.col("last_webhook_update_at") > lit_ts(as_of - GUARD)) & (F.col("last_webhook_update_at") <= lit_ts(as_of)),
-        F.lit(False),
-    )
+    stamped = F.coalesce(F.col("last_webhook_update_at") > lit_ts(as_of - GUARD), F.lit(False))
     end_moves = (F.col("panel_status") == "ACTIVE") & F.col("panel_end").isNotNull() & (
         F.abs(F.unix_micros("panel_end") - F.unix_micros("end_date")) > END_DRIFT_US
     )
@@ -127,7 +124,7 @@ t AS (
     panel_status = 'ACTIVE' AND panel_end IS NOT NULL AND abs(epoch_us(panel_end) - epoch_us(end_date)) > 60000000 AS end_moves,
     COALESCE(abs(used_gb - COALESCE(traffic_used_gb, 0)) > 0.01, false) AS usage_moves,
     panel_status IN ('LIMITED', 'DISABLED') AND sub_status <> lower(panel_status) AS status_moves,
-    COALESCE(last_webhook_update_at > TIMESTAMPTZ '2026-06-30 23:59:00+00' AND last_webhook_update_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00', false) AS stamped
+    COALESCE(last_webhook_update_at > TIMESTAMPTZ '2026-06-30 23:59:00+00', false) AS stamped
   FROM t
 ), live AS (
   SELECT DISTINCT user_id FROM subscriptions WHERE status IN ('active', 'trial') AND end_date > TIMESTAMPTZ '2026-07-01 00:00:00+00'

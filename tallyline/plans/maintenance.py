@@ -100,11 +100,23 @@ def merge_accounts(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def import_legacy_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    """Move an older system's subscriptions over as expired ones; writes the next subscriptions and the id map."""
+def run_import_legacy_subscriptions(spark: SparkSession, root: str, folder: str, last: str | None = None) -> DataFrame:
+    """Import the legacy subscriptions under `root` and write the next subscriptions and the id map to `folder`.
+
+    `last` is the folder of the last import. Its subscriptions and id map are
+    then the start, so that nothing is inserted twice.
+    """
     t = Tables(spark, root)
     src = t.legacy_subscriptions
-    outcomes = cut_lineage(legacy.import_legacy_subscriptions(src, t.accounts, t.subscriptions, t.dimension("tariffs"), DEFAULT_AS_OF))
-    nxt = legacy.legacy_subscription_outputs(outcomes, src, t.subscriptions, DEFAULT_AS_OF)
-    write_snapshot(nxt, run_folder(spark, "import_legacy_subscriptions"))
+    subs, id_map = t.subscriptions, None
+    if last:
+        subs = spark.read.schema(subs.schema).parquet(f"{last}/subscriptions")
+        id_map = spark.read.parquet(f"{last}/id_map")
+    outcomes = cut_lineage(legacy.import_legacy_subscriptions(src, t.accounts, subs, t.dimension("tariffs"), DEFAULT_AS_OF, id_map))
+    write_snapshot(legacy.legacy_subscription_outputs(outcomes, src, subs, DEFAULT_AS_OF), folder)
     return outcomes
+
+
+def import_legacy_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Move an older system's subscriptions over as expired ones; writes the next subscriptions and the id map."""
+    return run_import_legacy_subscriptions(spark, root, run_folder(spark, "import_legacy_subscriptions"))

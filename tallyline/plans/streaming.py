@@ -46,11 +46,9 @@ def usage_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest_payment_callbacks(
     spark: SparkSession, source: str, ledger_df: DataFrame, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    stream = ledger.callback_stream(io.read_stream(spark, source, PAYMENT_CALLBACKS, max_files_per_trigger))
-    sink = f"{folder}/ledger_appends"
-    writer = stream.writeStream.foreachBatch(ledger.ingest_batch_writer(spark, ledger_df, sink))
-    io.run_available(writer, f"{folder}/checkpoint")
-    return io.read_sink(spark, sink, ledger.LEDGER_ROW)
+    stream = io.read_stream(spark, source, PAYMENT_CALLBACKS, max_files_per_trigger)
+    io.run_available(stream.writeStream.foreachBatch(ledger.ingest_batch_writer(ledger_df, folder)), f"{folder}/checkpoint")
+    return ledger.ingested_payments(spark, folder)
 
 
 def ingest_payment_callbacks(spark: SparkSession, root: str) -> DataFrame:
@@ -85,14 +83,10 @@ def run_apply_panel_events(
     subs: DataFrame,
     tariffs: DataFrame,
     folder: str,
-    delay: str = "2 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    events = io.read_stream(spark, source, PANEL_EVENTS, max_files_per_trigger).withWatermark("occurred_at", delay)
-    events = events.dropDuplicatesWithinWatermark(["event_id"])
-    folded = panel.apply_panel_events_stream(panel.event_rows(events, subs, tariffs), io.interval_micros(spark, delay))
-    writer = folded.writeStream.outputMode("update").foreachBatch(io.versioned_upsert(f"{folder}/states"))
-    io.run_available(writer, f"{folder}/checkpoint")
+    events = io.read_stream(spark, source, PANEL_EVENTS, max_files_per_trigger)
+    io.run_available(events.writeStream.foreachBatch(panel.event_batch_writer(subs, tariffs, folder)), f"{folder}/checkpoint")
     return io.read_latest(spark, f"{folder}/states", ["id"])
 
 

@@ -56,6 +56,34 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.createDataFrame([], schema)
 
 
+# Stored rows are dealt to folders by ranges of so many ids.
+ID_RANGE = 100_000
+
+
+def with_history(batch: DataFrame, path: str, key: list[str], id_column: str) -> DataFrame:
+    """Add `batch` to the rows stored at `path`; return all rows stored so far with a key that the batch has.
+
+    Rows lie in folders by range of `id_column`, one of the key's columns, and
+    only the folders of the batch's ranges are read. Rows without an id are
+    left out. A batch that runs again after a failure is stored twice, so
+    callers must drop repeated rows.
+    """
+    spark = batch.sparkSession
+    ranged = batch.filter(F.col(id_column).isNotNull()).withColumn("id_range", F.floor(F.col(id_column) / ID_RANGE).cast("long"))
+    ranged.write.mode("append").partitionBy("id_range").parquet(path)
+    ranges = [r["id_range"] for r in ranged.select("id_range").distinct().collect()]
+    seen = spark.read.schema(ranged.schema).parquet(path).filter(F.col("id_range").isin(ranges))
+    return seen.join(ranged.select(*key).distinct(), key, "left_semi").select(*batch.columns)
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The newest version of each row that `versioned_upsert` wrote with a `withdrawn` flag, withdrawn ones left out."""
+    versions = T.StructType([*schema, T.StructField("withdrawn", T.BooleanType()), T.StructField("_batch", T.LongType())])
+    rest = [name for name in schema.names if name not in key]
+    latest = read_sink(spark, path, versions).groupBy(*key).agg(F.max(F.struct("_batch", "withdrawn", *rest)).alias("v"))
+    return latest.filter(~F.col("v.withdrawn")).select(*key, *(f"v.{c}" for c in rest)).select(*schema.names)
+
+
 def idempotent_append(path: str, key: list[str]) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` writer appending only rows whose key the sink lacks.
 

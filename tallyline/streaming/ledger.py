@@ -2,10 +2,10 @@
 commissions from top-ups.
 
 Both run as `foreachBatch` jobs, so each micro-batch is an ordinary batch
-plan: dedup, aggregate, anti-join against what the sinks already hold, then
-append. A batch replayed after a failure appends nothing new, and per-key
-state (payments already appended, invitees already paid their first-top-up
-bonus) lives in those sink tables rather than in a state store.
+plan over the rows it brings and what is stored about the same payments or
+invitees. Late rows correct what was written before, and a batch replayed
+after a failure changes nothing. All state lies in tables, none in a state
+store, so idle keys cost nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tallyline import settings
 from tallyline.operators import payments, referrals
-from tallyline.streaming.io import read_sink, versioned_upsert
+from tallyline.streaming.io import read_current, read_sink, versioned_upsert, with_history
 
 LEDGER_ROW = T.StructType([
     T.StructField("provider", T.StringType()),
@@ -40,25 +40,31 @@ EARNING_ROW = T.StructType([
 ])
 
 
-def callback_stream(callbacks: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Callbacks with retries dropped across micro-batches (within the watermark)."""
-    return callbacks.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["callback_id"])
+def ingest_batch_writer(ledger: DataFrame, folder: str):
+    """`foreachBatch` function writing the ledger rows of paid payments.
 
-
-def ingest_batch_writer(spark: SparkSession, ledger: DataFrame, sink: str):
-    """`foreachBatch` function appending newly paid payments to the ledger sink.
-
-    Payments whose (external_id, method) the ledger holds, or whose
-    (provider, local_id) the sink already holds, are skipped.
+    Every notice is kept. The payments that a batch has notices of are worked
+    out again from all of their notices, so it doesn't matter how late or in
+    which order these arrive. A later version of a row replaces the earlier
+    one. Payments whose (external_id, method) the ledger holds are skipped.
     """
+    put = versioned_upsert(f"{folder}/ledger_appends")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        held = read_sink(spark, sink, LEDGER_ROW)
-        rows = payments.ingest_payments(batch, ledger, ingested=held)
-        rows.write.mode("append").parquet(sink)
+        notices = with_history(batch, f"{folder}/notices", payments.PAYMENT_KEY, "local_id")
+        rows = payments.ingest_payments(notices, ledger)
+        # A paid payment may drop out again, once an earlier notice shows that the ledger holds it.
+        gone = payments.paid_payments(notices).join(rows, payments.PAYMENT_KEY, "left_anti").select(*payments.PAYMENT_KEY)
+        put(rows.withColumn("withdrawn", F.lit(False)).unionByName(gone.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True), batch_id)
 
     return write
 
 
+def ingested_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger rows to append after all notices so far."""
+    return read_current(spark, f"{folder}/ledger_appends", LEDGER_ROW, payments.PAYMENT_KEY)
+
+
 FIRST_TOPUP = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("created_at", T.TimestampType()),
@@ -70,10 +76,7 @@ EARNING_KEY = ["ledger_id", "beneficiary_id", "reason"]
 
 def current_earnings(spark: SparkSession, sink: str) -> DataFrame:
     """The earnings that stand after all top-ups so far."""
-    versions = T.StructType([*EARNING_ROW, T.StructField("withdrawn", T.BooleanType()), T.StructField("_batch", T.LongType())])
-    rest = [f.name for f in EARNING_ROW if f.name not in EARNING_KEY]
-    latest = read_sink(spark, sink, versions).groupBy(*EARNING_KEY).agg(F.max(F.struct("_batch", "withdrawn", *rest)).alias("v"))
-    return latest.filter(~F.col("v.withdrawn")).select(*EARNING_KEY, *(f"v.{c}" for c in rest)).select(*EARNING_ROW.names)
+    return read_current(spark, sink, EARNING_ROW, EARNING_KEY)
 
 
 def commission_batch_writer(spark: SparkSession, accounts: DataFrame, sink: str, firsts_sink: str):

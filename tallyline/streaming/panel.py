@@ -4,17 +4,13 @@ Events are keyed by subscription and applied in (occurred_at, event_id)
 order. The batch form hash-partitions events by subscription into a fixed
 number of tasks, sorts within each task, and folds every subscription in one
 pass of an Arrow-batched `mapInPandas` (many subscriptions per batch, none
-gathered whole anywhere but its own task). The streaming form keeps, per
-subscription, the state as of its own horizon (its newest event less the
-delay) plus the events after it, so an event that arrives late (within the
-delay) is still applied in its event-time place; each trigger emits the state
-with those buffered events applied, and the sink keeps the newest row per
-subscription.
+gathered whole anywhere but its own task). The streaming form stores the events
+and, in each micro-batch, folds the subscriptions with new ones again; the sink
+keeps the newest row per subscription.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 
@@ -25,6 +21,7 @@ from pyspark.sql import types as T
 
 from tallyline.functions.exprs import json_long
 from tallyline.sources.feeds import is_json_object
+from tallyline.streaming.io import versioned_upsert, with_history
 
 GIB = 1 << 30
 GUARD_US = 60 * 1_000_000
@@ -41,7 +38,6 @@ SUB_STATE = T.StructType([
     T.StructField("traffic_used_gb", T.DoubleType()),
     T.StructField("last_webhook_update_at", T.TimestampType()),
 ])
-FOLD_STATE = T.StructType([T.StructField("committed", T.StringType()), T.StructField("pending", T.StringType())])
 
 
 def event_rows(events: DataFrame, subs: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -175,42 +171,20 @@ def apply_panel_events_batch(rows: DataFrame, partitions: int | None = None) ->
     return ordered.mapInPandas(run, SUB_STATE)
 
 
-def apply_panel_events_stream(rows: DataFrame, delay_us: int = 2 * 86_400 * 1_000_000) -> DataFrame:
-    """Streaming form (update mode), for event rows that carry a watermark.
+def event_batch_writer(subs: DataFrame, tariffs: DataFrame, folder: str):
+    """`foreachBatch` function writing the state of each subscription that a batch has events of.
 
-    State holds the subscription as of its own horizon (`committed`: events at
-    least `delay_us` older than its newest event) and the events after it
-    (`pending`), both as JSON text. Each trigger folds the pending events in
-    event-time order on top of the committed state and emits the result, so
-    an event that arrives late but within the delay lands in its place. An
-    event older than the committed horizon is applied on arrival.
+    Every event is kept. The touched subscriptions are folded again from their
+    original rows, so an event lands in its place in event time however late it
+    arrives. Subscriptions without new events aren't looked at.
     """
-    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new, base = [], None
-        for pdf in pdfs:
-            if len(pdf):
-                new.extend(_tuples(pdf, EVENT_COLS))
-                if base is None:
-                    base = _tuples(pdf.head(1), BASE_COLS)[0]
-        if state.exists:
-            committed_json, pending_json = state.get
-            committed = json.loads(committed_json)
-            pending = [tuple(e) for e in json.loads(pending_json)]
-        elif base is not None:
-            committed, pending = initial_state(base), []
-        else:
-            return
-        events = pending + [tuple(_opt_int(v) if i in (0, 2) else v for i, v in enumerate(e)) for e in new]
-        horizon = max(int(e[2]) for e in events) - delay_us if events else None
-        ready = [e for e in events if int(e[2]) <= horizon]
-        later = [e for e in events if int(e[2]) > horizon]
-        committed = fold_events(committed, ready)
-        provisional = fold_events(list(committed), later)
-        clean = [[None if isinstance(v, float) and math.isnan(v) else v for v in e] for e in later]
-        state.update((json.dumps(committed), json.dumps(clean)))
-        yield _output([int(key[0])], [provisional])
-
-    return rows.groupBy("id").applyInPandasWithState(fold, SUB_STATE, FOLD_STATE, "update", "NoTimeout")
+    put = versioned_upsert(f"{folder}/states")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = with_history(batch, f"{folder}/events", ["subscription_id"], "subscription_id").dropDuplicates(["event_id"])
+        put(apply_panel_events_batch(event_rows(events, subs, tariffs)), batch_id)
+
+    return write
 
 
 # The same fold as a recursive query: each subscription's events in

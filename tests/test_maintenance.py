@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import maintenance as ops
 from tallyline.plans import maintenance as plans
+from tallyline.sources.storage import run_folder
 from tallyline.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
@@ -67,6 +68,43 @@ def test_merge_conserves_balance(spark, sf001):
     assert nxt["referral_earnings"].filter(F.col("user_id") == F.col("referral_id")).count() == 0
 
 
+def test_merge_leaves_no_identity_with_two_accounts(spark, sf001):
+    t = Tables(spark, sf001)
+    tables = {n: getattr(t, n) for n in ("accounts", "subscriptions", "ledger", "campaign_signups", "referral_earnings")}
+    _, nxt = ops.merge_accounts(tables, ops.duplicate_accounts(t.accounts), AS_OF)
+    for name in ops.IDENTITIES:
+        shared = lambda accounts: {r[0] for r in accounts.filter(F.col(name).isNotNull()).groupBy(name).count().filter("count > 1").collect()}
+        assert shared(nxt["accounts"]) <= shared(t.accounts)
+        known = lambda accounts: accounts.filter(F.col(name).isNotNull()).select(name).distinct().count()
+        assert known(nxt["accounts"]) == known(t.accounts)
+
+
+def test_entitlements_expire_once(spark, sf001):
+    t = Tables(spark, sf001)
+    packs = t.account_records.filter("kind = 'traffic_pack'").select("subscription_id", F.col("amount").alias("traffic_gb"), "expires_at")
+    offers = t.account_records.filter("kind = 'discount_offer'")
+    changes, nxt = ops.expire_entitlements(t.subscriptions, t.accounts, AS_OF, packs, offers)
+    assert changes.filter("kind = 'traffic_pack'").count() > 0
+    again, _ = ops.expire_entitlements(nxt["subscriptions"], nxt["accounts"], AS_OF, nxt["traffic_packs"], nxt["discount_offers"])
+    assert again.isEmpty()
+
+
+def test_rows_stamped_after_the_repair_time_stay(spark, sf001):
+    t = Tables(spark, sf001)
+    later = t.subscriptions.withColumn("last_webhook_update_at", F.lit(AS_OF + dt.timedelta(hours=1)))
+    report, _ = ops.repair_subscriptions(later, t.tariffs, AS_OF)
+    assert report.filter("fix_expired").isEmpty() and not report.isEmpty()
+
+
+def test_second_import_of_legacy_subscriptions_inserts_nothing(spark, sf001):
+    folder = run_folder(spark, "legacy-import")
+    first = plans.run_import_legacy_subscriptions(spark, sf001, f"{folder}/1")
+    second = plans.run_import_legacy_subscriptions(spark, sf001, f"{folder}/2", last=f"{folder}/1")
+    assert first.filter("outcome = 'inserted'").count() > 0 == second.filter("outcome = 'inserted'").count()
+    before, after = (spark.read.parquet(f"{folder}/{n}/subscriptions") for n in (1, 2))
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
 def test_expire_entitlements_resets_lapsed_offers(spark, sf001):
     t = Tables(spark, sf001)
     changes, nxt = ops.expire_entitlements(t.subscriptions, t.accounts, AS_OF)

@@ -147,7 +147,7 @@ def test_panel_event_stream_late_events_over_files(spark, sf001):
     # Files split by arrival time, so late events (occurred long before arrival) land in later batches.
     src = split_into_files(t.panel_events, f"{work}/src", "received_at")
     got = plans.run_apply_panel_events(
-        spark, src, t.subscriptions, t.tariffs, f"{work}/job", delay="3 days", max_files_per_trigger=1
+        spark, src, t.subscriptions, t.tariffs, f"{work}/job", max_files_per_trigger=1
     )
     rows = panel.event_rows(t.panel_events.dropDuplicates(["event_id"]), t.subscriptions, t.tariffs)
     same(panel.apply_panel_events_batch(rows), got)
@@ -194,3 +194,36 @@ def test_contest_entries_stream_equals_batch(spark, request, which):
     )
     same(batch, got)
     assert got.count() == got.select("contest_id", "referral_id").distinct().count()
+
+
+def newest_first(df, work: str, at: str) -> str:
+    """`df` in three files under `work`/src, the newest rows in the first one; only that one is in `work`/live yet."""
+    src = split_into_files(df.withColumn("back", -F.unix_micros(at)), f"{work}/src", "back")
+    os.makedirs(f"{work}/live")
+    os.rename(f"{src}/batch0", f"{work}/live/batch0")
+    return src
+
+
+def test_ingest_stream_loses_no_late_notices(spark, sf001):
+    t = Tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="ingest-late-")
+    src = newest_first(t.payment_callbacks, work, "received_at")
+    run = lambda: plans.run_ingest_payment_callbacks(spark, f"{work}/live", t.ledger, f"{work}/job", max_files_per_trigger=1)
+    assert 0 < run().count()
+    for part in ("batch1", "batch2"):
+        os.rename(f"{src}/{part}", f"{work}/live/{part}")
+        got = run()
+    same(payments.ingest_payments(t.payment_callbacks, t.ledger), got)
+
+
+def test_panel_event_stream_loses_no_late_events(spark, sf001):
+    t = Tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="panel-late-")
+    src = newest_first(t.panel_events, work, "occurred_at")
+    run = lambda: plans.run_apply_panel_events(spark, f"{work}/live", t.subscriptions, t.tariffs, f"{work}/job", max_files_per_trigger=1)
+    assert 0 < run().count()
+    for part in ("batch1", "batch2"):
+        os.rename(f"{src}/{part}", f"{work}/live/{part}")
+        got = run()
+    rows = panel.event_rows(t.panel_events.dropDuplicates(["event_id"]), t.subscriptions, t.tariffs)
+    same(panel.apply_panel_events_batch(rows), got)
