@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.corpus import id_bucket, labelled_sample, read
 from tallyline.llm.near_dedup import simhash
 
-# At most so many labelled documents are read to fit the model, and so many tokens are kept in it.
+# At most so many labelled documents are read to fit the model.
 TRAINING_ROWS = 20_000
-VOCABULARY = 50_000
 # Weight of the prior in documents, and the cost of each token.
 PRIOR_DOCUMENTS = 10.0
 TOKEN_COST = 1.0
@@ -48,17 +47,20 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """
     total = np.cumsum(scores)
     found: list[tuple[int, int, float, float]] = []  # start, end, total before it, total at its end
+    lower: list[int] = []  # for each, the last one before it with a lower total before it
     for i in np.flatnonzero(scores > 0).tolist():
         start, before, after = i, float(total[i] - scores[i]), float(total[i])
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= after:
                 break
-            start, before = found[k][0], found[k][2]
-            del found[k:]
+            start, before, rest = found[k][0], found[k][2], lower[k]
+            del found[k:], lower[k:]
+            k = rest
         found.append((start, i + 1, before, after))
+        lower.append(k)
     return [(start, end, after - before) for start, end, before, after in found]
 
 
@@ -87,9 +89,11 @@ class ToxicityModel:
         found = maximal_segments(self.score_tokens(words)) if words else []
         return [(a, b, s) for a, b, score in found if (s := self.decay * score - chance) > 0]
 
-    def probability(self, text: str | None) -> float:
-        evidence = sum(s for _, _, s in self.passages(text))
-        return float(1 / (1 + np.exp(-self.base - self.slope * np.log1p(evidence))))
+    def judge(self, text: str | None) -> tuple[float, int]:
+        """The chance that a text is toxic, and the number of passages that speak for it."""
+        found = self.passages(text)
+        evidence = sum(s for _, _, s in found)
+        return float(1 / (1 + np.exp(-self.base - self.slope * np.log1p(evidence)))), len(found)
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, toxic_docs: float, clean_docs: float) -> np.ndarray:
@@ -135,7 +139,7 @@ def _fit(sample: DataFrame) -> ToxicityModel:
     cells = [F.sum(((F.col("fold") == f) & ((F.col("label") > 0) == F.lit(bool(y)))).cast("int")) for f in range(FOLDS) for y in (0, 1)]
     counted = sample.select("text", "fold", "label").mapInPandas(held_words, "word string, fold int, label int")
     counted = counted.groupBy("word").agg(F.count(F.lit(1)).alias("docs"), F.array(*cells).alias("cells")).where("docs > 2")
-    top = counted.orderBy(F.desc("docs"), "word").limit(VOCABULARY).collect()
+    top = counted.orderBy("word").collect()
     words = [r["word"] for r in top]
     cube = np.array([r["cells"] for r in top], float).reshape(-1, FOLDS, 2)
 
@@ -197,7 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("score double, passages long")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(shared.value.probability(t), len(shared.value.passages(t))) for t in texts], columns=["score", "passages"])
+        return pd.DataFrame([shared.value.judge(t) for t in texts], columns=["score", "passages"])
 
     return docs.select("doc_id", judge("text").alias("judged")).select("doc_id", "judged.*")
 
