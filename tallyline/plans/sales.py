@@ -39,6 +39,11 @@ def addon_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sales.addon_revenue(Tables(spark, root).ledger, JUNE_START, DEFAULT_AS_OF)
 
 
+def traffic_pack_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic packs bought in June, by day and size."""
+    return sales.traffic_pack_sales(Tables(spark, root).account_records, JUNE_START, DEFAULT_AS_OF)
+
+
 def subscription_sales(spark: SparkSession, root: str) -> DataFrame:
     """Paid subscriptions created in June, by tariff."""
     t = Tables(spark, root)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.sources.schemas import SCHEMAS
+from tallyline.sources.storage import write_counted
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TRUE_WORDS = ("true", "1", "yes", "on")
@@ -44,9 +45,8 @@ def export_snapshot(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        records = export_records(df)
-        records.write.mode("error").option("ignoreNullFields", "false").json(f"{folder}/{name}")
-        counts.append((name, spark.read.json(f"{folder}/{name}", schema=records.schema).count()))
+        write = lambda writer, path=f"{folder}/{name}": writer.option("ignoreNullFields", "false").json(path)
+        counts.append((name, write_counted(export_records(df), write)))
     manifest = spark.createDataFrame(counts, "table_name string, row_count long")
     manifest.coalesce(1).write.mode("error").json(f"{folder}/_manifest")
     return spark.read.schema("table_name string, row_count long").json(f"{folder}/_manifest")

@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,6 +51,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
+    """Write `df` with `write`, and return how many rows were written, counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error"))
+    return seen.get.get("rows", 0)
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
     """Write each table under `folder/<name>`, then a manifest last.
 

@@ -10,6 +10,7 @@ CASES = [
     (plans.deposit_stats, ops.DEPOSIT_STATS_SQL),
     (plans.renewal_stats, ops.RENEWAL_STATS_SQL),
     (plans.addon_revenue, ops.ADDON_REVENUE_SQL),
+    (plans.traffic_pack_sales, ops.TRAFFIC_PACK_SALES_SQL),
     (plans.subscription_sales, ops.SUBSCRIPTION_SALES_SQL),
     (plans.trial_stats, ops.TRIAL_STATS_SQL),
     (plans.base_overview, ops.BASE_OVERVIEW_SQL),

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.functions.ranking import global_position
 from tallyline.operators import engagement as eops
@@ -97,3 +98,16 @@ def test_search_filters_and_sorts(spark, sf001):
                               campaign_id=1, signups=t.campaign_signups)
     assert camp.count() == t.campaign_signups.filter("campaign_id = 1").join(
         t.accounts.select(F.col("id").alias("user_id")), "user_id").select("user_id").distinct().count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_merged_sketches_count_users_of_any_period(spark, request, which, tmp_path):
+    presses = eops.button_presses(Tables(spark, request.getfixturevalue(which)).events)
+    days = [r[0] for r in presses.select(F.to_date("clicked_at")).distinct().orderBy(F.to_date("clicked_at")).collect()]
+    # The last days arrive later, and one of the earlier ones a second time.
+    engagement.add_user_sketches(presses.filter(F.to_date("clicked_at") < days[-3]), str(tmp_path / "s"))
+    sketches = engagement.add_user_sketches(presses.filter(F.to_date("clicked_at").isin(days[0], *days[-3:])), str(tmp_path / "s"))
+    for first, last in ((days[0], days[-1]), (days[len(days) // 2], days[-2])):
+        exact = {r[0]: r[1] for r in presses.filter(F.to_date("clicked_at").between(first, last)).groupBy("button_id").agg(F.count_distinct("user_id")).collect()}
+        found = {r["button_id"]: r["users"] for r in eops.distinct_users(sketches, first, last).collect()}
+        assert found.keys() == exact.keys() and all(abs(found[b] - n) <= max(1, 0.05 * n) for b, n in exact.items())
