@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import read, stored
 
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 500_000
 # Rows that a task hands over at once.
 BATCH_ROWS = 100_000
 # Bits in a map: 8 MB.
