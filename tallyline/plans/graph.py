@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import graph
+from tallyline.operators import graph, search
+from tallyline.sources.storage import run_folder
 from tallyline.sources.tables import Tables
 
+NETWORK_QUERIES = ["mir", "17", "CMP_", " акция "]
+
 
 def referral_closure(spark: SparkSession, root: str) -> DataFrame:
     """Every ancestor-descendant pair up to 50 levels with its shortest depth."""
@@ -65,3 +68,13 @@ def scoped_network(spark: SparkSession, root: str) -> DataFrame:
     scope = graph.scoped_members(t.accounts, t.campaign_signups, campaigns, partner_camps, partners, applicants)
     vertices = graph.referral_network(t.accounts, t.campaign_signups, t.referral_earnings, t.ledger, t.subscriptions)
     return scope.join(vertices, "user_id", "left")
+
+
+def search_network(spark: SparkSession, root: str) -> DataFrame:
+    """Several searches at once for members and campaigns of the network, through a new text index."""
+    t = Tables(spark, root)
+    ids = graph.network_members(t.accounts, t.campaign_signups).select(F.col("user_id").alias("id"))
+    members = t.accounts.join(ids, "id", "left_semi")
+    index = f"{run_folder(spark, 'search_network')}/index"
+    search.write_text_index(members, ["username", "email"], index)
+    return search.search_network(members, t.campaigns, index, NETWORK_QUERIES)
