@@ -9,9 +9,12 @@ its checkpoint. The returned DataFrame reads the job's sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.settings import DEFAULT_AS_OF
 from tallyline.sources.schemas import LEDGER, NODE_USAGE, PANEL_EVENTS, PANEL_POLLS, PAYMENT_CALLBACKS
 from tallyline.sources.storage import run_folder, write_snapshot
 from tallyline.sources.tables import Tables, table_path
@@ -32,6 +35,20 @@ def daily_usage_violations(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_usage_violations(spark, table_path(root, "node_usage"), run_folder(spark, "daily_usage_violations"))
 
 
+def run_weekly_usage_violations(
+    spark: SparkSession, source: str, last: dt.date, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    stream = io.read_stream(spark, source, NODE_USAGE, max_files_per_trigger)
+    io.run_available(stream.writeStream.foreachBatch(usage.weekly_batch_writer(folder, last)), f"{folder}/checkpoint")
+    return usage.current_weekly_violations(spark, folder)
+
+
+def weekly_usage_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose traffic over any seven days in a row reaches 100 GiB, late usage included."""
+    last = DEFAULT_AS_OF.date() - dt.timedelta(days=1)
+    return run_weekly_usage_violations(spark, table_path(root, "node_usage"), last, run_folder(spark, "weekly_usage_violations"))
+
+
 def run_usage_spike_alerts(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = io.read_stream(spark, source, PANEL_POLLS, max_files_per_trigger)
     io.run_available(stream.writeStream.foreachBatch(usage.spike_batch_writer(folder)), f"{folder}/checkpoint")

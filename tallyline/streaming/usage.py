@@ -1,7 +1,8 @@
-"""Streaming traffic alerts: daily usage violations and counter spikes.
+"""Streaming traffic alerts: daily and weekly usage violations, and counter spikes.
 
 Daily violations are a windowed aggregate over one UTC day per user, keyed
-and combined by Spark. Spike alerts depend on the order of a user's polls, and
+and combined by Spark. Weekly ones keep all usage by month, so late rows
+count whenever they come. Spike alerts depend on the order of a user's polls, and
 polls may arrive late. So every poll is stored, and each micro-batch works out
 again what happened to its users since their earliest new poll, then corrects
 the alerts written before.
@@ -9,6 +10,7 @@ the alerts written before.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +44,83 @@ def daily_violation_updates(usage: DataFrame, threshold_bytes: int = 50 * GIB, d
     )
 
 
+WEEK_BYTES = 100 * GIB
+HEAVY_DATE = T.StructType([
+    T.StructField("user_uuid", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("week_bytes", T.LongType()),
+])
+
+
+def heavy_dates(usage: DataFrame, last: dt.date, threshold_bytes: int = WEEK_BYTES) -> DataFrame:
+    """(user_uuid, date, week_bytes) of the dates up to `last` whose seven days reach the threshold.
+
+    Exact repeated rows count once. Each day's total is added to the seven
+    dates it counts for, so dates without usage of their own come out too.
+    """
+    per_day = usage.select("user_uuid", "node_uuid", "usage_date", "total_bytes").distinct().groupBy("user_uuid", "usage_date").agg(
+        F.sum("total_bytes").alias("day_bytes")
+    )
+    dates = F.explode(F.sequence("usage_date", F.date_add("usage_date", 6))).alias("date")
+    weeks = per_day.select("user_uuid", dates, "day_bytes").filter(F.col("date") <= F.lit(last))
+    return weeks.groupBy("user_uuid", "date").agg(F.sum("day_bytes").alias("week_bytes")).filter(F.col("week_bytes") >= threshold_bytes)
+
+
+def weekly_violations(heavy: DataFrame) -> DataFrame:
+    """One row per run of heavy dates: its first and last date and its highest week total."""
+    own = Window.partitionBy("user_uuid").orderBy("date")
+    runs = heavy.withColumn("run", F.date_sub("date", F.row_number().over(own)))
+    return runs.groupBy("user_uuid", "run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.max("week_bytes").alias("peak_bytes")
+    ).drop("run")
+
+
+def weekly_batch_writer(folder: str, last: dt.date, threshold_bytes: int = WEEK_BYTES):
+    """`foreachBatch` function that stores new usage and the heavy dates of its users.
+
+    New usage changes the totals of its own date and the six after it, so a
+    batch reads its users' rows from six days before its first date to six
+    after its last. Totals only grow: the highest one stored for a date holds,
+    and a batch that runs again after a failure changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, final = batch.agg(F.min("usage_date"), F.max("usage_date")).first()
+        if first is None:
+            return
+        stored = batch.withColumn("month", F.trunc("usage_date", "month"))
+        stored.write.mode("append").partitionBy("month").parquet(f"{folder}/usage")
+        week = dt.timedelta(days=6)
+        near = batch.sparkSession.read.schema(stored.schema).parquet(f"{folder}/usage").filter(
+            F.col("month").between(F.lit((first - week).replace(day=1)), F.lit(final + week))
+            & F.col("usage_date").between(F.lit(first - week), F.lit(final + week))
+        )
+        touched = near.join(batch.select("user_uuid").distinct(), "user_uuid", "left_semi")
+        heavy = heavy_dates(touched, min(last, final + week), threshold_bytes).filter(F.col("date") >= F.lit(first))
+        heavy.write.mode("append").parquet(f"{folder}/heavy_dates")
+
+    return write
+
+
+def current_weekly_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly violations that stand after all usage so far."""
+    heavy = read_sink(spark, f"{folder}/heavy_dates", HEAVY_DATE)
+    return weekly_violations(heavy.groupBy("user_uuid", "date").agg(F.max("week_bytes").alias("week_bytes")))
+
+
+WEEKLY_USAGE_VIOLATIONS_SQL = """
+WITH d AS (SELECT user_uuid, usage_date, SUM(total_bytes) AS b FROM (SELECT DISTINCT * FROM node_usage) GROUP BY 1, 2),
+w AS (
+  SELECT c.user_uuid, c.date, SUM(d.b) AS week_bytes
+  FROM (SELECT DISTINCT user_uuid, usage_date + CAST(i AS INTEGER) AS date FROM d, range(7) r(i)) c
+  JOIN d ON d.user_uuid = c.user_uuid AND d.usage_date BETWEEN c.date - 6 AND c.date
+  WHERE c.date <= DATE '2026-06-30' GROUP BY 1, 2 HAVING SUM(d.b) >= 107374182400
+), g AS (SELECT *, date - CAST(ROW_NUMBER() OVER (PARTITION BY user_uuid ORDER BY date) AS INTEGER) AS run FROM w)
+SELECT user_uuid, MIN(date) AS first_date, MAX(date) AS last_date, CAST(MAX(week_bytes) AS BIGINT) AS peak_bytes
+FROM g GROUP BY user_uuid, run
+"""
+
+
 POLLS = T.StructType([
     T.StructField("uuid", T.StringType()),
     T.StructField("polled_us", T.LongType()),

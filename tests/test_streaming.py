@@ -42,6 +42,36 @@ def test_daily_violations_stream_equals_batch(spark, request, which):
     assert_same(got, duck(root), usage_ops.DAILY_USAGE_VIOLATIONS_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_weekly_violations_match_sql_newest_file_first(spark, request, which):
+    root = request.getfixturevalue(which)
+    work = tempfile.mkdtemp(prefix="weekly-")
+    days = Tables(spark, root).node_usage.withColumn("day", F.unix_date("usage_date"))
+    src = split_into_files(days, f"{work}/src", "day")
+    os.makedirs(f"{work}/live")
+    for i in (2, 0, 1):
+        os.rename(f"{src}/batch{i}", f"{work}/live/batch{i}")
+        got = plans.run_weekly_usage_violations(spark, f"{work}/live", dt.date(2026, 6, 30), f"{work}/job", max_files_per_trigger=1)
+    assert_same(got, duck(root), usage.WEEKLY_USAGE_VIOLATIONS_SQL)
+
+
+def test_late_usage_joins_two_weekly_violations(spark):
+    # Made-up usage in GiB: two heavy runs, of which a late day between them makes one.
+    gib = 1 << 30
+    day = dt.date(2026, 6, 1)
+    schema = "user_uuid string, node_uuid string, usage_date date, total_bytes long"
+    rows = [("u", "n", day, 100 * gib), ("u", "n", day + dt.timedelta(days=9), 100 * gib), ("v", "n", day, 99 * gib)]
+    late = [("u", "m", day + dt.timedelta(days=5), 100 * gib), ("u", "m", day + dt.timedelta(days=5), 100 * gib)]
+    work = tempfile.mkdtemp(prefix="weekly-late-")
+    last = dt.date(2026, 6, 12)
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/live/a")
+    before = plans.run_weekly_usage_violations(spark, f"{work}/live", last, f"{work}/job")
+    assert sorted((r["first_date"].day, r["last_date"].day) for r in before.collect()) == [(1, 7), (10, 12)]
+    spark.createDataFrame(late, schema).write.parquet(f"{work}/live/b")
+    after = plans.run_weekly_usage_violations(spark, f"{work}/live", last, f"{work}/job")
+    assert [tuple(r) for r in after.collect()] == [("u", day, last, 200 * gib)]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_spike_stream_matches_sql_and_batch(spark, request, which):
     root = request.getfixturevalue(which)
