@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import sales
+from tallyline.operators import sales, statements
 from tallyline.settings import DEFAULT_AS_OF, ts
 from tallyline.sources.tables import Tables
 
@@ -90,3 +90,9 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline sales figures for June."""
     t = Tables(spark, root)
     return sales.sales_summary(t.ledger, t.subscriptions, JUNE_START, DEFAULT_AS_OF, DEFAULT_AS_OF)
+
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet statements of every account and month up to June."""
+    t = Tables(spark, root)
+    return statements.monthly_statements(t.accounts, t.ledger, DEFAULT_AS_OF)

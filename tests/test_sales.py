@@ -1,6 +1,7 @@
 import pytest
 
 from tallyline.operators import sales as ops
+from tallyline.operators import statements
 from tallyline.plans import sales as plans
 from tests.oracle import assert_same, duck
 
@@ -18,6 +19,7 @@ CASES = [
     (plans.period_comparison, ops.PERIOD_COMPARISON_SQL),
     (plans.list_ledger_page, ops.LIST_LEDGER_PAGE_SQL),
     (plans.sales_summary, ops.SALES_SUMMARY_SQL),
+    (plans.monthly_statements, statements.MONTHLY_STATEMENTS_SQL),
 ]
 
 
