@@ -28,6 +28,32 @@ def ticket_sla_breaches(
     )
 
 
+TICKET_STATUSES = ("open", "pending", "answered", "closed")
+WITHDRAWAL_STATUSES = ("pending", "approved", "completed", "rejected", "cancelled")
+
+
+def request_status_counts(tickets: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Support tickets and withdrawal requests by status: how many, of how many users, how much, and since when.
+
+    Both have user_id, status and created_at, withdrawals also amount_kopeks.
+    Every known status has a row, and so has any other that occurs. Tickets
+    have no amount.
+    """
+    rows = tickets.select(
+        F.lit("ticket").alias("kind"), "status", "user_id", F.lit(None).cast("long").alias("amount_kopeks"), "created_at"
+    ).unionByName(withdrawals.select(F.lit("withdrawal").alias("kind"), "status", "user_id", "amount_kopeks", "created_at"))
+    counts = rows.groupBy("kind", "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("users"),
+        F.sum("amount_kopeks").alias("amount_kopeks"), F.min("created_at").alias("oldest_at"),
+    )
+    known = [("ticket", s) for s in TICKET_STATUSES] + [("withdrawal", s) for s in WITHDRAWAL_STATUSES]
+    listed = tickets.sparkSession.createDataFrame(known, "kind string, status string")
+    return listed.join(counts, ["kind", "status"], "full").select(
+        "kind", "status", F.coalesce("requests", F.lit(0)).alias("requests"), F.coalesce("users", F.lit(0)).alias("users"),
+        F.when(F.col("kind") == "withdrawal", F.coalesce("amount_kopeks", F.lit(0))).alias("amount_kopeks"), "oldest_at",
+    )
+
+
 def guard_formula(c: Column) -> Column:
     """Prefix a value a spreadsheet would evaluate as a formula with a quote."""
     return F.when(c.rlike(FORMULA_PATTERN), F.concat(F.lit("'"), c)).otherwise(c)

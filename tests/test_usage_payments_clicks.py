@@ -111,3 +111,11 @@ def test_merged_sketches_count_users_of_any_period(spark, request, which, tmp_pa
         exact = {r[0]: r[1] for r in presses.filter(F.to_date("clicked_at").between(first, last)).groupBy("button_id").agg(F.count_distinct("user_id")).collect()}
         found = {r["button_id"]: r["users"] for r in eops.distinct_users(sketches, first, last).collect()}
         assert found.keys() == exact.keys() and all(abs(found[b] - n) <= max(1, 0.05 * n) for b, n in exact.items())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_reach_within_five_percent(spark, request, which):
+    root = request.getfixturevalue(which)
+    exact = {(r[0], r[1]): r[2] for r in duck(root).execute(eops.BUTTON_REACH_SQL).fetchall()}
+    found = {(r["day"], r["button_id"]): r["users"] for r in engagement.button_reach(spark, root).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
