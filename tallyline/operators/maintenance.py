@@ -10,7 +10,9 @@ intact and a re-run starts from the same input.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -256,29 +258,27 @@ UNION ALL SELECT 'invitees_unlinked', COUNT(*) FROM accounts WHERE id NOT IN (SE
 """
 
 
-def _fold_charges(rows: DataFrame) -> DataFrame:
-    """Greedy wallet fold for wallets whose due subscriptions differ in price.
+def _charge_in_turn(rows: DataFrame) -> DataFrame:
+    """(id, charged) for wallets whose due subscriptions differ in price.
 
-    Visits the wallet's due subscriptions by id; each is charged when the
-    remaining balance covers its price. The wallet's due list is one sorted
-    array, so this path serves only mixed-price wallets; single-price wallets
-    take the closed form in `daily_billing_run`.
+    Each is charged, in order of id, if what is left covers its price. Tasks go
+    through their wallets row by row and remember one balance, so a wallet may
+    have any number of subscriptions.
     """
-    per = rows.groupBy("user_id").agg(
-        F.first("balance").alias("balance"),
-        F.array_sort(F.collect_list(F.struct("id", "price"))).alias("due"),
-    )
-    init = F.struct(F.col("balance").alias("left"), F.array().cast("array<struct<id:bigint,charged:boolean>>").alias("out"))
 
-    def step(acc: Column, x: Column) -> Column:
-        ok = acc["left"] >= x["price"]
-        return F.struct(
-            F.when(ok, acc["left"] - x["price"]).otherwise(acc["left"]).alias("left"),
-            F.concat(acc["out"], F.array(F.struct(x["id"].alias("id"), ok.alias("charged")))).alias("out"),
-        )
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        owner, left = None, 0
+        for batch in batches:
+            charged = []
+            for user, balance, price in zip(batch["user_id"], batch["balance"], batch["price"], strict=True):
+                if user != owner:
+                    owner, left = user, balance
+                charged.append(left >= price)
+                left -= price if charged[-1] else 0
+            yield pd.DataFrame({"id": batch["id"], "charged": charged})
 
-    folded = per.select("user_id", F.aggregate("due", init, step).alias("r"))
-    return folded.select(F.explode("r.out").alias("o")).select(F.col("o.id").alias("id"), F.col("o.charged").alias("charged"))
+    ordered = rows.select("user_id", "id", "balance", "price").repartition("user_id").sortWithinPartitions("user_id", "id")
+    return ordered.mapInPandas(run, "id long, charged boolean")
 
 
 def daily_billing_run(
@@ -298,7 +298,7 @@ def daily_billing_run(
     large share of them), the first `floor(balance / price)` by id are charged;
     each subscription's rank in its wallet comes from a range-partitioned
     global sort, so even a wallet with a large share of all subscriptions is
-    ranked across many tasks. Only mixed-price wallets fold a sorted array.
+    ranked across many tasks. Only mixed-price wallets are charged row by row.
     """
     daily = tariffs.filter(F.col("is_daily")).select(F.col("id").alias("tariff_id"), "daily_price_kopeks")
     due = subs.filter(
@@ -319,7 +319,7 @@ def daily_billing_run(
         F.greatest(F.lit(0), floor_div(F.col("balance"), F.col("price")))
     )
     single_done = single.withColumn("charged", F.col("rank") <= affordable).select("id", "charged")
-    mixed_done = _fold_charges(rows.filter(F.col("n_prices") > 1))
+    mixed_done = _charge_in_turn(rows.filter(F.col("n_prices") > 1))
     decided = rows.join(single_done.unionByName(mixed_done), "id")
     charge = F.when(F.col("charged"), F.col("price")).otherwise(F.lit(0)).cast("long")
     spent = decided.groupBy("user_id").agg(F.sum(charge).alias("spent"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.exprs import lit_ts, ratio_half_even
-from tallyline.functions.ranking import rank_within
+from tallyline.functions.ranking import global_position, rank_within
 from tallyline.sources.tables import bounded_broadcast
 
 DAY = dt.timedelta(days=1)
@@ -51,6 +51,22 @@ def promocode_stats(codes: DataFrame, uses: DataFrame, as_of: dt.datetime, lates
     )
 
 
+def _bursts(uses: DataFrame, burst_uses: int, burst_hours: int) -> DataFrame:
+    """(user_id, second) at which a user already had `burst_uses` earlier uses within `burst_hours`.
+
+    That is so exactly if the use that many places before the first one of this
+    second belongs to the same user and isn't older. All uses are sorted by user
+    and time across many tasks and found by their place, so a user with most of
+    the uses needs no task of their own.
+    """
+    second = F.unix_seconds("used_at").alias("second")
+    placed = global_position(uses.select("user_id", second, "id"), [F.col("user_id"), F.col("second"), F.col("id")], "place")
+    firsts = placed.groupBy("user_id", "second").agg(F.min("place").alias("place"))
+    before = placed.select((F.col("place") + burst_uses).alias("place"), F.col("user_id").alias("earlier_user"), F.col("second").alias("earlier"))
+    near = (F.col("earlier_user") == F.col("user_id")) & (F.col("earlier") >= F.col("second") - burst_hours * 3600)
+    return firsts.join(before, "place").filter(near).select("user_id", "second")
+
+
 def audit_promo_redemptions(codes: DataFrame, uses: DataFrame, burst_uses: int = 5, burst_hours: int = 24) -> DataFrame:
     """Redemptions the activation guard would have refused, with the reasons.
 
@@ -60,20 +76,16 @@ def audit_promo_redemptions(codes: DataFrame, uses: DataFrame, burst_uses: int =
     `burst_hours`. One row per flagged use: use id, code, user, time, flags.
     """
     c = codes.select(F.col("id").alias("promocode_id"), "code", "max_uses", "valid_from", "valid_until")
-    t = uses.join(bounded_broadcast(c), "promocode_id", "left")
-    t = rank_within(t, ["promocode_id"], [F.col("used_at").asc(), F.col("id").asc()], "n_code")
-    by_pair = Window.partitionBy("promocode_id", "user_id").orderBy("used_at", "id")
-    secs = F.unix_seconds("used_at")
-    burst = Window.partitionBy("user_id").orderBy(secs).rangeBetween(-burst_hours * 3600, -1)
-    t = t.withColumns({
-        "n_pair": F.row_number().over(by_pair),
-        "recent": F.count(F.lit(1)).over(burst),
-    })
+    t = rank_within(uses, ["promocode_id"], [F.col("used_at").asc(), F.col("id").asc()], "n_code")
+    t = t.join(bounded_broadcast(c), "promocode_id", "left").withColumn("second", F.unix_seconds("used_at"))
+    first_use = uses.groupBy("promocode_id", "user_id").agg(F.min(F.struct("used_at", "id")).alias("first_use"))
+    bursts = _bursts(uses, burst_uses, burst_hours).withColumn("in_burst", F.lit(True))
+    t = t.join(first_use, ["promocode_id", "user_id"], "left").join(bursts, ["user_id", "second"], "left")
     flags = F.array_compact(F.array(
         F.when(F.col("max_uses").isNotNull() & (F.col("n_code") > F.col("max_uses")), F.lit("over_limit")),
         F.when((F.col("used_at") < F.col("valid_from")) | (F.col("used_at") >= F.col("valid_until")), F.lit("outside_validity")),
-        F.when(F.col("n_pair") > 1, F.lit("repeat_by_user")),
-        F.when(F.col("recent") >= burst_uses, F.lit("burst")),
+        F.when(F.col("id") != F.col("first_use.id"), F.lit("repeat_by_user")),
+        F.when(F.col("in_burst"), F.lit("burst")),
     ))
     return t.select(
         F.col("id").alias("use_id"), "promocode_id", "code", "user_id", "used_at", flags.alias("flags")

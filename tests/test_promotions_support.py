@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,27 @@ def test_promocode_stats_and_audit(spark):
     assert "burst" in flags[11] and "burst" not in flags[10]
 
 
+def test_bursts_of_one_busy_user_against_brute_force(spark):
+    # Made-up redemptions of one user, many in the same second, and of a user with few.
+    start = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(5)
+    rows = [(i, i % 7, 1 if i % 9 else 2, start + dt.timedelta(seconds=rng.randrange(40) * 4500, milliseconds=rng.randrange(1000))) for i in range(150)]
+    uses = spark.createDataFrame(rows, "id long, promocode_id long, user_id long, used_at timestamp")
+    codes = spark.createDataFrame(
+        [(c, f"C{c}", None, start, None) for c in range(7)], "id long, code string, max_uses int, valid_from timestamp, valid_until timestamp"
+    )
+    got = {r["use_id"]: set(r["flags"]) for r in promotions.audit_promo_redemptions(codes, uses).collect()}
+    expected = {}
+    for i, code, user, at in rows:
+        second = int(at.timestamp())
+        recent = sum(u == user and second - 86400 <= int(t.timestamp()) < second for _, _, u, t in rows)
+        again = any((c, u) == (code, user) and (t, j) < (at, i) for j, c, u, t in rows)
+        flags = {name for name, hit in (("burst", recent >= 5), ("repeat_by_user", again)) if hit}
+        if flags:
+            expected[i] = flags
+    assert got == expected and any("burst" not in f for f in got.values())
+
+
 def test_poll_results_include_unchosen_options(spark):
     # Made-up poll with two questions, one option never chosen.
     questions = spark.createDataFrame([(1, 7), (2, 7)], "id long, poll_id long")
