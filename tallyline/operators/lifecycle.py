@@ -348,10 +348,13 @@ SELECT * FROM (
 
 
 def audience_segments(
-    accounts: DataFrame, subs: DataFrame, panel_events: DataFrame, tariffs: DataFrame, as_of: dt.datetime
+    accounts: DataFrame, subs: DataFrame, panel_events: DataFrame, tariffs: DataFrame, autopay_failures: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
     """Broadcast audiences: each active account's segments, and segment sizes.
 
+    `autopay_failures` has the user_id and created_at of renewals that could
+    not be charged; those of the last seven days make an audience.
+
     Trials and running daily tariffs, which always end within a day, are not
     `expiring`.
 
@@ -395,11 +398,14 @@ def audience_segments(
         .distinct()
         .withColumn("limited_7d", F.lit(True))
     )
+    unpaid = autopay_failures.filter(
+        (F.col("created_at") >= lit_ts(as_of - 7 * DAY)) & (F.col("created_at") < lit_ts(as_of))
+    ).select("user_id").distinct().withColumn("autopay_failed", F.lit(True))
     acc = accounts.filter(F.col("status") == "active").select(
         F.col("id").alias("user_id"), "balance_kopeks", "has_had_paid_subscription", "referred_by_id",
         "created_at", "last_activity",
     )
-    t = acc.join(flags, "user_id", "left").join(limited, "user_id", "left")
+    t = acc.join(flags, "user_id", "left").join(limited, "user_id", "left").join(unpaid, "user_id", "left")
     midnight = lit_ts(dt.datetime.combine(as_of.date(), dt.time(), tzinfo=as_of.tzinfo))
 
     def b(c: str) -> Column:
@@ -426,6 +432,7 @@ def audience_segments(
         ("trial_ending", b("trial_ending")),
         ("trial_expired", ~b("live") & b("trial_ended")),
         ("traffic_limited_7d", b("limited_7d")),
+        ("autopay_failed", b("autopay_failed")),
         ("low_balance", (F.col("balance_kopeks") > 0) & (F.col("balance_kopeks") < 10_000)),
         ("inactive_30d", idle(30)),
         ("inactive_60d", idle(60)),
@@ -478,6 +485,8 @@ def _segments_sql() -> str:
         ("trial_ending", "COALESCE(trial_ending, false)"),
         ("trial_expired", "NOT COALESCE(live, false) AND COALESCE(trial_ended, false)"),
         ("traffic_limited_7d", "lim.user_id IS NOT NULL"),
+        ("autopay_failed", f"user_id IN (SELECT user_id FROM account_records WHERE kind = 'subscription_event' AND state = 'autopay_failed' "
+                           f"AND created_at >= {ago(7)} AND created_at < {now})"),
         ("low_balance", "balance_kopeks > 0 AND balance_kopeks < 10000"),
         ("inactive_30d", f"last_activity IS NULL OR last_activity < {ago(30)}"),
         ("inactive_60d", f"last_activity IS NULL OR last_activity < {ago(60)}"),

@@ -283,17 +283,31 @@ WHERE squad_uuid IS NOT NULL GROUP BY 1
 """
 
 
+# Most nodes that a usage report has columns for.
+NODE_COLUMN_LIMIT = 1000
+
+
+def report_nodes(usage: DataFrame, limit: int = NODE_COLUMN_LIMIT) -> list[str]:
+    """The nodes that occur in `usage`, in order; more than `limit` are an error, since each becomes a column."""
+    nodes = [r[0] for r in usage.select("node_uuid").distinct().limit(limit + 1).collect()]
+    if len(nodes) > limit:
+        raise ValueError(f"usage of more than {limit} nodes; filter it to the nodes to report")
+    return sorted(nodes)
+
+
 def usage_report(
     usage: DataFrame,
     accounts: DataFrame,
     subs: DataFrame,
     ledger: DataFrame,
+    polls: DataFrame,
     nodes: list[str],
     first: dt.date,
     last: dt.date,
 ) -> DataFrame:
-    """Wide per-account usage report: profile, spending, subscription dates, one
-    byte column per node (in the given order), total, and risk over the period.
+    """Wide per-account usage report: profile, spending, subscription dates, the
+    highest device limit, the node last connected to, one byte column per node
+    (in the given order), total, and risk over the period.
 
     The node list is the pivot's value list, so the pivot needs no extra pass
     to discover it.
@@ -306,18 +320,23 @@ def usage_report(
         accounts.select(F.col("panel_uuid").alias("user_uuid"), F.col("id").alias("user_id")), "user_uuid"
     ).select("user_id", "ratio", "risk")
     spent = spending_by_user(ledger).select("user_id", "spent_kopeks")
-    dates = subs.groupBy("user_id").agg(F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"))
+    dates = subs.groupBy("user_id").agg(
+        F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"), F.max("device_limit").alias("device_limit")
+    )
+    last_node = polls.filter(F.col("last_node_uuid").isNotNull()).join(
+        accounts.select(F.col("panel_uuid").alias("uuid"), F.col("id").alias("user_id")), "uuid"
+    ).groupBy("user_id").agg(F.max(F.struct("polled_at", "last_node_uuid")).getField("last_node_uuid").alias("last_node_uuid"))
     profile = accounts.select(
         F.col("id").alias("user_id"), "telegram_id", "username", "email", "status", "created_at"
     )
     out = totals.join(profile, "user_id", "left").join(spent, "user_id", "left").join(dates, "user_id", "left").join(
         wide, "user_id", "left"
-    ).join(risk, "user_id", "left")
+    ).join(risk, "user_id", "left").join(last_node, "user_id", "left")
     node_cols = [F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias(f"node_{n}") for n in nodes]
     return out.select(
         "user_id", "telegram_id", "username", "email", "status", "created_at",
         F.coalesce("spent_kopeks", F.lit(0)).cast("long").alias("spent_kopeks"), "first_start", "last_end",
-        *node_cols, "total_bytes", "ratio", "risk",
+        "device_limit", "last_node_uuid", *node_cols, "total_bytes", "ratio", "risk",
     )
 
 

@@ -63,4 +63,5 @@ def winback_waves(spark: SparkSession, root: str) -> DataFrame:
 def audience_segments(spark: SparkSession, root: str) -> DataFrame:
     """Broadcast audiences and their sizes."""
     t = Tables(spark, root)
-    return lifecycle.audience_segments(t.accounts, t.subscriptions, t.panel_events, t.dimension("tariffs"), DEFAULT_AS_OF)
+    failures = t.account_records.filter("kind = 'subscription_event' and state = 'autopay_failed'")
+    return lifecycle.audience_segments(t.accounts, t.subscriptions, t.panel_events, t.dimension("tariffs"), failures, DEFAULT_AS_OF)

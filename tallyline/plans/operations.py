@@ -36,8 +36,8 @@ def period_report(spark: SparkSession, root: str) -> DataFrame:
 def export_usage_csv(spark: SparkSession, root: str) -> DataFrame:
     """Wide June usage report per account, written as CSV and read back."""
     t = Tables(spark, root)
-    nodes = [r[0] for r in t.node_usage.select("node_uuid").distinct().orderBy("node_uuid").collect()]
-    report = usage.usage_report(t.node_usage, t.accounts, t.subscriptions, t.ledger, nodes, JUNE_FIRST, JUNE_LAST)
+    nodes = usage.report_nodes(t.node_usage)
+    report = usage.usage_report(t.node_usage, t.accounts, t.subscriptions, t.ledger, t.panel_polls, nodes, JUNE_FIRST, JUNE_LAST)
     return export_csv(report, f"{run_folder(spark, 'export_usage_csv')}/usage.csv")
 
 

@@ -4,9 +4,12 @@ runs one operator with the standard parameters (as of the end of the data)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import sales, statements
 from tallyline.settings import DEFAULT_AS_OF, ts
+from tallyline.sources.pages import read_list_page, write_sorted_list
+from tallyline.sources.storage import run_folder
 from tallyline.sources.tables import Tables
 
 JUNE_START = ts("2026-06-01 00:00:00")
@@ -96,3 +99,11 @@ def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
     """Wallet statements of every account and month up to June."""
     t = Tables(spark, root)
     return statements.monthly_statements(t.accounts, t.ledger, DEFAULT_AS_OF)
+
+
+def deep_ledger_page(spark: SparkSession, root: str) -> DataFrame:
+    """Page 100 of all ledger rows, newest first, from a sorted copy of the ledger's listed columns."""
+    rows = Tables(spark, root).ledger.select("id", "user_id", "type", "amount_kopeks", "payment_method", "created_at")
+    path = f"{run_folder(spark, 'deep_ledger_page')}/rows"
+    total = write_sorted_list(rows, [F.col("created_at").desc(), F.col("id").desc()], path)
+    return read_list_page(spark, path, rows.schema, total, 99 * 50, 50)

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators import sales as ops
 from tallyline.operators import statements
 from tallyline.plans import sales as plans
+from tallyline.sources.pages import read_list_page, write_sorted_list
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -19,6 +21,7 @@ CASES = [
     (plans.period_comparison, ops.PERIOD_COMPARISON_SQL),
     (plans.list_ledger_page, ops.LIST_LEDGER_PAGE_SQL),
     (plans.sales_summary, ops.SALES_SUMMARY_SQL),
+    (plans.deep_ledger_page, ops.DEEP_LEDGER_PAGE_SQL),
     (plans.monthly_statements, statements.MONTHLY_STATEMENTS_SQL),
 ]
 
@@ -56,3 +59,13 @@ def test_ratio_half_even_ties(spark):
     assert got == [12.5, 37.5, 33.3, 0.0, -12.5, 12.5]
     got0 = [r[0] for r in df.select(ratio_half_even(F.col("a"), F.col("b"), 0)).collect()]
     assert got0 == [12.0, 38.0, 33.0, 0.0, -12.0, 12.0]
+
+
+def test_any_page_reads_only_its_blocks(spark, tmp_path):
+    path, rows = str(tmp_path / "list"), spark.range(1000).select(((F.col("id") * 7) % 1000).alias("n"))
+    total = write_sorted_list(rows, [F.col("n").desc()], path, block_rows=100)
+    assert total == 1000
+    for offset, limit, blocks in ((0, 10, {"block=0"}), (95, 10, {"block=0", "block=1"}), (990, 50, {"block=9"}), (1000, 10, set())):
+        page = read_list_page(spark, path, rows.schema, total, offset, limit, block_rows=100)
+        assert {(r["position"], r["n"]) for r in page.collect()} == {(i + 1, 999 - i) for i in range(offset, min(offset + limit, 1000))}
+        assert {file.split("/")[-2] for file in page.inputFiles()} == blocks

@@ -119,3 +119,18 @@ def test_daily_reach_within_five_percent(spark, request, which):
     exact = {(r[0], r[1]): r[2] for r in duck(root).execute(eops.BUTTON_REACH_SQL).fetchall()}
     found = {(r["day"], r["button_id"]): r["users"] for r in engagement.button_reach(spark, root).collect()}
     assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_usage_report_has_last_node_and_device_limit(spark, sf001):
+    t = Tables(spark, sf001)
+    nodes = uops.report_nodes(t.node_usage)
+    first, last = usage.JUNE_FIRST, usage.JUNE_LAST
+    report = uops.usage_report(t.node_usage, t.accounts, t.subscriptions, t.ledger, t.panel_polls, nodes, first, last)
+    assert_same(report.select("user_id", "device_limit", "last_node_uuid", "total_bytes").filter("total_bytes > 0"), duck(sf001), f"""
+        SELECT a.id AS user_id, (SELECT MAX(device_limit) FROM subscriptions s WHERE s.user_id = a.id) AS device_limit,
+          (SELECT arg_max(last_node_uuid, (polled_at, last_node_uuid)) FROM panel_polls p WHERE p.uuid = a.panel_uuid AND last_node_uuid IS NOT NULL) AS last_node_uuid,
+          CAST(SUM(total_bytes) AS BIGINT) AS total_bytes
+        FROM (SELECT DISTINCT * FROM node_usage WHERE usage_date BETWEEN DATE '{first}' AND DATE '{last}') u
+        JOIN accounts a ON a.panel_uuid = u.user_uuid GROUP BY a.id, a.panel_uuid HAVING SUM(total_bytes) > 0""")
+    with pytest.raises(ValueError):
+        uops.report_nodes(t.node_usage, limit=2)
