@@ -159,15 +159,25 @@ def _fit(sample: DataFrame) -> ToxicityModel:
                 rows.append((label, len(scores), best, np.histogram(scores, _BINS)[0].tolist()))
             yield pd.DataFrame(rows, columns=["label", "length", "scores", "bins"])
 
-    held = sample.select("text", "fold", "label").mapInPandas(segments, "label int, length int, scores array<double>, bins array<long>").collect()
-    model = ToxicityModel(table(None))
-    clean = [r for r in held if not r["label"] and r["length"]]
-    model.decay = _decay(np.sum([r["bins"] for r in clean], axis=0)) if clean else 1.0
-    best = np.array([max(r["scores"], default=0.0) for r in clean])
-    lengths = np.array([r["length"] for r in clean], float)
-    model.scale = len(clean) / max(float((lengths * np.exp(-model.decay * best)).sum()), 1e-9) if clean else 1.0
-    evidence = [sum(max(0.0, model.decay * s - np.log(max(model.scale * r["length"], 1e-9))) for s in r["scores"]) for r in held]
-    model.slope, model.base = _logistic(np.log1p(evidence), np.array([r["label"] > 0 for r in held], float))
+    held = sample.select("text", "fold", "label").mapInPandas(segments, "label int, length int, scores array<double>, bins array<long>").persist()
+    try:
+        return _calibrate(ToxicityModel(table(None)), held)
+    finally:
+        held.unpersist()
+
+
+def _calibrate(model: ToxicityModel, held: DataFrame) -> ToxicityModel:
+    """Fit the extreme-value law and the logistic curve; the driver gets a few numbers per document, never its segments."""
+    best = F.coalesce(F.array_max("scores"), F.lit(0.0)).alias("best")
+    clean = held.where("label <= 0 and length > 0").select("length", best, "bins").toPandas()
+    if len(clean):
+        model.decay = _decay(np.sum(clean["bins"].tolist(), axis=0))
+        chances = clean["length"] * np.exp(-model.decay * clean["best"])
+        model.scale = len(clean) / max(float(chances.sum()), 1e-9)
+    chance = F.log(F.greatest(F.lit(float(model.scale)) * F.col("length"), F.lit(1e-9)))
+    surplus = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.greatest(F.lit(0.0), F.lit(float(model.decay)) * s - chance))
+    judged = held.select(F.log1p(surplus).alias("evidence"), (F.col("label") > 0).cast("double").alias("toxic")).toPandas()
+    model.slope, model.base = _logistic(judged["evidence"].to_numpy(float), judged["toxic"].to_numpy(float))
     return model
 
 
