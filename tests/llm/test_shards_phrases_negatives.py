@@ -108,6 +108,18 @@ def test_phrases_of_small_chunks_and_full_maps(spark, monkeypatch):
     assert collocations.top_phrases(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_pairs_travel_packed(spark, monkeypatch):
+    """A chunk sends a row per part, not per pair, and pairs added up in many parts are all there."""
+    docs = some_docs(6, 300)
+    rows = spark.createDataFrame(docs, DOCS).select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).coalesce(1)
+    words, salt = collocations.with_ids(collocations.count_words(rows))
+    packed = collocations.packed_pairs(rows, salt, collocations.bit_map(words, "id"), 5)
+    assert packed.count() <= 5 * words.select("lang").distinct().count()
+    assert collocations.count_pairs(packed, 1).count() > 500
+    monkeypatch.setattr(collocations, "PART_PAIRS", 100)
+    assert sorted(map(tuple, collocations.top_phrases(rows, 10_000, 2).collect())) == plain_phrases(docs, 10_000, 2)
+
+
 def plain_negatives(rows: list[tuple]) -> list[tuple]:
     width = max(len(v) for _, _, v in rows)
     ids, labels = [r[0] for r in rows], [r[1] for r in rows]
