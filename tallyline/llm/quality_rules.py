@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import labelled_sample, read
+from tallyline.llm.corpus import read, stored
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
-# At most so many labelled documents stand for trusted text.
-TRUSTED_ROWS = 20_000
+# A median is looked for in so many bins at a time, until one with no more values than that is left.
+BINS = 4096
 # The threshold lies so many median deviations below the trusted documents' median.
 DEVIATIONS = 12.0
 LEAST_WORDS = 20
@@ -44,30 +44,21 @@ def gram_buckets(text: str | None) -> np.ndarray:
     return (grams * np.uint32(2_654_435_761)) >> np.uint32(16)
 
 
-def count_grams(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """n-grams per bucket over all `docs` and over those whose doc_id is in `trusted`.
-
-    Each task adds up its documents first, so it sends one number per bucket.
-    """
+def count_grams(docs: DataFrame) -> np.ndarray:
+    """n-grams per bucket over all `docs`. Each task adds up its documents first, so it sends one number per bucket."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text, good in zip(batch["text"], batch["good"], strict=True):
-                found = np.bincount(gram_buckets(text), minlength=BUCKETS)
-                total[0] += found
-                if good:
-                    total[1] += found
-        some = np.flatnonzero(total[0])
-        yield pd.DataFrame({"bucket": some, "corpus": total[0, some], "trusted": total[1, some]})
-
-    flags = F.broadcast(trusted.select("doc_id").distinct().withColumn("good", F.lit(True)))
-    flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
-    summed = flagged.mapInPandas(count, "bucket long, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
-    rows = summed.toPandas()
-    counts = np.zeros((2, BUCKETS))
-    counts[:, rows["bucket"].to_numpy(int)] = rows[["corpus", "trusted"]].to_numpy(float).T
-    return counts[0], counts[1]
+            for text in batch["text"]:
+                total += np.bincount(gram_buckets(text), minlength=BUCKETS)
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": some, "count": total[some]})
+
+    rows = docs.select("text").mapInPandas(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[rows["bucket"].to_numpy(int)] = rows["count"].to_numpy(float)
+    return counts
 
 
 def log_ratios(corpus: np.ndarray, trusted: np.ndarray) -> np.ndarray:
@@ -109,31 +100,54 @@ def repetition(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), letters, symbols, len(lines) - len(set(lines)), repeated
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRUSTED_ROWS) -> DataFrame:
+def median(values: DataFrame) -> float | None:
+    """The exact median of the only column of `values`, of which no more than one small bin is gathered; None without values."""
+    values = values.toDF("value").where("value is not null")
+    low, high, rows = values.agg(F.min("value"), F.max("value"), F.count("value")).first()
+    if not rows:
+        return None
+
+    def nth(place: int) -> float:
+        """The value that has `place` others before it in order."""
+        least, most, inside = low, high, rows
+        while least < most and inside > BINS:
+            number = F.least(F.floor((F.col("value") - least) / (most - least) * BINS), F.lit(BINS - 1))
+            bins = values.where(F.col("value").between(least, most)).groupBy(number.alias("bin"))
+            for _, least, most, inside in bins.agg(F.min("value"), F.max("value"), F.count("value")).orderBy("bin").collect():
+                if place < inside:
+                    break
+                place -= inside
+        if least == most:
+            return least
+        return sorted(r["value"] for r in values.where(F.col("value").between(least, most)).collect())[place]
+
+    middle = nth(rows // 2)
+    return middle if rows % 2 else (nth(rows // 2 - 1) + middle) / 2
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Per row of `docs`: doc_id, the counts of `repetition`, base_failed, ratio and kept.
 
-    Trusted are at most `rows` documents labelled 1. Null texts count as
-    empty; texts under 20 words fail, as do those with over 30 % of their words
-    in repeated passages. Without trusted documents the ratio decides nothing.
+    Trusted are all documents labelled 1. Null texts count as empty; texts
+    under 20 words fail, as do those with over 30 % of their words in repeated
+    passages. Without trusted documents the ratio decides nothing.
     """
-    sample = labelled_sample(docs, labels.where(F.col(label) > 0), label, rows)
-    ratios = log_ratios(*count_grams(docs, sample))
+    # Only the small side is held in memory by the joins, however large the texts are.
+    trusted = labels.where(F.col(label) > 0).select("doc_id").hint("shuffle_hash")
+    ratios = log_ratios(count_grams(docs), count_grams(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
-    @F.pandas_udf("double")
-    def ratio(texts: pd.Series) -> pd.Series:
-        return pd.Series([mean_ratio(t, shared.value) for t in texts], dtype="float64")
-
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double")
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(*repetition(t), mean_ratio(t, shared.value)) for t in texts], columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"])
 
-    trusted = sample.select(ratio("text").alias("ratio")).toPandas()["ratio"].to_numpy()
-    middle = np.median(trusted) if len(trusted) else 0.0
-    least = float(middle - DEVIATIONS * np.median(np.abs(trusted - middle))) if len(trusted) else -np.inf
+    measured = stored(docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*"), "measured-texts")
+    # A document labelled twice counts twice here.
+    good = stored(measured.select("doc_id", "ratio").join(trusted, "doc_id").select("ratio"), "trusted-ratios")
+    middle = median(good)
+    least = -np.inf if middle is None else middle - DEVIATIONS * median(good.select(F.abs(F.col("ratio") - middle)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    measured = docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*").withColumn("base_failed", failed)
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= F.lit(least)))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= F.lit(float(least))))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

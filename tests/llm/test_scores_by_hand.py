@@ -88,6 +88,21 @@ def test_ratio_alone_rejects_text_unlike_the_trusted(spark):
     assert {r["doc_id"]: r["ratio"] for r in rows} == pytest.approx({i: ratio(text) for i, text in texts.items()})
 
 
+def test_all_trusted_documents_count(spark):
+    """If the whole corpus is trusted, no n-gram is commoner in one than in the other."""
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "aaaa").otherwise("bbbb").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    found = {r["text"]: r["ratio"] for r in quality_rules.judge_quality(docs, labels).join(docs, "doc_id").select("text", "ratio").distinct().collect()}
+    assert found == pytest.approx({"aaaa": 0.0, "bbbb": 0.0}, abs=1e-12)
+
+
+@pytest.mark.parametrize("values", [[], [2.5], [1.0, 4.0], [3.0] * 50, [float(i * i % 101) for i in range(300)], [1e-9 * i for i in range(99)] + [1e9]])
+def test_median_is_exact(spark, monkeypatch, values):
+    monkeypatch.setattr(quality_rules, "BINS", 4)
+    found = quality_rules.median(spark.createDataFrame([(v,) for v in [*values, None]], "x double"))
+    assert found == (np.median(values) if values else None)
+
+
 def test_pipeline_dedup_stages_leave_one_of_each_group(spark, odd_docs, sf001):
     stages = dict(corpus_pipeline.STAGES)
     exact, near = list(stages.values())[1:3]
